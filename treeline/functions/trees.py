@@ -4,7 +4,8 @@ A stored tree is a set of rows ``(node_id, left_child, right_child, feature,
 threshold, prediction)``: node 0 is the root, a row goes to ``left_child``
 when ``feature <= threshold`` and to ``right_child`` otherwise, and a node
 whose ``left_child`` is -1 is a leaf. A null or NaN value met at a tested node
-ends the walk with null; +Infinity goes right and -Infinity left.
+ends the walk with null, as does a node without a feature or threshold;
++Infinity goes right and -Infinity left.
 
 Scoring compiles a tree into one nested ``CASE WHEN`` column. The walk then
 costs one projection in whole-stage generated code: no join, no shuffle and
@@ -124,6 +125,8 @@ def tree_column(
         node = nodes[node_id]
         if node.is_leaf:
             return leaf(node, depth)
+        if node.feature is None or node.threshold is None or node.threshold != node.threshold:
+            return null
         x = value_of(node.feature)
         seen = seen | {node_id}
         return (
@@ -144,7 +147,8 @@ def leaf_struct(node: Node, depth: int) -> Column:
     )
 
 
-LEAF_STRUCT_NULL = F.lit(None).cast("struct<leaf:int,depth:int,prediction:string>")
+def leaf_struct_null() -> Column:
+    return F.lit(None).cast("struct<leaf:int,depth:int,prediction:string>")
 
 
 def routed_tree_column(

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from treeline.functions.columns import utc_day
 from treeline.functions.trees import (
-    LEAF_STRUCT_NULL,
     leaf_struct,
+    leaf_struct_null,
     load_tree,
     load_trees,
     resolve_version,
@@ -36,7 +36,7 @@ def leaf_of(df: DataFrame, tree_nodes: DataFrame, model_name: str, version: int)
     """Adds ``leaf``, ``depth`` and ``prediction`` of the leaf each row reaches
     (all null when a null or NaN is met on the way)."""
     nodes = load_tree(tree_nodes, model_name, version)
-    walk = tree_column(nodes, leaf=leaf_struct, null_value=LEAF_STRUCT_NULL)
+    walk = tree_column(nodes, leaf=leaf_struct, null_value=leaf_struct_null())
     return df.withColumn("_walk", walk).select(
         *df.columns, F.col("_walk.leaf").alias("leaf"), F.col("_walk.depth").alias("depth"),
         F.col("_walk.prediction").alias("prediction"),
