@@ -31,12 +31,12 @@ REJECT_REASONS = (
     "index_mismatch",
 )
 
-_NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-_INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
-
-
-def _is_number_or_null(e: Column) -> Column:
-    return F.is_variant_null(e) | F.schema_of_variant(e).rlike(_NUMBER)
+# JSON texts of an array whose items are all numbers or null, and all
+# integers. Spark writes a variant array compactly, so one regular expression
+# per array checks every item's type.
+_NUMBER = r"-?[0-9][0-9.eE+-]*"
+_NUMBERS_OR_NULLS = rf"^\[(({_NUMBER}|null)(,({_NUMBER}|null))*)?\]$"
+_INTEGERS = r"^\[(-?[0-9]+(,-?[0-9]+)*)?\]$"
 
 
 def parse_requests(df: DataFrame, body: str = "body", cols: Sequence[str] = MEASUREMENTS) -> DataFrame:
@@ -71,12 +71,12 @@ def parse_requests(df: DataFrame, body: str = "body", cols: Sequence[str] = MEAS
     for c in cols:
         missing_col = missing_col | ~F.array_contains(names, F.lit(c))
     ragged = F.exists("_rows", lambda r: F.size(r) != F.size(names))
-    bad_value = F.exists("_rows", lambda r: F.exists(r, lambda e: ~_is_number_or_null(e)))
+    bad_value = F.exists("_rows", lambda r: ~F.to_json(r).rlike(_NUMBERS_OR_NULLS))
     idx = F.col("_index_v")
     index_bad = F.col("_has_index") & (
         idx.isNull()
         | (F.size(idx) != F.size(rows))
-        | F.exists("_index_v", lambda e: F.is_variant_null(e) | ~F.schema_of_variant(e).rlike(_INTEGER))
+        | ~F.to_json(idx).rlike(_INTEGERS)
     )
     reason = (
         F.when(F.col(body).isNull(), "null_body")
@@ -98,6 +98,16 @@ def parse_requests(df: DataFrame, body: str = "body", cols: Sequence[str] = MEAS
     )
 
 
+def rows_where(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds.
+
+    Written as a generator rather than a filter: a filter on the parse
+    results would be pushed below the parsing projection and re-evaluate the
+    parse once per reference, while a generator keeps it evaluated once.
+    """
+    return df.withColumn("_keep", F.explode(F.when(cond, F.array(F.lit(True))))).drop("_keep")
+
+
 def first_deliveries(requests: DataFrame) -> DataFrame:
     """One row per request_id: its earliest received_at row."""
     return latest_per_key(requests, "request_id", "received_at", largest=False)
@@ -124,12 +134,26 @@ def decode_requests(parsed: DataFrame, cols: Sequence[str] = MEASUREMENTS) -> Da
     Columns: request_id, position (0-based), index_label and the
     measurements as doubles, matched by column name; extra columns dropped.
     """
-    valid = parsed.filter(F.col("reason").isNull())
-    entries = F.arrays_zip(_typed_rows(cols).alias("row"), F.col("_index").alias("label"))
-    exploded = valid.select("request_id", F.posexplode(entries).alias("position", "e"))
+    return _entries(parsed, cols).select("request_id", "position", "index_label", *cols)
+
+
+def _entries(parsed: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per data entry of each valid request, values typed by name."""
+    entries = F.when(
+        F.col("reason").isNull(), F.arrays_zip(F.col("_rows").alias("row"), F.col("_index").alias("label"))
+    )
+    exploded = parsed.select(
+        "request_id", *keep, "_names", F.posexplode(entries).alias("position", "e")
+    )
     return exploded.select(
-        "request_id", F.col("position").cast("int"), F.col("e.label").alias("index_label"),
-        *[F.col(f"e.row.{c}").alias(c) for c in cols],
+        "request_id", *keep, F.col("position").cast("int"), F.col("e.label").alias("index_label"),
+        F.col("e.row").alias("_raw"),
+        *[
+            F.try_variant_get(
+                F.element_at(F.col("e.row"), F.array_position(F.col("_names"), F.lit(c)).cast("int")), "$", "double"
+            ).alias(c)
+            for c in cols
+        ],
     )
 
 
@@ -162,7 +186,7 @@ def answer_requests(parsed: DataFrame, nodes: Mapping[int, Node], cols: Sequence
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("reason").isNotNull()).select("request_id", "client_id", "received_at", "reason")
+    return rows_where(parsed, F.col("reason").isNotNull()).select("request_id", "client_id", "received_at", "reason")
 
 
 def redelivered(requests: DataFrame) -> DataFrame:
