@@ -151,21 +151,76 @@ def leaf_struct_null() -> Column:
     return F.lit(None).cast("struct<leaf:int,depth:int,prediction:string>")
 
 
-def routed_tree_column(
-    trees: Mapping[tuple[str, int], Mapping[int, Node]],
-    name_col: Column,
-    version_col: Column,
-    features: Mapping[str, Column] | None = None,
-) -> Column:
-    """Prediction by the tree that each row's (name, version) names; null if none."""
-    expr = None
-    for (name, version), nodes in sorted(trees.items()):
-        cond = (name_col == F.lit(name)) & (version_col == F.lit(version))
-        branch = tree_column(nodes, features)
-        expr = F.when(cond, branch) if expr is None else expr.when(cond, branch)
-    if expr is None:
-        return F.lit(None).cast("string")
-    return expr.otherwise(F.lit(None).cast("string"))
+def tree_depth(nodes: Mapping[int, Node]) -> int:
+    """Edges on the longest path from the root to a leaf."""
+    deepest, stack = 0, [(0, 0)]
+    while stack:
+        nid, depth = stack.pop()
+        node = nodes.get(nid)
+        if node is None or node.is_leaf:
+            deepest = max(deepest, depth)
+            continue
+        stack += [(node.left_child, depth + 1), (node.right_child, depth + 1)]
+    return deepest
+
+
+def routed_tree_walk(df: DataFrame, trees: Mapping[tuple[str, int], Mapping[int, Node]],
+                     name_col: str, version_col: str, features: tuple[str, ...],
+                     output: str = "prediction") -> DataFrame:
+    """Adds ``output``: the prediction of the tree each row's (name, version) names.
+
+    All trees are laid out in literal arrays (feature index, threshold,
+    children, prediction) and every row advances one level per projection,
+    so the plan grows with the deepest tree rather than with the number of
+    nodes, and the generated code stays small enough to be compiled. Rows
+    whose tree is not stored, or that meet a null or NaN, get null.
+    """
+    feat, thr, left, right, pred, roots = [], [], [], [], [], {}
+    for key, nodes in sorted(trees.items()):
+        base = len(feat)
+        ids = sorted(nodes)
+        index = {nid: base + i for i, nid in enumerate(ids)}
+        roots[f"{key[0]}#{key[1]}"] = index.get(0, -2)
+        for nid in ids:
+            n = nodes[nid]
+            usable = not n.is_leaf and n.feature in features and n.threshold is not None and n.threshold == n.threshold
+            feat.append(features.index(n.feature) if usable else -1)
+            thr.append(float(n.threshold) if usable else 0.0)
+            left.append(-1 if n.is_leaf else index.get(n.left_child, -2))
+            right.append(-1 if n.is_leaf else index.get(n.right_child, -2))
+            pred.append(n.prediction)
+    depth = max((tree_depth(nodes) for nodes in trees.values()), default=0)
+    arr = {
+        "f": F.array(*[F.lit(x) for x in feat]).cast("array<int>"),
+        "t": F.array(*[F.lit(x) for x in thr]).cast("array<double>"),
+        "l": F.array(*[F.lit(x) for x in left]).cast("array<int>"),
+        "r": F.array(*[F.lit(x) for x in right]).cast("array<int>"),
+    }
+
+    def at(name: str, i: Column) -> Column:
+        return F.element_at(arr[name], i + 1)
+
+    key = F.concat_ws("#", F.col(name_col), F.col(version_col).cast("string"))
+    root_map = F.create_map(*[x for k, v in roots.items() for x in (F.lit(k), F.lit(v))]) if roots else None
+    node = "_node"
+    out = df.withColumn(node, F.coalesce(F.element_at(root_map, key), F.lit(-2)) if roots else F.lit(-2))
+    values = F.array(*[F.col(c).cast("double") for c in features])
+    for _ in range(depth):
+        cur = F.col(node)
+        x = F.element_at(values, at("f", cur) + 1)
+        step = (
+            F.when(cur < 0, cur)
+            .when(at("l", cur) == -1, cur)
+            .when((at("f", cur) < 0) | x.isNull() | F.isnan(x), F.lit(-2))
+            .when(x <= at("t", cur), at("l", cur))
+            .otherwise(at("r", cur))
+        )
+        out = out.withColumn(node, step)
+    preds = F.array(*[F.lit(p).cast("string") for p in pred]) if pred else F.array().cast("array<string>")
+    final = F.col(node)
+    return out.withColumn(
+        output, F.when((final >= 0) & (at("l", final) == -1), F.element_at(preds, final + 1))
+    ).drop(node)
 
 
 # ---------------------------------------------------------------------------

@@ -23,6 +23,7 @@ from treeline.functions.columns import (
     is_known_label,
     nan_to_null,
 )
+from treeline.operators.sizing import broadcast_if_small
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -246,8 +247,8 @@ def class_density_curves(df: DataFrame, grid: int = 100, cols: Sequence[str] = M
         "step", ((F.col("hi") + 3 * F.col("h")) - F.col("x0")) / F.lit(grid - 1)
     )
     distinct = long.groupBy("species", "feature", "value").agg(F.count(F.lit(1)).alias("c"))
-    # One row per label and feature: bounded by labels x measurements.
-    joined = distinct.join(F.broadcast(stats), ["species", "feature"])
+    # One row per label and measurement; broadcast when that is small.
+    joined = distinct.join(broadcast_if_small(stats), ["species", "feature"])
     points = joined.select(
         "species", "feature", "n", "h", "x0", "step", "value", "c",
         F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point"),

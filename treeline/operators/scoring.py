@@ -12,14 +12,15 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeline.functions.columns import utc_day
+from treeline.functions.columns import MEASUREMENTS, utc_day
 from treeline.functions.trees import (
     leaf_struct,
     leaf_struct_null,
     load_tree,
     load_trees,
     resolve_version,
-    routed_tree_column,
+    TreeTooLarge,
+    routed_tree_walk,
     tree_column,
 )
 from treeline.operators.registry import resolve_references
@@ -52,10 +53,15 @@ def score_by_model_key(df: DataFrame, model_versions: DataFrame, tree_nodes: Dat
     a single pass over the rows.
     """
     resolved = resolve_references(df, model_versions, name_col, selector_col)
-    trees = load_trees(tree_nodes)
-    return resolved.withColumn(
-        "prediction", routed_tree_column(trees, F.col(name_col), F.col("model_version"))
-    )
+    try:
+        trees = load_trees(tree_nodes)
+    except TreeTooLarge:
+        # Too many stored nodes to lay out at once: keep the trees the rows use.
+        used = resolved.filter(F.col("model_version").isNotNull()).select(
+            F.col(name_col).alias("model_name"), F.col("model_version").alias("version")
+        ).distinct()
+        trees = load_trees(tree_nodes.join(used, ["model_name", "version"], "left_semi"))
+    return routed_tree_walk(resolved, trees, name_col, "model_version", MEASUREMENTS)
 
 
 def stamp_provenance(df: DataFrame, model_name: str, model_version, at: dt.datetime | None = None) -> DataFrame:
