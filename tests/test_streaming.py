@@ -105,3 +105,31 @@ def test_prediction_count_stream_resumes_its_state(spark, small):
     want = score_with_tree(obs.filter(F.col("observed_at").isNotNull()), tn, "petal_tree", 11).groupBy(
         utc_hour("observed_at").alias("w"), "prediction").count().collect()
     assert got == {(r.w, r.prediction): r["count"] for r in want}
+
+
+def test_log_export_stream_signs_each_event_once(spark, small):
+    import base64
+    import hashlib
+    import hmac
+
+    base = tempfile.mkdtemp(prefix="stream-logs-")
+    events = read_table(spark, small, "log_events")
+    targets = read_table(spark, small, "log_targets")
+    slices = _land(events, "logged_at", 3)
+    landing, sink, ckpt = f"{base}/landing", f"{base}/sink", f"{base}/ckpt"
+    clock = iter([dt.datetime(2026, 9, 1, h, tzinfo=UTC) for h in range(10)])
+    for step in ([0], [1, 2], []):
+        for i in step:
+            _write_slice(spark, slices[i], events.schema, landing, i)
+        streams.stream_export_logs(spark, f"{landing}/*", sink, ckpt, targets, files_per_batch=1,
+                                   clock=lambda: next(clock)).awaitTermination()
+    got = spark.read.parquet(sink).collect()
+    keys = {t.app: t for t in targets.collect()}
+    exportable = {r.event_id for r in events.collect() if keys.get(r.app) and keys[r.app].log_type is not None}
+    assert sorted(r.event_id for r in got) == sorted(exportable)
+    for r in got:
+        target = next(t for t in keys.values() if t.workspace_id == r.workspace_id)
+        text = f"POST\n{r.content_length}\napplication/json\nx-ms-date:{r.date}\n/api/logs"
+        sig = base64.b64encode(hmac.new(base64.b64decode(target.shared_key), text.encode(), hashlib.sha256).digest())
+        assert r.authorization == f"SharedKey {r.workspace_id}:{sig.decode()}"
+        assert r.content_length == len(r.body)

@@ -1,9 +1,10 @@
 """Continuous versions of the scoring, request and log export jobs.
 
 Every job reads a folder of Parquet files as a stream, checkpoints its
-progress under a caller-given checkpoint folder, and writes through a
-:class:`~treeline.streaming.sinks.BatchTable`, so stops and restarts neither
-lose nor repeat rows. Models are resolved and compiled once when a stream
+progress and state under a caller-given checkpoint folder, and writes
+through a :class:`~treeline.streaming.sinks.BatchTable`, so stops and
+restarts neither lose nor repeat rows. Keys already passed on are
+remembered as streaming state, not looked up in the sink. Models are resolved and compiled once when a stream
 starts; the compiled column is reused by every batch.
 """
 
@@ -11,15 +12,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from treeline.functions.columns import MEASUREMENTS, utc_hour
 from treeline.functions.signing import rfc1123
 from treeline.functions.trees import load_tree, resolve_version, tree_column
 from treeline.operators import logs, requests
-from treeline.operators.quality import first_deliveries
 from treeline.sources.tables import SCHEMAS
 from treeline.streaming.sinks import BatchTable
 
@@ -54,6 +57,47 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
+def _earliest_unseen(order: str):
+    """State function: the earliest row of a key the stream has not seen yet."""
+
+    def step(key, frames, state):
+        if state.exists:
+            return
+        pdf = pd.concat(list(frames), ignore_index=True)
+        state.update((True,))
+        yield pdf.loc[[pdf[order].idxmin()]]
+
+    return step
+
+
+# Row text that round-trips exactly: microsecond instants, NaN and infinities.
+_ROW_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "allowNonNumericNumbers": "true",
+    "ignoreNullFields": "false",
+}
+
+
+def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """A stream of the first row of every key: the earliest by ``order``
+    among the rows of the batch in which the key first appears.
+
+    Which keys were seen is streaming state in the checkpoint, so every
+    batch costs a state lookup per key in the batch, whatever the history.
+    Rows pass the state function as JSON text, which keeps NaN apart from
+    null (pandas would merge them).
+    """
+    packed = rows.select(key, order, F.to_json(F.struct(*rows.columns), _ROW_JSON).alias("_row"))
+    firsts = packed.groupBy(key).applyInPandasWithState(
+        _earliest_unseen(order),
+        outputStructType=packed.schema,
+        stateStructType="seen boolean",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    return firsts.select(F.from_json("_row", rows.schema, _ROW_JSON).alias("_r")).select("_r.*")
+
+
 def stream_score_observations(spark: SparkSession, source: str, sink: str, checkpoint: str,
                               model_versions: DataFrame, tree_nodes: DataFrame,
                               name: str = "petal_tree", selector: str = "None",
@@ -92,12 +136,8 @@ def stream_first_deliveries(spark: SparkSession, source: str, sink: str, checkpo
                             pattern: str | None = None) -> StreamingQuery:
     """Passes each obs_id once, as first delivered; later copies add nothing."""
     out = BatchTable(spark, sink, spark.createDataFrame([], SCHEMAS["observations"]).schema)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_deliveries(batch)
-        out.write(out.new_keys_only(firsts, batch_id, "obs_id"), batch_id)
-
-    return _start(read_stream(spark, source, "observations", files_per_batch, pattern), handle, checkpoint, available_now)
+    firsts = first_per_key(read_stream(spark, source, "observations", files_per_batch, pattern), "obs_id", "loaded_at")
+    return _start(firsts, out.write, checkpoint, available_now)
 
 
 ANSWER_SCHEMA = "request_id bigint, received_at timestamp, ok boolean, error string, response string"
@@ -114,11 +154,12 @@ def stream_answer_requests(spark: SparkSession, source: str, sink: str, checkpoi
     out = BatchTable(spark, sink, spark.createDataFrame([], ANSWER_SCHEMA).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = out.new_keys_only(requests.first_deliveries(batch), batch_id, "request_id")
-        parsed = requests.parse_requests(firsts)
+        parsed = requests.parse_requests(batch)
         out.write(requests.answer_requests(parsed, nodes, keep=("received_at",)), batch_id)
 
-    return _start(read_stream(spark, source, "scoring_requests", files_per_batch, pattern), handle, checkpoint, available_now)
+    firsts = first_per_key(read_stream(spark, source, "scoring_requests", files_per_batch, pattern),
+                           "request_id", "received_at")
+    return _start(firsts, handle, checkpoint, available_now)
 
 
 EXPORT_SCHEMA = (
@@ -134,10 +175,12 @@ def stream_export_logs(spark: SparkSession, source: str, sink: str, checkpoint:
     out = BatchTable(spark, sink, spark.createDataFrame([], EXPORT_SCHEMA).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = out.new_keys_only(logs.distinct_events(batch), batch_id, "event_id")
-        out.write(logs.export_records(fresh, targets, rfc1123(clock())), batch_id)
+        out.write(logs.export_records(batch, targets, rfc1123(clock())), batch_id)
 
-    return _start(read_stream(spark, source, "log_events", files_per_batch, pattern), handle, checkpoint, available_now)
+    # Repeated events are exact copies, so keeping any one is exact; the
+    # exported ids are streaming state, kept in the checkpoint.
+    events = read_stream(spark, source, "log_events", files_per_batch, pattern).dropDuplicates(["event_id"])
+    return _start(events, handle, checkpoint, available_now)
 
 
 def stream_prediction_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
