@@ -12,12 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from treeline.functions.columns import MEASUREMENTS, utc_hour
 from treeline.functions.signing import rfc1123
@@ -57,45 +55,27 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _earliest_unseen(order: str):
-    """State function: the earliest row of a key the stream has not seen yet."""
+def mark_new_keys(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """The stream's rows plus one marker row for every key seen for the first time.
 
-    def step(key, frames, state):
-        if state.exists:
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        state.update((True,))
-        yield pdf.loc[[pdf[order].idxmin()]]
-
-    return step
-
-
-# Row text that round-trips exactly: microsecond instants, NaN and infinities.
-_ROW_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "allowNonNumericNumbers": "true",
-    "ignoreNullFields": "false",
-}
-
-
-def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """A stream of the first row of every key: the earliest by ``order``
-    among the rows of the batch in which the key first appears.
-
-    Which keys were seen is streaming state in the checkpoint, so every
-    batch costs a state lookup per key in the batch, whatever the history.
-    Rows pass the state function as JSON text, which keeps NaN apart from
-    null (pandas would merge them).
+    ``dropDuplicates`` keeps the keys already seen as streaming state (the
+    key alone), so each batch costs state lookups for its own keys, whatever
+    the history. Which copy it keeps is arbitrary, so the marker carries only
+    the key; :func:`first_rows_of_new_keys` then takes the earliest row.
     """
-    packed = rows.select(key, order, F.to_json(F.struct(*rows.columns), _ROW_JSON).alias("_row"))
-    firsts = packed.groupBy(key).applyInPandasWithState(
-        _earliest_unseen(order),
-        outputStructType=packed.schema,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    row_type = F.struct(*rows.columns)
+    raw = rows.select(F.lit(False).alias("_new"), row_type.alias("_r"), key, order)
+    marks = rows.dropDuplicates([key]).select(
+        F.lit(True).alias("_new"), F.lit(None).cast(raw.schema["_r"].dataType).alias("_r"), key, order
     )
-    return firsts.select(F.from_json("_row", rows.schema, _ROW_JSON).alias("_r")).select("_r.*")
+    return raw.unionByName(marks)
+
+
+def first_rows_of_new_keys(batch: DataFrame, key: str, order: str) -> DataFrame:
+    """In a batch of :func:`mark_new_keys`, the earliest row of each new key."""
+    new = batch.filter(F.col("_new")).select(key)
+    rows = batch.filter(~F.col("_new")).join(new, key, "left_semi")
+    return rows.groupBy(key).agg(F.min_by("_r", F.col(order)).alias("_r")).select("_r.*")
 
 
 def stream_score_observations(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -136,8 +116,16 @@ def stream_first_deliveries(spark: SparkSession, source: str, sink: str, checkpo
                             pattern: str | None = None) -> StreamingQuery:
     """Passes each obs_id once, as first delivered; later copies add nothing."""
     out = BatchTable(spark, sink, spark.createDataFrame([], SCHEMAS["observations"]).schema)
-    firsts = first_per_key(read_stream(spark, source, "observations", files_per_batch, pattern), "obs_id", "loaded_at")
-    return _start(firsts, out.write, checkpoint, available_now)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            out.write(first_rows_of_new_keys(batch, "obs_id", "loaded_at"), batch_id)
+        finally:
+            batch.unpersist()
+
+    marked = mark_new_keys(read_stream(spark, source, "observations", files_per_batch, pattern), "obs_id", "loaded_at")
+    return _start(marked, handle, checkpoint, available_now)
 
 
 ANSWER_SCHEMA = "request_id bigint, received_at timestamp, ok boolean, error string, response string"
@@ -154,12 +142,16 @@ def stream_answer_requests(spark: SparkSession, source: str, sink: str, checkpoi
     out = BatchTable(spark, sink, spark.createDataFrame([], ANSWER_SCHEMA).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = requests.parse_requests(batch)
-        out.write(requests.answer_requests(parsed, nodes, keep=("received_at",)), batch_id)
-
-    firsts = first_per_key(read_stream(spark, source, "scoring_requests", files_per_batch, pattern),
+        batch.persist()
+        try:
+            parsed = requests.parse_requests(first_rows_of_new_keys(batch, "request_id", "received_at"))
+            out.write(requests.answer_requests(parsed, nodes, keep=("received_at",)), batch_id)
+        finally:
+            batch.unpersist()
+
+    marked = mark_new_keys(read_stream(spark, source, "scoring_requests", files_per_batch, pattern),
                            "request_id", "received_at")
-    return _start(firsts, handle, checkpoint, available_now)
+    return _start(marked, handle, checkpoint, available_now)
 
 
 EXPORT_SCHEMA = (
