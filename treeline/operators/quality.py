@@ -108,19 +108,22 @@ def quarantine_observations(df: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(df: DataFrame, key: str, order: str, largest: bool = True) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order: str, largest: bool = True,
+                   cols: Sequence[str] | None = None) -> DataFrame:
     """One row per ``key``: the row with the greatest (or smallest) ``order``.
 
     Rows tied on key and order must be identical, so the choice is exact.
+    ``cols`` limits the columns carried (the key is always kept), so the
+    scan reads only what the caller needs.
     """
-    cols = [c for c in df.columns]
+    cols = list(df.columns) if cols is None else [key, *[c for c in cols if c != key]]
     pick = F.max_by if largest else F.min_by
     return df.groupBy(key).agg(pick(F.struct(*cols), F.col(order)).alias("_r")).select("_r.*")
 
 
-def dedupe_observations(df: DataFrame) -> DataFrame:
+def dedupe_observations(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Current state: the latest delivery (greatest loaded_at) per obs_id."""
-    return latest_per_key(df, "obs_id", "loaded_at", largest=True)
+    return latest_per_key(df, "obs_id", "loaded_at", largest=True, cols=cols)
 
 
 def first_deliveries(df: DataFrame) -> DataFrame:

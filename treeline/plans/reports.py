@@ -272,8 +272,16 @@ def score_by_model_key(spark, data_dir):
                          "model_version", "prediction")
 
 
-def _current_scored(spark, data_dir, name: str, selector: str) -> DataFrame:
-    current = quality.dedupe_observations(_t(spark, data_dir, "observations"))
+CURRENT_FOR_SCORING = ("obs_id", *MEASUREMENTS)
+
+
+def _current(spark, data_dir, *extra: str) -> DataFrame:
+    """Latest delivery per observation, carrying only the columns a report needs."""
+    return quality.dedupe_observations(_t(spark, data_dir, "observations"), [*CURRENT_FOR_SCORING, *extra])
+
+
+def _current_scored(spark, data_dir, name: str, selector: str, *extra: str) -> DataFrame:
+    current = _current(spark, data_dir, *extra)
     _, scored = scoring.resolve_and_score(
         current, _t(spark, data_dir, "model_versions"), _t(spark, data_dir, "tree_nodes"), name, selector
     )
@@ -285,22 +293,22 @@ def prediction_counts_by_class(spark, data_dir, name: str = DEFAULT_MODEL, selec
 
 
 def prediction_counts_by_site_day(spark, data_dir, name: str = DEFAULT_MODEL, selector: str = "Production"):
-    return scoring.prediction_counts_by_site_day(_current_scored(spark, data_dir, name, selector))
+    return scoring.prediction_counts_by_site_day(_current_scored(spark, data_dir, name, selector, "site_code", "observed_at"))
 
 
 def model_version_disagreement(spark, data_dir, name: str = DEFAULT_MODEL, version_a: int = 11, version_b: int = 12):
-    current = quality.dedupe_observations(_t(spark, data_dir, "observations"))
+    current = _current(spark, data_dir)
     return scoring.version_disagreement(current, _t(spark, data_dir, "tree_nodes"), name, version_a, version_b)
 
 
 def daily_prediction_mix(spark, data_dir):
-    current = quality.dedupe_observations(_t(spark, data_dir, "observations"))
+    current = _current(spark, data_dir, "observed_at", "model_name", "model_selector")
     scored = scoring.score_by_model_key(current, _t(spark, data_dir, "model_versions"), _t(spark, data_dir, "tree_nodes"))
     return scoring.daily_prediction_mix(scored)
 
 
 def leaf_assignment(spark, data_dir, name: str = DEFAULT_MODEL, version: int = 11):
-    current = quality.dedupe_observations(_t(spark, data_dir, "observations"))
+    current = _current(spark, data_dir)
     walked = scoring.leaf_of(current, _t(spark, data_dir, "tree_nodes"), name, version)
     return walked.select("obs_id", "leaf", "depth", "prediction")
 
