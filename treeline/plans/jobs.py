@@ -31,6 +31,7 @@ from treeline.sources.tables import Workspace
 
 RAW, FEATURES, TARGET, KEYED = "raw", "features", "target", "keyed_specimens"
 RUNS, VERSIONS, NODES, RESULTS = "runs", "model_versions", "tree_nodes", "results"
+TRAINING_INPUT = "training_input"
 
 SPECIMEN_COLUMNS = (*MEASUREMENTS, "species")
 
@@ -64,7 +65,8 @@ def publish_feature_tables(ws: Workspace, raw: str = RAW, features: str = FEATUR
     staged = {}
     for table, frame in ((features, project_features(keyed, key)), (target, project_target(keyed, key))):
         staging = f"{table}__staging_{uuid.uuid4().hex[:10]}"
-        frame.write.format(ws.fmt).bucketBy(n, key).sortBy(key).saveAsTable(ws.name(staging))
+        # One task per bucket, so each bucket is one file instead of one per task.
+        frame.repartition(n, key).write.format(ws.fmt).bucketBy(n, key).sortBy(key).saveAsTable(ws.name(staging))
         staged[table] = staging
     for table, staging in staged.items():
         ws._swap(staging, table)
@@ -109,8 +111,12 @@ def train_and_register(ws: Workspace, name: str, features: str = FEATURES, targe
     aligned = align_training_set(ws.read(features), ws.read(target))
     check_paired(aligned)
     paired = aligned.select(*SPECIMEN_COLUMNS)
-    clean = clean_training_rows(paired)
-    counts = paired.agg(F.count(F.lit(1)).alias("all")).first()
+    seen = Observation("paired")
+    # The training input is written once: the fit and the accuracy check
+    # read it instead of pairing the tables again.
+    ws.overwrite(clean_training_rows(paired.observe(seen, F.count(F.lit(1)).alias("all"))), TRAINING_INPUT)
+    clean = ws.read(TRAINING_INPUT)
+    paired_rows = int(seen.get["all"])
     fitted = fit_tree(clean, **tree_params)
     current = ws.read(VERSIONS).filter(F.col("name") == name).agg(F.max("version")).first()[0]
     version = int(current or 0) + 1
@@ -140,7 +146,7 @@ def train_and_register(ws: Workspace, name: str, features: str = FEATURES, targe
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.coalesce((F.col("prediction") == F.col("label")).cast("double"), F.lit(0.0))).alias("acc"),
     ).first()
-    return TrainingResult(name, version, run_id, int(stats["rows"]), int(counts["all"]) - int(stats["rows"]),
+    return TrainingResult(name, version, run_id, int(stats["rows"]), paired_rows - int(stats["rows"]),
                           float(stats["acc"] or 0.0), model_path)
 
 
