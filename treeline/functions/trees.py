@@ -151,6 +151,79 @@ def leaf_struct_null() -> Column:
     return F.lit(None).cast("struct<leaf:int,depth:int,prediction:string>")
 
 
+# ---------------------------------------------------------------------------
+# The same walk as SQL text. A plan built from one expression string costs a
+# single call into the JVM, where building it Column by Column costs one
+# call per node and dominates the run time of small jobs.
+
+LEAF_STRUCT_TYPE = "struct<leaf:int,depth:int,prediction:string>"
+
+
+def sql_string(text: str | None) -> str:
+    if text is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def prediction_sql(node: Node, depth: int) -> str:
+    return sql_string(node.prediction)
+
+
+def leaf_struct_sql(node: Node, depth: int) -> str:
+    return (f"named_struct('leaf', CAST({node.node_id} AS INT), 'depth', CAST({depth} AS INT), "
+            f"'prediction', {sql_string(node.prediction)})")
+
+
+def tree_sql(nodes: Mapping[int, Node], leaf: Callable[[Node, int], str] = prediction_sql,
+             null_sql: str = "CAST(NULL AS STRING)") -> str:
+    """The walk of :func:`tree_column` over columns named by the features, as SQL."""
+    if 0 not in nodes:
+        raise ValueError("tree has no root node 0")
+
+    def build(node_id: int, depth: int, seen: frozenset) -> str:
+        if node_id in seen:
+            raise ValueError(f"tree has a cycle through node {node_id}")
+        node = nodes[node_id]
+        if node.is_leaf:
+            return leaf(node, depth)
+        if node.feature is None or node.threshold is None or node.threshold != node.threshold:
+            return null_sql
+        x = _sql_ident(node.feature)
+        seen = seen | {node_id}
+        left = build(node.left_child, depth + 1, seen)
+        right = build(node.right_child, depth + 1, seen)
+        return (f"CASE WHEN {x} IS NULL OR isnan({x}) THEN {null_sql} "
+                f"WHEN {x} <= CAST('{node.threshold!r}' AS DOUBLE) THEN {left} ELSE {right} END")
+
+    return build(0, 0, frozenset())
+
+
+def compiled_tree(nodes: Mapping[int, Node]) -> Column:
+    """Prediction of one tree over the measurement columns, as one expression."""
+    return F.expr(tree_sql(nodes))
+
+
+def compiled_leaf(nodes: Mapping[int, Node]) -> Column:
+    """Leaf id, depth and prediction of one tree, as one expression."""
+    return F.expr(tree_sql(nodes, leaf_struct_sql, f"CAST(NULL AS {LEAF_STRUCT_TYPE})"))
+
+
+def routed_tree_sql(trees: Mapping[tuple[str, int], Mapping[int, Node]], name_col: str, version_col: str) -> Column:
+    """Prediction by the tree that each row's (name, version) names; null if none."""
+    if not trees:
+        return F.lit(None).cast("string")
+    branches = " ".join(
+        f"WHEN {_sql_ident(name_col)} = {sql_string(name)} AND {_sql_ident(version_col)} = {int(version)} "
+        f"THEN {tree_sql(nodes)}"
+        for (name, version), nodes in sorted(trees.items())
+    )
+    return F.expr(f"CASE {branches} ELSE CAST(NULL AS STRING) END")
+
+
 def tree_depth(nodes: Mapping[int, Node]) -> int:
     """Edges on the longest path from the root to a leaf."""
     deepest, stack = 0, [(0, 0)]
@@ -164,65 +237,6 @@ def tree_depth(nodes: Mapping[int, Node]) -> int:
     return deepest
 
 
-def routed_tree_walk(df: DataFrame, trees: Mapping[tuple[str, int], Mapping[int, Node]],
-                     name_col: str, version_col: str, features: tuple[str, ...],
-                     output: str = "prediction") -> DataFrame:
-    """Adds ``output``: the prediction of the tree each row's (name, version) names.
-
-    All trees are laid out in literal arrays (feature index, threshold,
-    children, prediction) and every row advances one level per projection,
-    so the plan grows with the deepest tree rather than with the number of
-    nodes, and the generated code stays small enough to be compiled. Rows
-    whose tree is not stored, or that meet a null or NaN, get null.
-    """
-    feat, thr, left, right, pred, roots = [], [], [], [], [], {}
-    for key, nodes in sorted(trees.items()):
-        base = len(feat)
-        ids = sorted(nodes)
-        index = {nid: base + i for i, nid in enumerate(ids)}
-        roots[f"{key[0]}#{key[1]}"] = index.get(0, -2)
-        for nid in ids:
-            n = nodes[nid]
-            usable = not n.is_leaf and n.feature in features and n.threshold is not None and n.threshold == n.threshold
-            feat.append(features.index(n.feature) if usable else -1)
-            thr.append(float(n.threshold) if usable else 0.0)
-            left.append(-1 if n.is_leaf else index.get(n.left_child, -2))
-            right.append(-1 if n.is_leaf else index.get(n.right_child, -2))
-            pred.append(n.prediction)
-    depth = max((tree_depth(nodes) for nodes in trees.values()), default=0)
-    arr = {
-        "f": F.array(*[F.lit(x) for x in feat]).cast("array<int>"),
-        "t": F.array(*[F.lit(x) for x in thr]).cast("array<double>"),
-        "l": F.array(*[F.lit(x) for x in left]).cast("array<int>"),
-        "r": F.array(*[F.lit(x) for x in right]).cast("array<int>"),
-    }
-
-    def at(name: str, i: Column) -> Column:
-        return F.element_at(arr[name], i + 1)
-
-    key = F.concat_ws("#", F.col(name_col), F.col(version_col).cast("string"))
-    root_map = F.create_map(*[x for k, v in roots.items() for x in (F.lit(k), F.lit(v))]) if roots else None
-    node = "_node"
-    out = df.withColumn(node, F.coalesce(F.element_at(root_map, key), F.lit(-2)) if roots else F.lit(-2))
-    values = F.array(*[F.col(c).cast("double") for c in features])
-    for _ in range(depth):
-        cur = F.col(node)
-        x = F.element_at(values, at("f", cur) + 1)
-        step = (
-            F.when(cur < 0, cur)
-            .when(at("l", cur) == -1, cur)
-            .when((at("f", cur) < 0) | x.isNull() | F.isnan(x), F.lit(-2))
-            .when(x <= at("t", cur), at("l", cur))
-            .otherwise(at("r", cur))
-        )
-        out = out.withColumn(node, step)
-    preds = F.array(*[F.lit(p).cast("string") for p in pred]) if pred else F.array().cast("array<string>")
-    final = F.col(node)
-    return out.withColumn(
-        output, F.when((final >= 0) & (at("l", final) == -1), F.element_at(preds, final + 1))
-    ).drop(node)
-
-
 # ---------------------------------------------------------------------------
 # Model references: a selector of digits names a version, any other text is a
 # stage (matched case-sensitively, 'None' included) meaning its highest version.

@@ -12,16 +12,15 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeline.functions.columns import MEASUREMENTS, utc_day
+from treeline.functions.columns import utc_day
 from treeline.functions.trees import (
-    leaf_struct,
-    leaf_struct_null,
+    TreeTooLarge,
+    compiled_leaf,
+    compiled_tree,
     load_tree,
     load_trees,
     resolve_version,
-    TreeTooLarge,
-    routed_tree_walk,
-    tree_column,
+    routed_tree_sql,
 )
 from treeline.operators.registry import resolve_references
 
@@ -30,15 +29,14 @@ def score_with_tree(df: DataFrame, tree_nodes: DataFrame, model_name: str, versi
                     output: str = "prediction") -> DataFrame:
     """Adds ``output``, the class a stored tree version predicts for each row."""
     nodes = load_tree(tree_nodes, model_name, version)
-    return df.withColumn(output, tree_column(nodes))
+    return df.withColumn(output, compiled_tree(nodes))
 
 
 def leaf_of(df: DataFrame, tree_nodes: DataFrame, model_name: str, version: int) -> DataFrame:
     """Adds ``leaf``, ``depth`` and ``prediction`` of the leaf each row reaches
     (all null when a null or NaN is met on the way)."""
     nodes = load_tree(tree_nodes, model_name, version)
-    walk = tree_column(nodes, leaf=leaf_struct, null_value=leaf_struct_null())
-    return df.withColumn("_walk", walk).select(
+    return df.withColumn("_walk", compiled_leaf(nodes)).select(
         *df.columns, F.col("_walk.leaf").alias("leaf"), F.col("_walk.depth").alias("depth"),
         F.col("_walk.prediction").alias("prediction"),
     )
@@ -61,7 +59,7 @@ def score_by_model_key(df: DataFrame, model_versions: DataFrame, tree_nodes: Dat
             F.col(name_col).alias("model_name"), F.col("model_version").alias("version")
         ).distinct()
         trees = load_trees(tree_nodes.join(used, ["model_name", "version"], "left_semi"))
-    return routed_tree_walk(resolved, trees, name_col, "model_version", MEASUREMENTS)
+    return resolved.withColumn("prediction", routed_tree_sql(trees, name_col, "model_version"))
 
 
 def stamp_provenance(df: DataFrame, model_name: str, model_version, at: dt.datetime | None = None) -> DataFrame:
@@ -98,8 +96,8 @@ def prediction_counts_by_site_day(scored: DataFrame) -> DataFrame:
 def version_disagreement(df: DataFrame, tree_nodes: DataFrame, model_name: str,
                          version_a: int, version_b: int) -> DataFrame:
     """Counts of (prediction_a, prediction_b) pairs of two versions."""
-    a = tree_column(load_tree(tree_nodes, model_name, version_a))
-    b = tree_column(load_tree(tree_nodes, model_name, version_b))
+    a = compiled_tree(load_tree(tree_nodes, model_name, version_a))
+    b = compiled_tree(load_tree(tree_nodes, model_name, version_b))
     pairs = df.select(a.alias("prediction_a"), b.alias("prediction_b"))
     return pairs.groupBy("prediction_a", "prediction_b").agg(F.count(F.lit(1)).alias("n")).withColumn(
         "agree", F.coalesce(F.col("prediction_a") == F.col("prediction_b"), F.lit(False))

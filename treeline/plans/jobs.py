@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from treeline.functions.columns import MEASUREMENTS
-from treeline.functions.trees import load_tree, resolve_version, tree_column
+from treeline.functions.trees import compiled_tree, load_tree, resolve_version
 from treeline.operators.features import (
     align_training_set,
     assign_row_id,
@@ -142,7 +142,7 @@ def train_and_register(ws: Workspace, name: str, features: str = FEATURES, targe
     )
     ws.append(registered, VERSIONS)
     stored = load_tree(ws.read(NODES), name, version)
-    stats = clean.withColumn("prediction", tree_column(stored)).agg(
+    stats = clean.withColumn("prediction", compiled_tree(stored)).agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.coalesce((F.col("prediction") == F.col("label")).cast("double"), F.lit(0.0))).alias("acc"),
     ).first()

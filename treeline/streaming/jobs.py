@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from treeline.functions.columns import MEASUREMENTS, utc_hour
 from treeline.functions.signing import rfc1123
-from treeline.functions.trees import load_tree, resolve_version, tree_column
+from treeline.functions.trees import compiled_tree, load_tree, resolve_version
 from treeline.operators import logs, requests
 from treeline.sources.tables import SCHEMAS
 from treeline.streaming.sinks import BatchTable
@@ -88,7 +88,7 @@ def stream_score_observations(spark: SparkSession, source: str, sink: str, check
     ``serving_datetime`` is the time the batch was scored.
     """
     version = resolve_version(model_versions, name, selector)
-    prediction = tree_column(load_tree(tree_nodes, name, version))
+    prediction = compiled_tree(load_tree(tree_nodes, name, version))
     out = BatchTable(spark, sink, spark.createDataFrame([], _scored_schema()).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -187,7 +187,7 @@ def stream_prediction_counts(spark: SparkSession, source: str, sink: str, checkp
     publishes the full, small table of counts.
     """
     version = resolve_version(model_versions, name, selector)
-    prediction = tree_column(load_tree(tree_nodes, name, version))
+    prediction = compiled_tree(load_tree(tree_nodes, name, version))
     rows = read_stream(spark, source, "observations", files_per_batch, pattern).filter(F.col("observed_at").isNotNull())
     counts = rows.select(utc_hour("observed_at").alias("window_start"), prediction.alias("prediction")).groupBy(
         "window_start", "prediction"
