@@ -47,7 +47,7 @@ def labelled(df: DataFrame, known_only: bool = False) -> DataFrame:
 # Exact quantiles without sorting a whole group on one task.
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[float] = QUARTILES,
-                    buckets: int = 512) -> DataFrame:
+                    buckets: int = 512, interpolate: bool = True) -> DataFrame:
     """Linearly interpolated quantiles per group, exactly.
 
     ``values`` has the ``keys`` and a non-null ``value``. The quantile at p is
@@ -56,7 +56,8 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[floa
     counts; an approximate pass then cuts each group into ``buckets`` ranges
     whose counts give every range its starting rank, and ranks inside a range
     come from a window over that range only. Returns ``keys``, ``n`` and one
-    column ``q<i>`` per probability.
+    column ``q<i>`` per probability. With ``interpolate=False`` each quantile
+    is the value at the rank nearest to p*(n-1), a value that occurs.
     """
     keys = list(keys)
     counts = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c"))
@@ -91,6 +92,10 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[floa
     out = []
     for i, p in enumerate(probs):
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        if not interpolate:
+            frac = F.lit(p) * (F.col("n") - 1) - F.floor(F.lit(p) * (F.col("n") - 1))
+            out.append(F.when(frac <= 0.5, lo).otherwise(hi).alias(f"q{i}"))
+            continue
         frac = F.lit(p) * (F.col("n") - 1) - F.floor(F.lit(p) * (F.col("n") - 1))
         out.append(
             F.when((frac == 0) | (lo == hi), lo).otherwise(lo + frac * (hi - lo)).alias(f"q{i}")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from treeline.functions.columns import seconds_between
 from treeline.functions.trees import reference_keys, reference_table
+from treeline.operators.profile import exact_quantiles
 from treeline.operators.sizing import broadcast_if_small
 
 EXPERIMENT_PREFIX = "/Experiments/"
@@ -133,12 +134,15 @@ def finished_runs_without_version(runs: DataFrame, model_versions: DataFrame) ->
     )
 
 
-def run_duration_quantiles(runs: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 95th percentile duration of finished runs."""
-    done = runs.filter((F.col("status") == "FINISHED") & F.col("end_time").isNotNull()).withColumn(
-        "d", seconds_between("start_time", "end_time")
+def run_duration_quantiles(runs: DataFrame) -> DataFrame:
+    """Median and 95th percentile duration of finished runs per experiment.
+
+    Each is a duration that occurs, at the rank nearest to p*(runs-1): with
+    few runs per experiment a sketch's rank error would be larger than the
+    gap between neighbouring runs.
+    """
+    done = runs.filter((F.col("status") == "FINISHED") & F.col("end_time").isNotNull()).select(
+        "experiment", seconds_between("start_time", "end_time").alias("value")
     )
-    return done.groupBy("experiment").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.percentile_approx("d", [0.5, 0.95], accuracy).alias("_q"),
-    ).select("experiment", "runs", F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p95_s"))
+    q = exact_quantiles(done, ["experiment"], (0.5, 0.95), interpolate=False)
+    return q.select("experiment", F.col("n").alias("runs"), F.col("q0").alias("p50_s"), F.col("q1").alias("p95_s"))
