@@ -249,3 +249,14 @@ def test_leaf_assignment_agrees_with_prediction(spark, small):
     leaves = scoring.leaf_of(obs, nodes, "petal_tree", 11).select("obs_id", "prediction")
     scored = scoring.score_with_tree(obs, nodes, "petal_tree", 11).select("obs_id", "prediction")
     assert spark_rows(leaves) == spark_rows(scored)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_join_walk_matches_compiled_tree(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    obs = read_table(spark, data, "observations")
+    nodes = read_table(spark, data, "tree_nodes")
+    for version in (11, 12):
+        compiled = scoring.score_with_tree(obs, nodes, "petal_tree", version).select("obs_id", "loaded_at", "prediction")
+        joined = scoring.walk_with_joins(obs, nodes, "petal_tree", version).select("obs_id", "loaded_at", "prediction")
+        assert spark_rows(joined) == spark_rows(compiled)

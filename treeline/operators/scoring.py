@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeline.functions.columns import utc_day
+from treeline.functions.columns import MEASUREMENTS, utc_day
 from treeline.functions.trees import (
     TreeTooLarge,
     compiled_leaf,
@@ -23,15 +23,68 @@ from treeline.functions.trees import (
     routed_tree_sql,
 )
 from treeline.operators.registry import resolve_references
+from treeline.operators.sizing import fits
+from treeline.operators.tree_analysis import tree_paths
+
+
+# Node rows a tree may have and still be broadcast to every task for the
+# join-based walk used when it is too large to compile.
+MAX_BROADCAST_NODES = 2_000_000
 
 
 def score_with_tree(df: DataFrame, tree_nodes: DataFrame, model_name: str, version: int,
                     output: str = "prediction") -> DataFrame:
-    """Adds ``output``, the class a stored tree version predicts for each row."""
-    nodes = load_tree(tree_nodes, model_name, version)
+    """Adds ``output``, the class a stored tree version predicts for each row.
+
+    The tree is compiled into one expression; a tree too large for that is
+    walked with joins against its node table instead.
+    """
+    try:
+        nodes = load_tree(tree_nodes, model_name, version)
+    except TreeTooLarge:
+        return walk_with_joins(df, tree_nodes, model_name, version, output)
     return df.withColumn(output, compiled_tree(nodes))
 
 
+def walk_with_joins(df: DataFrame, tree_nodes: DataFrame, model_name: str, version: int,
+                    output: str = "prediction", features=MEASUREMENTS) -> DataFrame:
+    """Scores rows by walking a stored tree one level per broadcast join.
+
+    Every row carries its current node; each level joins the rows with the
+    node table on that id and moves left, right, to a leaf, or to -2 when a
+    null or NaN is met. The number of levels is the tree's depth, computed
+    on the node table, and the joins are chained without actions, so the
+    rows are read once and never shuffled. The node table is broadcast only
+    after a check that it holds at most ``MAX_BROADCAST_NODES`` rows.
+    """
+    nodes = tree_nodes.filter((F.col("model_name") == model_name) & (F.col("version") == int(version))).select(
+        F.col("node_id").alias("_at"), F.col("left_child").alias("_l"), F.col("right_child").alias("_r"),
+        F.col("feature").alias("_f"), F.col("threshold").alias("_t"), F.col("prediction").alias("_p"),
+    ).dropDuplicates(["_at"])
+    if not fits(nodes, MAX_BROADCAST_NODES):
+        raise TreeTooLarge(f"tree {model_name!r} v{version} has more than {MAX_BROADCAST_NODES} nodes")
+    paths = tree_paths(tree_nodes.filter((F.col("model_name") == model_name) & (F.col("version") == int(version))))
+    depth = paths.agg(F.max("depth")).first()[0]
+    if depth is None:
+        raise LookupError(f"no stored tree for model {model_name!r} version {version}")
+    table = F.broadcast(nodes)
+    value = F.coalesce(*[F.when(F.col("_f") == f, F.col(f).cast("double")) for f in features])
+    out = df.withColumn("_node", F.lit(0))
+    for _ in range(int(depth)):
+        step = (
+            F.when(F.col("_l").isNull() | (F.col("_l") == -1), F.col("_node"))
+            .when(F.col("_t").isNull() | value.isNull() | F.isnan(value), F.lit(-2))
+            .when(value <= F.col("_t"), F.col("_l"))
+            .otherwise(F.col("_r"))
+        )
+        joined = out.join(table, out["_node"] == table["_at"], "left")
+        out = joined.withColumn("_node", step).drop("_at", "_l", "_r", "_f", "_t", "_p")
+    leaf = out.join(table, out["_node"] == table["_at"], "left")
+    return leaf.withColumn(output, F.when(F.col("_l") == -1, F.col("_p"))).drop(
+        "_node", "_at", "_l", "_r", "_f", "_t", "_p"
+    )
+
+
 def leaf_of(df: DataFrame, tree_nodes: DataFrame, model_name: str, version: int) -> DataFrame:
     """Adds ``leaf``, ``depth`` and ``prediction`` of the leaf each row reaches
     (all null when a null or NaN is met on the way)."""
