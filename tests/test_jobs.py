@@ -260,3 +260,34 @@ def test_join_walk_matches_compiled_tree(spark, request, folder):
         compiled = scoring.score_with_tree(obs, nodes, "petal_tree", version).select("obs_id", "loaded_at", "prediction")
         joined = scoring.walk_with_joins(obs, nodes, "petal_tree", version).select("obs_id", "loaded_at", "prediction")
         assert spark_rows(joined) == spark_rows(compiled)
+
+
+def test_stored_tree_reproduces_mllib_predictions(spark, small, scratch):
+    from treeline.functions.trees import compiled_tree
+    from treeline.operators.training import (
+        clean_training_rows, fit_tree, save_model, score_with_model, stored_tree_nodes,
+    )
+
+    clean = clean_training_rows(read_table(spark, small, "specimens"))
+    fitted = fit_tree(clean)
+    path = f"{scratch}/model-{id(fitted)}"
+    save_model(fitted, path)
+    nodes = nodes_from_rows(stored_tree_nodes(spark, path, fitted.features, fitted.labels).collect())
+    obs = read_table(spark, small, "observations").filter(
+        F.greatest(*[F.isnan(c).cast("int") for c in ("sepal_length", "sepal_width", "petal_length", "petal_width")]) == 0
+    ).dropna(subset=["sepal_length", "sepal_width", "petal_length", "petal_width"])
+    by_model = score_with_model(obs, fitted).select("obs_id", "loaded_at", "prediction")
+    by_nodes = obs.withColumn("prediction", compiled_tree(nodes)).select("obs_id", "loaded_at", "prediction")
+    assert spark_rows(by_model) == spark_rows(by_nodes)
+
+
+def test_load_dataset_formats(spark, scratch):
+    from treeline.sources.tables import load_dataset
+
+    folder = f"{scratch}/formats-{id(spark)}"
+    df = spark.createDataFrame([(5.1, "alba"), (6.2, None)], "petal_length double, species string")
+    df.write.mode("overwrite").csv(f"{folder}/csv", header=True)
+    df.write.mode("overwrite").json(f"{folder}/json")
+    got_csv = load_dataset(spark, f"{folder}/csv", "csv", "petal_length double, species string")
+    got_json = load_dataset(spark, f"{folder}/json", "json", "petal_length double, species string")
+    assert spark_rows(got_csv) == spark_rows(df) == spark_rows(got_json)

@@ -61,6 +61,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def load_dataset(spark: SparkSession, source: str, fmt: str = "parquet", schema: str | None = None,
+                 **options: str) -> DataFrame:
+    """A dataset in any file format Spark reads (parquet, csv, json, orc, ...).
+
+    With ``schema`` the columns are declared; without it they are inferred
+    (CSV is read with a header and inferred types).
+    """
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    if fmt == "csv":
+        reader = reader.option("header", "true").option("inferSchema", str(schema is None).lower())
+    return reader.options(**options).load(source)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder every executor can reach, for tables and checkpoints.
 
