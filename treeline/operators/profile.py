@@ -289,3 +289,28 @@ def feature_correlation_by_class(df: DataFrame, cols: Sequence[str] = MEASUREMEN
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows; in declared order when ``order_by`` is given."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def feature_drift(current: DataFrame, reference: DataFrame, keys: Sequence[str],
+                  cols: Sequence[str] = MEASUREMENTS) -> DataFrame:
+    """How far each measurement's median moves from a reference table's.
+
+    Per ``keys`` and measurement: n, the median of the finite positive values
+    of ``current``, the reference median and standard deviation over the
+    same kind of values, the shift (median minus reference median) and the
+    shift in reference standard deviations. Medians are exact and computed
+    without sorting a group on one task.
+    """
+    def usable(df: DataFrame, k: list) -> DataFrame:
+        return unpivot_measurements(df, k, cols).filter(is_finite("value") & (F.col("value") > 0))
+
+    now = exact_quantiles(usable(current, list(keys)), [*keys, "feature"], (0.5,)).withColumnRenamed("q0", "median")
+    ref_values = usable(reference, [])
+    ref = exact_quantiles(ref_values, ["feature"], (0.5,)).select("feature", F.col("q0").alias("reference_median"))
+    spread = ref_values.groupBy("feature").agg(F.stddev_samp("value").alias("reference_stddev"))
+    out = now.join(broadcast_if_small(ref.join(spread, "feature")), "feature")
+    shift = F.col("median") - F.col("reference_median")
+    return out.select(
+        *keys, "feature", "n", "median", "reference_median", "reference_stddev", shift.alias("shift"),
+        F.when(F.col("reference_stddev") > 0, shift / F.col("reference_stddev")).alias("shift_sd"),
+    )

@@ -184,3 +184,19 @@ def accuracy(scored: DataFrame, label: str = "label") -> float:
         F.sum(F.coalesce((F.col("prediction") == F.col(label)).cast("int"), F.lit(0))).alias("hit"),
     ).first()
     return 0.0 if not row["n"] else float(row["hit"]) / float(row["n"])
+
+
+def reference_coverage(resolved: DataFrame, name_col: str = "model_name") -> DataFrame:
+    """Per UTC day of observation: rows, and how many model references resolve.
+
+    ``resolved`` comes from ``resolve_references``. Unresolved rows are split
+    into those without a model name and those naming no registered version.
+    """
+    day = utc_day("observed_at")
+    ok = F.col("model_version").isNotNull()
+    return resolved.filter(F.col("observed_at").isNotNull()).groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(ok, 1)).alias("resolved"),
+        F.count(F.when(F.col(name_col).isNull(), 1)).alias("no_model_name"),
+        F.count(F.when(~ok & F.col(name_col).isNotNull(), 1)).alias("no_version"),
+    ).withColumn("share_resolved", F.col("resolved") / F.col("rows"))

@@ -366,6 +366,23 @@ def retrain_and_rescore(spark, data_dir, name: str = DEFAULT_MODEL, at: dt.datet
                       name, str(result.version), at)
 
 
+def feature_drift_by_site(spark, data_dir):
+    """Per collecting site and UTC month of observation, how far each
+    measurement's median in the current observations moves from the clean
+    training specimens' median, to decide when a model needs retraining."""
+    current = _current(spark, data_dir, "site_code", "observed_at").filter(F.col("observed_at").isNotNull())
+    current = current.withColumn("month", F.trunc(utc_day("observed_at"), "month"))
+    reference = clean_training_rows(_t(spark, data_dir, "specimens"))
+    return profile.feature_drift(current, reference, ["site_code", "month"])
+
+
+def model_reference_coverage(spark, data_dir):
+    """Per UTC day of observation, how many rows' own model reference resolves
+    to a registered version, and why the others do not."""
+    resolved = registry.resolve_references(_t(spark, data_dir, "observations"), _t(spark, data_dir, "model_versions"))
+    return scoring.reference_coverage(resolved)
+
+
 # ---------------------------------------------------------------------------
 # Scoring requests
 
