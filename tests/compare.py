@@ -31,6 +31,8 @@ def _norm(v):
             return "nan"
         if math.isinf(f):
             return "inf" if f > 0 else "-inf"
+        if abs(f) < 1e-12:
+            return 0.0
         return float(f"{f:.9g}")
     if isinstance(v, (np.integer,)):
         return int(v)

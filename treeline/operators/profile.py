@@ -97,9 +97,10 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[floa
             out.append(F.when(frac <= 0.5, lo).otherwise(hi).alias(f"q{i}"))
             continue
         frac = F.lit(p) * (F.col("n") - 1) - F.floor(F.lit(p) * (F.col("n") - 1))
-        out.append(
-            F.when((frac == 0) | (lo == hi), lo).otherwise(lo + frac * (hi - lo)).alias(f"q{i}")
-        )
+        # Interpolate from the nearer neighbour, as NumPy does, so a midpoint
+        # of one-decimal values comes out as the one-decimal value.
+        between = F.when(frac < 0.5, lo + (hi - lo) * frac).otherwise(hi - (hi - lo) * (1 - frac))
+        out.append(F.when((frac == 0) | (lo == hi), lo).otherwise(between).alias(f"q{i}"))
     return picked.select(*keys, "n", *out)
 
 
