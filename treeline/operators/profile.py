@@ -293,19 +293,21 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) ->
 
 
 def feature_drift(current: DataFrame, reference: DataFrame, keys: Sequence[str],
-                  cols: Sequence[str] = MEASUREMENTS) -> DataFrame:
+                  cols: Sequence[str] = MEASUREMENTS, buckets: int = 16) -> DataFrame:
     """How far each measurement's median moves from a reference table's.
 
     Per ``keys`` and measurement: n, the median of the finite positive values
     of ``current``, the reference median and standard deviation over the
     same kind of values, the shift (median minus reference median) and the
     shift in reference standard deviations. Medians are exact and computed
-    without sorting a group on one task.
+    without sorting a group on one task; with many small groups a few rank
+    buckets per group suffice.
     """
     def usable(df: DataFrame, k: list) -> DataFrame:
         return unpivot_measurements(df, k, cols).filter(is_finite("value") & (F.col("value") > 0))
 
-    now = exact_quantiles(usable(current, list(keys)), [*keys, "feature"], (0.5,)).withColumnRenamed("q0", "median")
+    now = exact_quantiles(usable(current, list(keys)), [*keys, "feature"], (0.5,), buckets).withColumnRenamed(
+        "q0", "median")
     ref_values = usable(reference, [])
     ref = exact_quantiles(ref_values, ["feature"], (0.5,)).select("feature", F.col("q0").alias("reference_median"))
     spread = ref_values.groupBy("feature").agg(F.stddev_samp("value").alias("reference_stddev"))

@@ -144,5 +144,5 @@ def run_duration_quantiles(runs: DataFrame) -> DataFrame:
     done = runs.filter((F.col("status") == "FINISHED") & F.col("end_time").isNotNull()).select(
         "experiment", seconds_between("start_time", "end_time").alias("value")
     )
-    q = exact_quantiles(done, ["experiment"], (0.5, 0.95), interpolate=False)
+    q = exact_quantiles(done, ["experiment"], (0.5, 0.95), buckets=16, interpolate=False)
     return q.select("experiment", F.col("n").alias("runs"), F.col("q0").alias("p50_s"), F.col("q1").alias("p95_s"))
