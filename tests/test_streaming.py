@@ -133,3 +133,15 @@ def test_log_export_stream_signs_each_event_once(spark, small):
         sig = base64.b64encode(hmac.new(base64.b64decode(target.shared_key), text.encode(), hashlib.sha256).digest())
         assert r.authorization == f"SharedKey {r.workspace_id}:{sig.decode()}"
         assert r.content_length == len(r.body)
+
+
+def test_batch_table_replay_replaces_the_batch(spark):
+    from treeline.streaming.sinks import BatchTable
+
+    base = tempfile.mkdtemp(prefix="sink-")
+    out = BatchTable(spark, f"{base}/t", spark.createDataFrame([], "k bigint, v string").schema)
+    out.write(spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string"), 0)
+    out.write(spark.createDataFrame([(3, "c")], "k bigint, v string"), 1)
+    # A replayed batch 1 (after a failure) rewrites only its own partition.
+    out.write(spark.createDataFrame([(3, "c")], "k bigint, v string"), 1)
+    assert sorted((r.k, r.v) for r in out.read().collect()) == [(1, "a"), (2, "b"), (3, "c")]
