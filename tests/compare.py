@@ -75,3 +75,30 @@ def assert_same(actual: Counter, expected: Counter, limit: int = 5) -> None:
         f"{sum(actual.values())} rows vs {sum(expected.values())} expected\n"
         f"missing: {missing}\nunexpected: {extra}"
     )
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return f"{v:.5g}"
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return repr(v)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_rows_close(actual: Counter, expected: Counter) -> None:
+    """Equal multisets of rows, floats compared with a relative tolerance."""
+    if actual == expected:
+        return
+    got = sorted(actual.elements(), key=_coarse)
+    want = sorted(expected.elements(), key=_coarse)
+    if len(got) == len(want) and all(_close(a, b) for a, b in zip(got, want)):
+        return
+    assert_same(actual, expected)

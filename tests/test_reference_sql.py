@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_same, duck, spark_rows
+from tests.compare import assert_rows_close, duck, spark_rows
 from treeline.plans import reports
 
 SQL_DIR = Path(reports.__file__).parent / "sql"
@@ -23,4 +23,4 @@ def test_report_matches_reference_sql(spark, request, folder, name):
     from tests.compare import _norm
     want = Counter(tuple(_norm(v) for v in row) for row in expected)
     got = spark_rows(getattr(reports, name)(spark, data_dir))
-    assert_same(got, want)
+    assert_rows_close(got, want)

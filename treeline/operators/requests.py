@@ -15,8 +15,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treeline.functions.columns import MEASUREMENTS, utc_hour
+from treeline.functions.columns import MEASUREMENTS, seconds_between, utc_hour
 from treeline.functions.trees import Node, tree_column
+from treeline.operators.profile import exact_quantiles
 from treeline.operators.quality import latest_per_key
 
 # Reasons a request cannot be answered, in the order they are checked.
@@ -209,3 +210,17 @@ def volume_by_client(parsed: DataFrame) -> DataFrame:
         F.count(F.when(~valid, 1)).alias("rejected"),
         F.coalesce(F.sum(F.when(valid, F.size("_rows"))), F.lit(0)).cast("long").alias("rows"),
     )
+
+
+def latency_by_client(firsts: DataFrame) -> DataFrame:
+    """Per caller: requests, exact median and 95th percentile of the delay from
+    sending to receipt (seconds), and the share received more than a day late.
+
+    ``firsts`` holds the earliest delivery of each request.
+    """
+    delays = firsts.select("client_id", seconds_between("sent_at", "received_at").alias("value"))
+    q = exact_quantiles(delays, ["client_id"], (0.5, 0.95), buckets=16)
+    late = delays.groupBy("client_id").agg(F.avg((F.col("value") > 86400).cast("double")).alias("late_share"))
+    return q.join(late, "client_id").select(
+        "client_id", F.col("n").alias("requests"), F.col("q0").alias("p50_s"), F.col("q1").alias("p95_s"), "late_share"
+    )

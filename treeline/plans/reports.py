@@ -490,6 +490,13 @@ def request_prediction_counts(spark, data_dir, name: str = DEFAULT_MODEL, select
     )
 
 
+def request_latency_by_client(spark, data_dir):
+    """Per caller, how long requests take from sending to receipt (exact median
+    and 95th percentile) and the share over a day late, to size how long the
+    request stream waits for late rows."""
+    return requests.latency_by_client(requests.first_deliveries(_t(spark, data_dir, "scoring_requests")))
+
+
 # ---------------------------------------------------------------------------
 # Logs
 
