@@ -224,19 +224,6 @@ def routed_tree_sql(trees: Mapping[tuple[str, int], Mapping[int, Node]], name_co
     return F.expr(f"CASE {branches} ELSE CAST(NULL AS STRING) END")
 
 
-def tree_depth(nodes: Mapping[int, Node]) -> int:
-    """Edges on the longest path from the root to a leaf."""
-    deepest, stack = 0, [(0, 0)]
-    while stack:
-        nid, depth = stack.pop()
-        node = nodes.get(nid)
-        if node is None or node.is_leaf:
-            deepest = max(deepest, depth)
-            continue
-        stack += [(node.left_child, depth + 1), (node.right_child, depth + 1)]
-    return deepest
-
-
 # ---------------------------------------------------------------------------
 # Model references: a selector of digits names a version, any other text is a
 # stage (matched case-sensitively, 'None' included) meaning its highest version.
