@@ -177,7 +177,7 @@ def serve(ws: Workspace, observations: DataFrame, model_versions: DataFrame, tre
     stamped = stamped.select(*OBSERVATION_OUTPUT, "prediction", "model_name", "model_version",
                              "serving_datetime", *keep)
     ws.append(stamped, results)
-    return ws.sql(f"SELECT * FROM `{results}`")
+    return ws.sql("SELECT * FROM {" + results + "}")
 
 
 def training_accuracy(rows: DataFrame, tree_nodes: DataFrame, name: str, version: int) -> float:

@@ -386,12 +386,12 @@ def _two_runs(spark, data_dir, extra_second: bool = False) -> Workspace:
 
 def read_back_results(spark, data_dir):
     """Two scoring runs appended to an empty results table, read back with SQL."""
-    return _two_runs(spark, data_dir).sql(f"SELECT * FROM `{jobs.RESULTS}`")
+    return _two_runs(spark, data_dir).sql("SELECT * FROM {" + jobs.RESULTS + "}")
 
 
 def append_results_evolving(spark, data_dir):
     """Two scoring runs where the second adds a column, widening the results table by name."""
-    return _two_runs(spark, data_dir, extra_second=True).sql(f"SELECT * FROM `{jobs.RESULTS}`")
+    return _two_runs(spark, data_dir, extra_second=True).sql("SELECT * FROM {" + jobs.RESULTS + "}")
 
 
 def latest_prediction_per_observation(spark, data_dir):

@@ -119,13 +119,18 @@ class Workspace:
         return self.spark.table(self.name(table))
 
     def sql(self, text: str) -> DataFrame:
-        """Run SQL with this workspace as the current database."""
-        current = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(self.database)
-        try:
-            return self.spark.sql(text)
-        finally:
-            self.spark.catalog.setCurrentDatabase(current)
+        """Run SQL in which ``{name}`` stands for this workspace's table ``name``.
+
+        Names are expanded to fully qualified ones, so the session's current
+        database is left alone and concurrent callers do not interfere.
+        """
+        workspace = self
+
+        class _Tables(dict):
+            def __missing__(self, key: str) -> str:
+                return workspace.name(key)
+
+        return self.spark.sql(text.format_map(_Tables()))
 
     # -- writes -------------------------------------------------------------
 
