@@ -179,8 +179,13 @@ def leaf_struct_sql(node: Node, depth: int) -> str:
 
 
 def tree_sql(nodes: Mapping[int, Node], leaf: Callable[[Node, int], str] = prediction_sql,
-             null_sql: str = "CAST(NULL AS STRING)") -> str:
-    """The walk of :func:`tree_column` over columns named by the features, as SQL."""
+             null_sql: str = "CAST(NULL AS STRING)", cleaned: str | None = None) -> str:
+    """The walk of :func:`tree_column` over columns named by the features, as SQL.
+
+    With ``cleaned``, a feature ``f`` is read from column ``<cleaned>f``, in
+    which NaN has already been turned into null (see :func:`with_cleaned`);
+    each node then needs only its two comparisons, which both fail on null.
+    """
     if 0 not in nodes:
         raise ValueError("tree has no root node 0")
 
@@ -192,16 +197,36 @@ def tree_sql(nodes: Mapping[int, Node], leaf: Callable[[Node, int], str] = predi
             return leaf(node, depth)
         if node.feature is None or node.threshold is None or node.threshold != node.threshold:
             return null_sql
-        x = _sql_ident(node.feature)
         seen = seen | {node_id}
         left = build(node.left_child, depth + 1, seen)
         right = build(node.right_child, depth + 1, seen)
+        t = f"CAST('{node.threshold!r}' AS DOUBLE)"
+        if cleaned is not None:
+            x = _sql_ident(cleaned + node.feature)
+            return f"CASE WHEN {x} <= {t} THEN {left} WHEN {x} > {t} THEN {right} ELSE {null_sql} END"
+        x = _sql_ident(node.feature)
         return (f"CASE WHEN {x} IS NULL OR isnan({x}) THEN {null_sql} "
-                f"WHEN {x} <= CAST('{node.threshold!r}' AS DOUBLE) THEN {left} ELSE {right} END")
+                f"WHEN {x} <= {t} THEN {left} ELSE {right} END")
 
     return build(0, 0, frozenset())
 
 
+CLEANED = "_clean_"
+
+
+def with_cleaned(df: DataFrame, features) -> DataFrame:
+    """Adds ``_clean_<f>`` for each feature: its value with NaN turned into null."""
+    return df.withColumns({CLEANED + f: F.when(~F.isnan(F.col(f)), F.col(f).cast("double")) for f in features})
+
+
+def drop_cleaned(df: DataFrame, features) -> DataFrame:
+    return df.drop(*[CLEANED + f for f in features])
+
+
+def tree_features(nodes: Mapping[int, Node]) -> list[str]:
+    return sorted({n.feature for n in nodes.values() if n.feature is not None and not n.is_leaf})
+
+
 def compiled_tree(nodes: Mapping[int, Node]) -> Column:
     """Prediction of one tree over the measurement columns, as one expression."""
     return F.expr(tree_sql(nodes))
@@ -213,12 +238,15 @@ def compiled_leaf(nodes: Mapping[int, Node]) -> Column:
 
 
 def routed_tree_sql(trees: Mapping[tuple[str, int], Mapping[int, Node]], name_col: str, version_col: str) -> Column:
-    """Prediction by the tree that each row's (name, version) names; null if none."""
+    """Prediction by the tree that each row's (name, version) names; null if none.
+
+    Reads the features from their cleaned columns (:func:`with_cleaned`).
+    """
     if not trees:
         return F.lit(None).cast("string")
     branches = " ".join(
         f"WHEN {_sql_ident(name_col)} = {sql_string(name)} AND {_sql_ident(version_col)} = {int(version)} "
-        f"THEN {tree_sql(nodes)}"
+        f"THEN {tree_sql(nodes, cleaned=CLEANED)}"
         for (name, version), nodes in sorted(trees.items())
     )
     return F.expr(f"CASE {branches} ELSE CAST(NULL AS STRING) END")

@@ -20,7 +20,10 @@ from treeline.functions.trees import (
     load_tree,
     load_trees,
     resolve_version,
+    drop_cleaned,
     routed_tree_sql,
+    tree_features,
+    with_cleaned,
 )
 from treeline.operators.registry import resolve_references
 from treeline.operators.sizing import fits
@@ -112,7 +115,9 @@ def score_by_model_key(df: DataFrame, model_versions: DataFrame, tree_nodes: Dat
             F.col(name_col).alias("model_name"), F.col("model_version").alias("version")
         ).distinct()
         trees = load_trees(tree_nodes.join(used, ["model_name", "version"], "left_semi"))
-    return resolved.withColumn("prediction", routed_tree_sql(trees, name_col, "model_version"))
+    features = sorted({f for nodes in trees.values() for f in tree_features(nodes)})
+    scored = with_cleaned(resolved, features).withColumn("prediction", routed_tree_sql(trees, name_col, "model_version"))
+    return drop_cleaned(scored, features)
 
 
 def stamp_provenance(df: DataFrame, model_name: str, model_version, at: dt.datetime | None = None) -> DataFrame:
