@@ -88,3 +88,46 @@ def test_reasons_match_python(spark, batch):
                                      "received_at timestamp, body string")
     got = {r.request_id: r.reason for r in requests.parse_requests(df).select("request_id", "reason").collect()}
     assert got == {i: python_reason(b) for i, b in enumerate(batch)}
+
+
+def _walk(nodes, row):
+    n = nodes[0]
+    while n.left_child != -1:
+        if n.feature is None or n.threshold is None:
+            return None
+        v = row.get(n.feature)
+        if v is None:
+            return None
+        n = nodes[n.left_child] if v <= n.threshold else nodes[n.right_child]
+    return n.prediction
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(bodies(), min_size=1, max_size=40))
+def test_answers_match_python(spark, small, batch):
+    from pyspark.sql import functions as F
+
+    from treeline.functions.trees import nodes_from_rows
+    from treeline.sources.tables import read_table
+
+    nodes = nodes_from_rows(read_table(spark, small, "tree_nodes").filter(
+        (F.col("model_name") == "petal_tree") & (F.col("version") == 11)).collect())
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(i, "cl-0", at, at, b) for i, b in enumerate(batch)],
+                               "request_id bigint, client_id string, sent_at timestamp, "
+                               "received_at timestamp, body string")
+    got = {r.request_id: r for r in requests.answer_requests(requests.parse_requests(df), nodes).collect()}
+    for i, body in enumerate(batch):
+        reason = python_reason(body)
+        assert (got[i].ok, got[i].error) == (reason is None, reason)
+        if reason is not None:
+            assert got[i].response is None
+            continue
+        v = json.loads(body)
+        cols, data = v["columns"], v["data"]
+        want = {
+            "columns": cols + ["prediction"],
+            "index": v.get("index", list(range(len(data)))),
+            "data": [row + [_walk(nodes, dict(zip(cols, row)))] for row in data],
+        }
+        assert json.loads(got[i].response) == want
