@@ -291,3 +291,13 @@ def test_load_dataset_formats(spark, scratch):
     got_csv = load_dataset(spark, f"{folder}/csv", "csv", "petal_length double, species string")
     got_json = load_dataset(spark, f"{folder}/json", "json", "petal_length double, species string")
     assert spark_rows(got_csv) == spark_rows(df) == spark_rows(got_json)
+
+
+def test_workspace_sql_names_tables_without_switching_database(spark):
+    ws = Workspace(spark)
+    ws.overwrite(spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string"), "left_rows")
+    ws.overwrite(spark.createDataFrame([(2, 20.0), (3, 30.0)], "k bigint, w double"), "right_rows")
+    before = spark.catalog.currentDatabase()
+    out = ws.sql("SELECT l.k, l.v, r.w FROM {left_rows} l JOIN {right_rows} r ON l.k = r.k")
+    assert [tuple(r) for r in out.collect()] == [(2, "b", 20.0)]
+    assert spark.catalog.currentDatabase() == before
