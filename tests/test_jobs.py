@@ -301,3 +301,25 @@ def test_workspace_sql_names_tables_without_switching_database(spark):
     out = ws.sql("SELECT l.k, l.v, r.w FROM {left_rows} l JOIN {right_rows} r ON l.k = r.k")
     assert [tuple(r) for r in out.collect()] == [(2, "b", 20.0)]
     assert spark.catalog.currentDatabase() == before
+
+
+def test_routed_scoring_falls_back_to_used_trees(spark, small, monkeypatch):
+    from treeline.functions import trees
+
+    # Rows naming one model only, so that the trees they use are a subset.
+    obs = read_table(spark, small, "observations").filter(F.col("model_name") == "petal_tree")
+    mv, tn = read_table(spark, small, "model_versions"), read_table(spark, small, "tree_nodes")
+    cols = ["obs_id", "loaded_at", "model_version", "prediction"]
+    normal = spark_rows(scoring.score_by_model_key(obs, mv, tn).select(*cols))
+    resolved = registry.resolve_references(obs, mv).filter(F.col("model_version").isNotNull())
+    used = resolved.select(F.col("model_name"), F.col("model_version").alias("version")).distinct()
+    used_nodes = tn.join(used, ["model_name", "version"], "left_semi").count()
+    if used_nodes == tn.count():
+        pytest.skip("every stored tree is used, so the fallback would load them all")
+    original = trees.load_trees
+
+    def bounded(tree_nodes, max_nodes=used_nodes):
+        return original(tree_nodes, max_nodes)
+
+    monkeypatch.setattr(scoring, "load_trees", bounded)
+    assert spark_rows(scoring.score_by_model_key(obs, mv, tn).select(*cols)) == normal
