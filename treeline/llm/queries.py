@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeline.llm import (
-    best_two_fit, chat_windows, line_blocks, line_frequency, surrogates, token_records, winnowing,
+    best_two_fit, chat_windows, context_tree, line_blocks, line_frequency, min_max_hash, suffix_index, surrogates,
+    token_records, winnowing,
 )
 from treeline.sources.tables import read_table
 
@@ -75,3 +76,22 @@ def surrogate_key(spark: SparkSession) -> str:
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
     return surrogates.replace(read_table(spark, data_dir, "documents"), surrogate_key(spark))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates, by 4-word shingles, that every document is in."""
+    return min_max_hash.near_duplicates(read_table(spark, data_dir, "documents"), width=4)
+
+
+def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a byte model and under word counts.
+
+    Both learn from the documents that are not held out, six sevenths of them.
+    """
+    return context_tree.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones."""
+    left = suffix_index.remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

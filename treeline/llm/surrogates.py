@@ -47,8 +47,12 @@ def _byte(digest: Column, i: Column | int) -> Column:
     return F.conv(F.substr(digest, at, F.lit(2)), 16, 10).cast("int")
 
 
-def _pick(choices, digest: Column, i: Column | int) -> Column:
-    return F.element_at(F.array(*map(F.lit, choices)), F.pmod(_byte(digest, i), F.lit(len(choices))) + 1)
+def _pick(choices: str | list[str], digest: Column, i: Column | int) -> Column:
+    """One character of a text, or one word of a list."""
+    at = F.pmod(_byte(digest, i), F.lit(len(choices))) + 1
+    if isinstance(choices, str):
+        return F.substr(F.lit(choices), at, F.lit(1))
+    return F.element_at(F.split(F.lit(" ".join(choices)), " "), at)
 
 
 def same_shape(value: Column, digest: Column) -> Column:
