@@ -27,7 +27,7 @@ def col_of(c: str | Column) -> Column:
 
 def strip_unicode(c: str | Column) -> Column:
     """Trim Unicode white space (including the no-break space) from both ends."""
-    return F.regexp_replace(col_of(c), rf"^{_WS}+|{_WS}+$", "")
+    return F.regexp_replace(col_of(c), rf"^{_WS}+|{_WS}+\z", "")
 
 
 def canonical_label(c: str | Column) -> Column:

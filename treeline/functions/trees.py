@@ -16,6 +16,7 @@ the driver never holds more than that.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -257,7 +258,7 @@ def routed_tree_sql(trees: Mapping[tuple[str, int], Mapping[int, Node]], name_co
 # stage (matched case-sensitively, 'None' included) meaning its highest version.
 
 def is_version_selector(selector: Column) -> Column:
-    return selector.rlike(r"^[0-9]+$")
+    return selector.rlike(r"^[0-9]+\z")
 
 
 def reference_table(model_versions: DataFrame) -> DataFrame:
@@ -285,7 +286,7 @@ def reference_keys(selector: Column) -> tuple[Column, Column]:
 def resolve_version(model_versions: DataFrame, name: str, selector: str) -> int:
     """Resolve one reference on the registry; LookupError when nothing matches."""
     refs = reference_table(model_versions.filter(F.col("name") == name))
-    if selector is not None and selector.isdigit():
+    if selector is not None and re.fullmatch("[0-9]+", selector):
         kind, key = "v", str(int(selector))
     else:
         kind, key = "s", selector

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        # Any other failure must not pass for a table that is not there yet.
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def merge_latest(spark: SparkSession, path: str, batch: DataFrame, key: str = "obs_id",

@@ -17,6 +17,7 @@ from treeline.functions.columns import seconds_between
 from treeline.functions.trees import reference_keys, reference_table
 from treeline.operators.profile import exact_quantiles
 from treeline.operators.sizing import broadcast_if_small
+from treeline.sources.tables import written_once
 
 EXPERIMENT_PREFIX = "/Experiments/"
 
@@ -31,11 +32,13 @@ def ordered_position(df: DataFrame, order: Sequence[F.Column], name: str = "posi
 
     The rows are range-partitioned by a global sort; each partition's rows
     are numbered locally and offset by the counts of the partitions before
-    it (one small row per partition). ``order`` must be a total order.
+    it (one small row per partition). ``order`` must be a total order. The
+    sorted rows are written once, because a second sort may cut the
+    partitions elsewhere.
     """
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
+    sorted_df = written_once(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
-    )
+    ))
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -36,8 +36,24 @@ REJECT_REASONS = (
 # integers. Spark writes a variant array compactly, so one regular expression
 # per array checks every item's type.
 _NUMBER = r"-?[0-9][0-9.eE+-]*"
-_NUMBERS_OR_NULLS = rf"^\[(({_NUMBER}|null)(,({_NUMBER}|null))*)?\]$"
-_INTEGERS = r"^\[(-?[0-9]+(,-?[0-9]+)*)?\]$"
+_NUMBERS_OR_NULLS = rf"^\[(({_NUMBER}|null)(,({_NUMBER}|null))*)?\]\z"
+_INTEGERS = r"^\[(-?[0-9]+(,-?[0-9]+)*)?\]\z"
+
+
+def _nothing_follows(text: Column) -> Column:
+    """Whether the text is a single JSON value; the parser stops after the first.
+
+    Wrapped in an array and in an object, other text either breaks the wrapping
+    or shows up beside the value, whatever brackets it holds.
+    """
+    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    closed = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}'))), "$.end", "int")
+    return F.coalesce((F.size(alone) == 1) & closed.isNotNull(), F.lit(False))
+
+
+def _place(names: Column, name: str) -> Column:
+    """The position of a column name, null if it is missing."""
+    return F.nullif(F.array_position(names, F.lit(name)), F.lit(0)).cast("int")
 
 
 def parse_requests(df: DataFrame, body: str = "body", cols: Sequence[str] = MEASUREMENTS) -> DataFrame:
@@ -48,7 +64,7 @@ def parse_requests(df: DataFrame, body: str = "body", cols: Sequence[str] = MEAS
     absent) and ``reason``, the first failing check of
     :data:`REJECT_REASONS`.
     """
-    v = F.try_parse_json(F.col(body))
+    v = F.when(_nothing_follows(F.col(body)), F.try_parse_json(F.col(body)))
     out = df.withColumn("_v", v)
     columns = F.try_variant_get(F.col("_v"), "$.columns", "array<variant>")
     data = F.try_variant_get(F.col("_v"), "$.data", "array<variant>")
@@ -70,7 +86,7 @@ def parse_requests(df: DataFrame, body: str = "body", cols: Sequence[str] = MEAS
     repeated = F.size(names) != F.size(F.array_distinct(names))
     missing_col = F.lit(False)
     for c in cols:
-        missing_col = missing_col | ~F.array_contains(names, F.lit(c))
+        missing_col = missing_col | ~F.coalesce(F.array_contains(names, F.lit(c)), F.lit(False))
     ragged = F.exists("_rows", lambda r: F.size(r) != F.size(names))
     bad_value = F.exists("_rows", lambda r: ~F.to_json(r).rlike(_NUMBERS_OR_NULLS))
     idx = F.col("_index_v")
@@ -121,7 +137,7 @@ def _typed_rows(cols: Sequence[str]) -> Column:
         "_rows",
         lambda r: F.struct(
             *[
-                F.try_variant_get(F.element_at(r, F.array_position(names, F.lit(c)).cast("int")), "$", "double").alias(c)
+                F.try_variant_get(F.try_element_at(r, _place(names, c)), "$", "double").alias(c)
                 for c in cols
             ],
             r.alias("raw"),
@@ -151,7 +167,7 @@ def _entries(parsed: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -
         F.col("e.row").alias("_raw"),
         *[
             F.try_variant_get(
-                F.element_at(F.col("e.row"), F.array_position(F.col("_names"), F.lit(c)).cast("int")), "$", "double"
+                F.try_element_at(F.col("e.row"), _place(F.col("_names"), c)), "$", "double"
             ).alias(c)
             for c in cols
         ],

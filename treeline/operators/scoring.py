@@ -76,7 +76,7 @@ def walk_with_joins(df: DataFrame, tree_nodes: DataFrame, model_name: str, versi
     for _ in range(int(depth)):
         step = (
             F.when(F.col("_l").isNull() | (F.col("_l") == -1), F.col("_node"))
-            .when(F.col("_t").isNull() | value.isNull() | F.isnan(value), F.lit(-2))
+            .when(F.col("_t").isNull() | F.isnan("_t") | value.isNull() | F.isnan(value), F.lit(-2))
             .when(value <= F.col("_t"), F.col("_l"))
             .otherwise(F.col("_r"))
         )

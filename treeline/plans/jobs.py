@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from treeline.functions.columns import MEASUREMENTS
-from treeline.functions.trees import compiled_tree, load_tree, resolve_version
+from treeline.functions.trees import resolve_version
 from treeline.operators.features import (
     align_training_set,
     assign_row_id,
@@ -125,6 +125,11 @@ def train_and_register(ws: Workspace, name: str, features: str = FEATURES, targe
     save_model(fitted, model_path)
     nodes = stored_tree_nodes(spark, model_path, fitted.features, fitted.labels)
     ws.append(nodes.select(F.lit(name).alias("model_name"), F.lit(version).cast("bigint").alias("version"), "*"), NODES)
+    # The stored tree is scored before anything refers to it.
+    stats = score_with_tree(clean, ws.read(NODES), name, version).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.coalesce((F.col("prediction") == F.col("label")).cast("double"), F.lit(0.0))).alias("acc"),
+    ).first()
     finished = clock()
     params = F.create_map(F.lit("criterion"), F.lit(fitted.params["impurity"]),
                           F.lit("splitter"), F.lit("best"),
@@ -141,11 +146,6 @@ def train_and_register(ws: Workspace, name: str, features: str = FEATURES, targe
         F.lit(finished).cast("timestamp").alias("created_at"),
     )
     ws.append(registered, VERSIONS)
-    stored = load_tree(ws.read(NODES), name, version)
-    stats = clean.withColumn("prediction", compiled_tree(stored)).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg(F.coalesce((F.col("prediction") == F.col("label")).cast("double"), F.lit(0.0))).alias("acc"),
-    ).first()
     return TrainingResult(name, version, run_id, int(stats["rows"]), paired_rows - int(stats["rows"]),
                           float(stats["acc"] or 0.0), model_path)
 

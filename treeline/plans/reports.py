@@ -564,13 +564,20 @@ def _stream_paths(ws: Workspace, name: str) -> tuple[str, str]:
     return ws.path("streams", name, "sink"), ws.path("streams", name, "checkpoint")
 
 
+def _delivered(data_dir: str, name: str) -> str:
+    """A table's path for a stream, be it one file or a folder of part files.
+
+    Streams take a plain path for a folder; a pattern may match either.
+    """
+    return f"{data_dir.rstrip('/')}/{name}[.]parquet"
+
+
 def stream_score_observations(spark, data_dir):
     """Observations scored continuously as they arrive, each row appended exactly once across restarts."""
     ws = Workspace(spark)
     sink, ckpt = _stream_paths(ws, "scored_observations")
-    q = streams.stream_score_observations(spark, data_dir, sink, ckpt,
-                                          _t(spark, data_dir, "model_versions"), _t(spark, data_dir, "tree_nodes"),
-                                          pattern="observations.parquet")
+    q = streams.stream_score_observations(spark, _delivered(data_dir, "observations"), sink, ckpt,
+                                          _t(spark, data_dir, "model_versions"), _t(spark, data_dir, "tree_nodes"))
     q.awaitTermination()
     return spark.read.parquet(sink).drop("batch_id")
 
@@ -579,8 +586,7 @@ def stream_first_delivery_observations(spark, data_dir):
     """Each observation id passed on once, as first delivered, from a continuous feed."""
     ws = Workspace(spark)
     sink, ckpt = _stream_paths(ws, "first_deliveries")
-    streams.stream_first_deliveries(spark, data_dir, sink, ckpt,
-                                    pattern="observations.parquet").awaitTermination()
+    streams.stream_first_deliveries(spark, _delivered(data_dir, "observations"), sink, ckpt).awaitTermination()
     return spark.read.parquet(sink).drop("batch_id")
 
 
@@ -588,10 +594,9 @@ def stream_scoring_requests(spark, data_dir):
     """Scoring requests answered continuously, each request id once across restarts."""
     ws = Workspace(spark)
     sink, ckpt = _stream_paths(ws, "answers")
-    streams.stream_answer_requests(spark, data_dir, sink, ckpt,
+    streams.stream_answer_requests(spark, _delivered(data_dir, "scoring_requests"), sink, ckpt,
                                    _t(spark, data_dir, "model_versions"),
-                                   _t(spark, data_dir, "tree_nodes"),
-                                   pattern="scoring_requests.parquet").awaitTermination()
+                                   _t(spark, data_dir, "tree_nodes")).awaitTermination()
     return spark.read.parquet(sink).drop("batch_id")
 
 
@@ -599,8 +604,8 @@ def stream_export_logs(spark, data_dir):
     """Log events signed and appended to the outbox continuously, each event id once."""
     ws = Workspace(spark)
     sink, ckpt = _stream_paths(ws, "outbox")
-    streams.stream_export_logs(spark, data_dir, sink, ckpt,
-                               _t(spark, data_dir, "log_targets"), pattern="log_events.parquet").awaitTermination()
+    streams.stream_export_logs(spark, _delivered(data_dir, "log_events"), sink, ckpt,
+                               _t(spark, data_dir, "log_targets")).awaitTermination()
     return spark.read.parquet(sink).drop("batch_id")
 
 
@@ -608,8 +613,7 @@ def stream_prediction_counts(spark, data_dir):
     """Running hourly counts of predicted classes over the observation stream, late rows included."""
     ws = Workspace(spark)
     sink, ckpt = _stream_paths(ws, "hourly_counts")
-    streams.stream_prediction_counts(spark, data_dir, sink, ckpt,
+    streams.stream_prediction_counts(spark, _delivered(data_dir, "observations"), sink, ckpt,
                                      _t(spark, data_dir, "model_versions"),
-                                     _t(spark, data_dir, "tree_nodes"),
-                                   pattern="observations.parquet").awaitTermination()
+                                     _t(spark, data_dir, "tree_nodes")).awaitTermination()
     return spark.read.parquet(sink)

@@ -89,6 +89,13 @@ def shared_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` written to a new shared folder and read back, so it is computed once."""
+    path = f"{shared_root(df.sparkSession)}/treeline/rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Workspace:
     """A catalog database at its own location, holding the tables of one run.
 
