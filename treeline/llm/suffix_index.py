@@ -16,6 +16,7 @@ windows are compared one by one. Strings are compared by 64-bit fingerprints.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,21 +27,31 @@ from treeline.llm.store import new_folder, written
 
 LENGTH, SEED = 50, 28
 SLICE_BYTES = 4_000_000
+HELD_WINDOWS = 500_000
 BASE = 0x9E3779B97F4A7C15 | 1
 VALUES = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64)
 ENTRIES = "anchor bigint, run bigint, doc_id bigint, start int, n int, known boolean"
 
 
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse modulo 2**64."""
+    out = []
+    for base in (BASE, pow(BASE, -1, 2**64)):
+        table = np.full(size, base, np.uint64)
+        table[0] = 1
+        out.append(np.cumprod(table, dtype=np.uint64))
+    return out[0], out[1]
+
+
 class Fingerprints:
     """64-bit polynomial fingerprints of any substring of ``data``."""
 
     def __init__(self, data: np.ndarray):
-        powers = np.full(len(data) + 1, BASE, np.uint64)
-        inverse = np.full(len(data) + 1, pow(BASE, -1, 2**64), np.uint64)
-        powers[0] = inverse[0] = 1
-        self._inverse = np.cumprod(inverse, dtype=np.uint64)
+        # Rounded up, so that a task computes the powers a few times at most.
+        powers, self._inverse = _powers(max(2 * SLICE_BYTES, 1 << len(data).bit_length()))
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(VALUES[data] * np.cumprod(powers, dtype=np.uint64)[:-1], out=self._sums[1:], dtype=np.uint64)
+        np.cumsum(VALUES[data] * powers[: len(data)], out=self._sums[1:], dtype=np.uint64)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         found = (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
@@ -117,15 +128,26 @@ def suffix_entries(docs: DataFrame) -> DataFrame:
     return rows.mapInPandas(scan, ENTRIES)
 
 
+def _table(held: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    return pd.DataFrame(dict(zip(("doc_id", "start", "window"), map(np.concatenate, zip(*held)))))
+
+
 def _windows(prints_of: DataFrame) -> DataFrame:
     """Fingerprints of the single windows of listed runs: doc_id, start, window."""
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for batch in batches:
             for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"]):
                 prints = Fingerprints(np.frombuffer(text.encode(), np.uint8))
                 starts = np.unique(np.concatenate([np.arange(r["start"], r["start"] + r["n"]) for r in runs]))
-                yield pd.DataFrame({"doc_id": doc_id, "start": starts, "window": prints.of(starts, starts + LENGTH).view(np.int64)})
+                held.append((np.full(len(starts), doc_id), starts, prints.of(starts, starts + LENGTH).view(np.int64)))
+                size += len(starts)
+                if size > HELD_WINDOWS:
+                    yield _table(held)
+                    held, size = [], 0
+        if held:
+            yield _table(held)
 
     return prints_of.select("doc_id", "text", "runs").mapInPandas(each, "doc_id bigint, start int, window bigint")
 
