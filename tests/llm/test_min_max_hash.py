@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from treeline.llm import min_max_hash
 
@@ -42,6 +44,15 @@ def test_matches_all_pairs(spark):
     assert got == plain_components(texts, 4, 80)
 
 
+def test_parity_maps_never_overstate_the_difference():
+    pick = np.random.default_rng(5)
+    for size in (0, 1, 40, 900, 5000):
+        common, left, right = (np.unique(pick.integers(0, 2**63, n, np.uint64)) for n in (size, size // 3 + 1, size // 9))
+        x, y = np.union1d(common, left), np.union1d(common, right)
+        maps = (min_max_hash._parity(x) ^ min_max_hash._parity(y)).tolist()
+        assert sum((word % 2**64).bit_count() for word in maps) <= len(np.setxor1d(x, y))
+
+
 def test_clean_with_repeated_rows_missing_ids_and_empty_tables(spark):
     text = prose(1, 50)
     docs = documents(spark, [(3, text), (3, text), (None, text), (1, text + " end"), (7, None), (8, ""), (9, prose(2, 9))])

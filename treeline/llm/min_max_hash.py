@@ -27,7 +27,10 @@ FUNCTIONS_PER_BAND, BANDS = 3, 52
 ODD = np.random.default_rng(7).integers(0, 2**63, FUNCTIONS_PER_BAND * BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
-SKETCH = "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>"
+# 64-bit words of the parity map that bounds how much two sets differ.
+PARITY_WORDS = 16
+
+SKETCH = "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>, parity array<bigint>"
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -59,16 +62,36 @@ def _bands(grams: np.ndarray) -> np.ndarray:
     return bands.view(np.int64)
 
 
+def _parity(grams: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit.
+
+    Shared shingles cancel out, so two sets differ in at least as many shingles
+    as their maps do in bits.
+    """
+    bits = 64 * PARITY_WORDS
+    odd = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _may_be_similar(percent: int) -> Column:
+    """False only for pairs whose sizes n, m or maps p, q rule out the similarity."""
+    differing = sum((F.bit_count(F.col(f"p{i}").bitwiseXOR(F.col(f"q{i}"))) for i in range(PARITY_WORDS)), F.lit(0))
+    # With d differing shingles the similarity is (n + m - d) / (n + m + d).
+    return (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (
+        (100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("m"))
+    )
+
+
 def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, a key of the whole set and the hashed bands."""
+    """doc_id, n_shingles, a key of the whole set, the hashed bands and the parity map."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 grams = shingles(text, width)
-                rows.append((len(grams), xxh128_digest(grams.tobytes()), _bands(grams) if len(grams) else []))
-            out = pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands"])
+                rows.append((len(grams), xxh128_digest(grams.tobytes()), _bands(grams) if len(grams) else [], _parity(grams)))
+            out = pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands", "parity"])
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
             yield out.astype({"doc_id": "Int64"})
 
@@ -114,7 +137,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # Equal sets are one class, however many copies there are.
     classes = written(
         known.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key")
-        .agg(F.min("doc_id").alias("a"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")), "classes"
+        .agg(F.min("doc_id").alias("a"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("parity").alias("parity")), "classes"
     )
     banded = classes.select("a", "n", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("size")).filter("size > 1")
@@ -129,18 +152,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
     )
     links = _confirmed(best, texts, width, percent)
-    # Then every pair of a bucket that is still apart and could be similar by size.
+    # Then every pair of a bucket that is still apart and that its sketches don't rule out.
     named = components(links)
     placed = written(
         buckets.join(named, F.col("a") == F.col("node"), "left")
         .select("band", "a", "n", F.coalesce("component", "a").alias("c")), "placed"
     )
     mixed = placed.groupBy("band").agg(F.min("c").alias("low"), F.max("c").alias("high")).filter("low < high").select("band")
-    apart = placed.join(mixed, "band")
-    other = apart.select("band", F.col("a").alias("b"), F.col("n").alias("m"), F.col("c").alias("d"))
+    maps = classes.select("a", *[F.col("parity")[i].alias(f"p{i}") for i in range(PARITY_WORDS)])
+    apart = written(placed.join(mixed, "band").join(maps, "a"), "apart")
+    other = apart.select(
+        "band", F.col("a").alias("b"), F.col("n").alias("m"), F.col("c").alias("d"),
+        *[F.col(f"p{i}").alias(f"q{i}") for i in range(PARITY_WORDS)],
+    )
     rest = (
-        apart.join(other, "band")
-        .filter((F.col("c") > F.col("d")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m")))
+        apart.join(other, "band").filter((F.col("c") > F.col("d")) & _may_be_similar(percent))
         .select("a", "b").distinct().join(best, ["a", "b"], "left_anti")
     )
     links = links.union(_confirmed(rest, texts, width, percent))
