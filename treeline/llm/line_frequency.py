@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from treeline.llm.store import written
+
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 
@@ -123,7 +125,11 @@ def judge(docs: DataFrame, min_docs: int = 20, share: float = 0.05, keep_words:
     recurring lines (see :func:`recurring_lines`) leaves less than
     ``keep_words`` of its words. Null and empty texts fail the plain rules.
     """
-    removed = recurring_lines(docs, min_docs, share).select(
+    return _verdicts(docs, recurring_lines(docs, min_docs, share), keep_words)
+
+
+def _verdicts(docs: DataFrame, recurring: DataFrame, keep_words: float) -> DataFrame:
+    removed = recurring.select(
         "doc_id", F.aggregate("lines", F.lit(0).cast("bigint"), lambda n, l: n + l["n_words"]).alias("n_removed_words")
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -136,16 +142,15 @@ def judge(docs: DataFrame, min_docs: int = 20, share: float = 0.05, keep_words:
     )
 
 
-def clean(docs: DataFrame, **limits: float) -> DataFrame:
+def clean(docs: DataFrame, min_docs: int = 20, share: float = 0.05, keep_words: float = 0.3) -> DataFrame:
     """The kept documents with their recurring lines removed, columns as given.
 
     ``n_chars`` follows the new text where ``docs`` has that column. Rows
     without a doc_id are dropped: nothing can refer to them.
     """
-    good = judge(docs, **limits).filter("kept").select("doc_id").distinct()
-    lines = recurring_lines(docs, **{k: v for k, v in limits.items() if k != "keep_words"}).select(
-        "doc_id", F.col("lines.line").alias("__lines")
-    )
+    recurring = written(recurring_lines(docs, min_docs, share), "recurring-lines")
+    good = _verdicts(docs, recurring, keep_words).filter("kept").select("doc_id").distinct()
+    lines = recurring.select("doc_id", F.col("lines.line").alias("__lines"))
     left = F.array_join(
         F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("__lines", line_key(line))), "\n"
     )
