@@ -53,3 +53,13 @@ def test_missing_ids_repeated_rows_and_empty_table(spark):
     got = sorted((r.doc_id or 0, r.n_removed > 0) for r in suffix_index.remove_repeats(docs).collect())
     assert got == [(0, False), (2, False), (2, False), (5, True)]
     assert suffix_index.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_strings_across_the_pieces_of_a_long_text(spark):
+    long = prose(75, 45_000)
+    edge = suffix_index.SLICE_BYTES
+    assert len(long) > edge + 300
+    texts = [long, "x" + long[edge - 200 : edge + 200] + "y", prose(76, 30) + long[edge - 25 : edge + 25]]
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in
+           suffix_index.remove_repeats(documents(spark, texts)).collect()}
+    assert got == plain_removal(texts)

@@ -9,8 +9,9 @@ An array does not list every suffix. Of the suffixes that start in a window of
 LENGTH bytes it keeps the one whose first SEED bytes hash lowest. Equal windows
 keep the same one, so no match is lost with a twelfth of the entries. An entry
 stands for the run of windows that chose it. Runs that are equal throughout
-match as a whole; where runs meet that only share the chosen suffix, their
-windows are compared one by one. Strings are compared by 64-bit fingerprints.
+match as a whole; where runs meet that only share the chosen suffix and the text
+on one side of it, their windows are compared one by one. Strings are compared
+by 64-bit fingerprints.
 """
 
 from __future__ import annotations
@@ -26,7 +27,11 @@ from pyspark.sql import functions as F
 from treeline.llm.store import new_folder, written
 
 LENGTH, SEED = 50, 28
-SLICE_BYTES = 4_000_000
+# A window has at least this many bytes before or behind the suffix's first SEED.
+SIDE = (LENGTH - SEED) // 2
+# Bytes fingerprinted at a time, small enough for a processor's cache; longer
+# texts are cut into pieces that overlap. Bytes whose runs a task compares.
+SLICE_BYTES, SETTLED_BYTES = 250_000, 8_000_000
 HELD_WINDOWS = 500_000
 BASE = 0x9E3779B97F4A7C15 | 1
 VALUES = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64)
@@ -49,85 +54,142 @@ class Fingerprints:
 
     def __init__(self, data: np.ndarray):
         # Rounded up, so that a task computes the powers a few times at most.
-        powers, self._inverse = _powers(max(2 * SLICE_BYTES, 1 << len(data).bit_length()))
+        powers, self._inverse = _powers(max(4 * SLICE_BYTES, 1 << len(data).bit_length()))
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(VALUES[data] * powers[: len(data)], out=self._sums[1:], dtype=np.uint64)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        found = (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
+        return self._mixed((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+
+    def every(self, length: int) -> np.ndarray:
+        """The fingerprints of all substrings of one length, in order."""
+        sums = self._sums
+        return self._mixed((sums[length:] - sums[:-length]) * self._inverse[: len(sums) - length])
+
+    @staticmethod
+    def _mixed(found: np.ndarray) -> np.ndarray:
         found = (found ^ found >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
         return found ^ found >> np.uint64(32)
 
 
-def _slices(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Ids and bytes of the rows, a few megabytes at a time."""
-    ids, held, size = [], [], 0
+def _slices(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """Ids, places in their texts and bytes of pieces of the rows, a slice at a time.
+
+    Pieces of one text overlap so that every window is in exactly one of them.
+    """
+    held, size = [], 0
     for doc_id, text in zip(batch["doc_id"], batch["text"]):
         raw = (text or "").encode()
-        if len(raw) >= LENGTH:
-            ids.append(doc_id)
-            held.append(raw)
-            size += len(raw)
-        if size > SLICE_BYTES:
-            yield np.array(ids, np.int64), held
-            ids, held, size = [], [], 0
+        for at in range(0, len(raw) - LENGTH + 1, SLICE_BYTES):
+            piece = raw[at : at + SLICE_BYTES + LENGTH - 1]
+            held.append((doc_id, at, piece))
+            size += len(piece)
+            if size > SLICE_BYTES:
+                yield _columns(held)
+                held, size = [], 0
     if held:
-        yield np.array(ids, np.int64), held
+        yield _columns(held)
+
+
+def _columns(held: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    ids, places, pieces = zip(*held)
+    return np.array(ids, np.int64), np.array(places, np.int64), list(pieces)
 
 
 def _runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Each run of windows that choose one suffix: text, start in it, windows, anchor, fingerprint."""
+    """Each run of windows that choose one suffix: text, start in it, windows, anchor, fingerprint, sides."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     prints = Fingerprints(data)
-    at = np.arange(len(data) - SEED + 1)
-    seeds = prints.of(at, at + SEED)
+    seeds = prints.every(SEED)
     # The hash above, the place below: of equal hashes the first counts.
-    lowest = seeds >> np.uint64(24) << np.uint64(24) | (at & 0xFFFFFF).astype(np.uint64)
+    lowest = seeds >> np.uint64(24) << np.uint64(24) | np.arange(len(seeds), dtype=np.uint64)
     span, width = LENGTH - SEED + 1, 1
     while 2 * width <= span:
         lowest, width = np.minimum(lowest[:-width], lowest[width:]), 2 * width
     if width < span:
         lowest = np.minimum(lowest[: len(lowest) - (span - width)], lowest[span - width :])
-    sizes = np.array([len(t) for t in texts])
-    begins = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(texts)), sizes)[: len(lowest)]
-    starts = np.flatnonzero(np.arange(len(lowest)) + LENGTH <= (begins + sizes)[owner])
-    chosen, owner = (lowest[starts] & np.uint64(0xFFFFFF)).astype(np.int64), owner[starts]
-    first = np.flatnonzero(np.r_[True, (chosen[1:] != chosen[:-1]) | (owner[1:] != owner[:-1])])
-    n = np.diff(np.r_[first, len(starts)])
-    run = prints.of(starts[first], starts[first] + n - 1 + LENGTH)
-    return owner[first], starts[first] - begins[owner[first]], n, seeds[chosen[first]], run
+    ends = np.cumsum([len(t) for t in texts])
+    begins = np.r_[0, ends[:-1]]
+    # A run begins with each text and wherever the choice changes. Windows that
+    # reach into the next text form runs of their own, which are left out.
+    across = ends - LENGTH + 1
+    changes = np.zeros(len(data) + 1, bool)
+    changes[1 : len(lowest)] = lowest[1:] != lowest[:-1]
+    changes[(across[:, None] + np.arange(LENGTH - 1)).ravel()] = False
+    changes[begins] = changes[across] = True
+    edges = np.flatnonzero(changes)
+    text = np.searchsorted(begins, edges, "right") - 1
+    inside = np.flatnonzero(edges < across[text])
+    first, after, text = edges[inside], edges[inside + 1], text[inside]
+    chosen = (lowest[first] & np.uint64(0xFFFFFF)).astype(np.int64)
+    run = prints.of(first, after - 1 + LENGTH)
+    return text, first - begins[text], after - first, seeds[chosen], run, _sides(prints, chosen, first, after - 1)
+
+
+def _sides(prints: Fingerprints, chosen: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Two 16-bit marks of the SIDE bytes before and behind the suffix's first SEED.
+
+    A mark is 0 if no window from ``first`` to ``last`` has those bytes. Two runs
+    that share a window share a mark other than 0.
+    """
+    marks = np.zeros((2, len(chosen)), np.uint64)
+    behind = chosen + SEED
+    for mark, begin, has in ((marks[0], chosen - SIDE, first <= chosen - SIDE), (marks[1], behind, last + LENGTH >= behind + SIDE)):
+        mark[has] = prints.of(begin[has], begin[has] + SIDE) >> np.uint64(49) << np.uint64(1) | np.uint64(1)
+    return marks[0] << np.uint64(16) | marks[1]
+
+
+def _settled(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    """Entries of the given runs, those that repeat an earlier document's marked as known."""
+    doc, start, n, anchor, run, sides = map(np.concatenate, zip(*parts))
+    order = np.lexsort((doc, run))
+    head = np.r_[True, run[order][1:] != run[order][:-1]]
+    earliest = np.empty(len(run), np.int64)
+    earliest[order] = doc[order][np.flatnonzero(head)[np.cumsum(head) - 1]]
+    known = doc > earliest
+    # Neighbouring known runs become one row.
+    follows = (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + n[:-1])
+    rows = np.flatnonzero(~(known & np.r_[False, known[:-1] & follows]))
+    return pd.DataFrame({
+        "anchor": anchor[rows].view(np.int64), "run": (run >> np.uint64(32) << np.uint64(32) | sides)[rows].view(np.int64),
+        "doc_id": doc[rows], "start": start[rows], "n": np.add.reduceat(n, rows), "known": known[rows],
+    })
 
 
 def suffix_entries(docs: DataFrame) -> DataFrame:
     """The batch's entries, with those known to repeat an earlier document marked.
 
     Runs that repeat within what a task holds at a time are settled there, so
-    that a string in a third of all documents is not sent on from each.
+    that a string in a third of all documents is not sent on from each. ``run``
+    has half of the run's fingerprint above and the marks of its sides below.
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for batch in batches:
-            for ids, texts in _slices(batch):
-                text, start, n, anchor, run = _runs(texts)
-                doc = ids[text]
-                order = np.lexsort((doc, run))
-                head = np.r_[True, run[order][1:] != run[order][:-1]]
-                earliest = np.empty(len(run), np.int64)
-                earliest[order] = doc[order][np.flatnonzero(head)[np.cumsum(head) - 1]]
-                known = doc > earliest
-                # Neighbouring known runs become one row.
-                joined = known & np.r_[False, known[:-1] & (text[1:] == text[:-1])]
-                rows = np.flatnonzero(~joined)
-                yield pd.DataFrame({
-                    "anchor": anchor[rows].view(np.int64), "run": run[rows].view(np.int64) >> 32, "doc_id": doc[rows],
-                    "start": start[rows], "n": np.add.reduceat(n, rows) if len(rows) else n, "known": known[rows],
-                })
+            for ids, places, pieces in _slices(batch):
+                text, start, *rest = _runs(pieces)
+                held.append((ids[text], places[text] + start, *rest))
+                size += sum(map(len, pieces))
+                if size > SETTLED_BYTES:
+                    yield _settled(held)
+                    held, size = [], 0
+        if held:
+            yield _settled(held)
 
     rows = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     return rows.mapInPandas(scan, ENTRIES)
 
 
+def _comparable(runs: DataFrame) -> DataFrame:
+    """The runs that may share a window with another document's: equal suffix, equal side."""
+    marked = runs.withColumn("side", F.explode(F.array(
+        F.col("run").bitwiseAND(0xFFFF), F.col("run").bitwiseAND(0xFFFF0000)
+    ))).filter("side <> 0")
+    shared = marked.groupBy("anchor", "side").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    return marked.join(shared.filter("low < high").select("anchor", "side"), ["anchor", "side"])
+
+
 def _table(held: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
     return pd.DataFrame(dict(zip(("doc_id", "start", "window"), map(np.concatenate, zip(*held)))))
 
@@ -140,7 +202,7 @@ def _windows(prints_of: DataFrame) -> DataFrame:
         for batch in batches:
             for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"]):
                 prints = Fingerprints(np.frombuffer(text.encode(), np.uint8))
-                starts = np.unique(np.concatenate([np.arange(r["start"], r["start"] + r["n"]) for r in runs]))
+                starts = np.concatenate([np.arange(r["start"], r["start"] + r["n"]) for r in runs])
                 held.append((np.full(len(starts), doc_id), starts, prints.of(starts, starts + LENGTH).view(np.int64)))
                 size += len(starts)
                 if size > HELD_WINDOWS:
@@ -176,8 +238,8 @@ class SuffixIndex:
             .withColumn("covered", F.col("known") | (F.min("doc_id").over(same_run) < F.col("doc_id")))
             .filter("(covered AND new) OR (mixed AND NOT covered)")
         )
-        met = written(met.select("doc_id", "start", "n", "covered", "new"), "met")
-        unclear = met.filter("NOT covered").groupBy("doc_id").agg(
+        met = written(met.select("anchor", "run", "doc_id", "start", "n", "covered", "new"), "met")
+        unclear = _comparable(met.filter("NOT covered")).groupBy("doc_id").agg(
             F.collect_set(F.struct("start", "n")).alias("runs"), F.max("new").alias("new")
         )
         texts = corpus.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("text IS NOT NULL")
