@@ -111,7 +111,7 @@ def test_exact_quantiles_small_cases(spark):
 def test_exact_quantiles_match_numpy(spark, pairs):
     rows = [(k, v / 10.0) for k, v in pairs]
     df = spark.createDataFrame(rows, "k string, value double")
-    got = {r["k"]: r for r in exact_quantiles(df, ["k"], buckets=8).collect()}
+    got = {r["k"]: r for r in exact_quantiles(df, ["k"], accuracy=20).collect()}
     for k in {k for k, _ in rows}:
         vals = [v for kk, v in rows if kk == k]
         for i, p in enumerate((0.25, 0.5, 0.75)):
@@ -173,3 +173,13 @@ def test_shortest_decimal_text(spark, threshold):
 
     df = spark.createDataFrame([(threshold,)], "x double")
     assert df.select(shortest_decimal_text(F.col("x"))).first()[0] == repr(threshold)
+
+
+def test_exact_quantiles_of_continuous_values(spark):
+    df = spark.range(200_000).selectExpr("if(id % 3 = 0, 'a', 'b') AS k", "pmod(xxhash64(id), 1000003) / 7.0 + id / 1e6 AS value")
+    rows = df.toPandas()
+    got = {r["k"]: r for r in exact_quantiles(df.repartition(7), ["k"]).collect()}
+    for k, values in rows.groupby("k")["value"]:
+        assert got[k]["n"] == len(values)
+        for i, p in enumerate((0.25, 0.5, 0.75)):
+            assert math.isclose(got[k][f"q{i}"], _numpy_quantile(values, p), rel_tol=1e-12)

@@ -23,7 +23,7 @@ from treeline.functions.columns import (
     is_known_label,
     nan_to_null,
 )
-from treeline.operators.sizing import broadcast_if_small
+from treeline.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small, fits
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -47,35 +47,40 @@ def labelled(df: DataFrame, known_only: bool = False) -> DataFrame:
 # Exact quantiles without sorting a whole group on one task.
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[float] = QUARTILES,
-                    buckets: int = 512, interpolate: bool = True) -> DataFrame:
+                    interpolate: bool = True, accuracy: int = 20_000) -> DataFrame:
     """Linearly interpolated quantiles per group, exactly.
 
     ``values`` has the ``keys`` and a non-null ``value``. The quantile at p is
     the value at 0-based position p*(n-1) of the sorted values, interpolated
-    between neighbours. The rows are first reduced to distinct values with
-    counts; an approximate pass then cuts each group into ``buckets`` ranges
-    whose counts give every range its starting rank, and ranks inside a range
-    come from a window over that range only. Returns ``keys``, ``n`` and one
-    column ``q<i>`` per probability. With ``interpolate=False`` each quantile
-    is the value at the rank nearest to p*(n-1), a value that occurs.
+    between neighbours. An approximate pass puts a cut a little below and a
+    little above each quantile. Exact counts between the cuts tell which ranges
+    hold the wanted ranks, and only the values of those ranges, a few in
+    ``accuracy`` of the group, are shuffled and ranked. The cuts decide how much
+    work is left, never the result. Returns ``keys``, ``n`` and one column
+    ``q<i>`` per probability. With ``interpolate=False`` each quantile is the
+    value at the rank nearest to p*(n-1), a value that occurs.
     """
     keys = list(keys)
-    counts = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c"))
-    cuts = [i / buckets for i in range(1, buckets)]
+    cuts = sorted({min(max(p + side * 4 / accuracy, 0.0), 1.0) for p in probs for side in (-1, 1)})
     bounds = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", cuts, 10 * buckets).alias("_cuts"),
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("value", cuts, accuracy).alias("_cuts")
     )
-    # Bucket of a value: how many cut points lie strictly below it.
-    placed = counts.join(bounds, keys).withColumn(
-        "_b", F.size(F.filter("_cuts", lambda c: c < F.col("value")))
+    # A group has one row of cuts and at most two ranges per probability.
+    few_groups = fits(values.select(*keys).distinct(), BROADCAST_MAX_ROWS // (2 * len(probs)))
+    small = F.broadcast if few_groups else (lambda df: df)
+    below = sum(((F.col("_cuts")[i] < F.col("value")).cast("int") for i in range(len(cuts))), F.lit(0))
+    placed = values.join(small(bounds), keys).select(*keys, "n", "value", below.alias("_b"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy(*keys, "n", "_b").agg(F.count(F.lit(1)).alias("_size")).withColumn(
+        "_start", F.coalesce(F.sum("_size").over(before), F.lit(0))
     )
-    per_bucket = placed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
-    starts = per_bucket.withColumn(
-        "_start",
-        F.sum("_bc").over(Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select(*keys, "_b", F.coalesce("_start", F.lit(0)).alias("_start"))
-    ranked = placed.join(starts, [*keys, "_b"]).withColumn(
+    wanted = F.lit(False)
+    for p in probs:
+        pos = F.lit(p) * (F.col("n") - 1)
+        for rank in (F.floor(pos), F.ceil(pos)):
+            wanted |= (rank >= F.col("_start")) & (rank < F.col("_start") + F.col("_size"))
+    near = placed.join(small(ranges.filter(wanted).select(*keys, "_b", "_start")), [*keys, "_b"])
+    ranked = near.groupBy(*keys, "n", "_b", "_start", "value").agg(F.count(F.lit(1)).alias("_c")).withColumn(
         "_upto",
         F.col("_start") + F.sum("_c").over(
             Window.partitionBy(*keys, "_b").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
@@ -293,21 +298,19 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) ->
 
 
 def feature_drift(current: DataFrame, reference: DataFrame, keys: Sequence[str],
-                  cols: Sequence[str] = MEASUREMENTS, buckets: int = 16) -> DataFrame:
+                  cols: Sequence[str] = MEASUREMENTS) -> DataFrame:
     """How far each measurement's median moves from a reference table's.
 
     Per ``keys`` and measurement: n, the median of the finite positive values
     of ``current``, the reference median and standard deviation over the
     same kind of values, the shift (median minus reference median) and the
     shift in reference standard deviations. Medians are exact and computed
-    without sorting a group on one task; with many small groups a few rank
-    buckets per group suffice.
+    without sorting a group on one task.
     """
     def usable(df: DataFrame, k: list) -> DataFrame:
         return unpivot_measurements(df, k, cols).filter(is_finite("value") & (F.col("value") > 0))
 
-    now = exact_quantiles(usable(current, list(keys)), [*keys, "feature"], (0.5,), buckets).withColumnRenamed(
-        "q0", "median")
+    now = exact_quantiles(usable(current, list(keys)), [*keys, "feature"], (0.5,)).withColumnRenamed("q0", "median")
     ref_values = usable(reference, [])
     ref = exact_quantiles(ref_values, ["feature"], (0.5,)).select("feature", F.col("q0").alias("reference_median"))
     spread = ref_values.groupBy("feature").agg(F.stddev_samp("value").alias("reference_stddev"))

@@ -235,7 +235,7 @@ def latency_by_client(firsts: DataFrame) -> DataFrame:
     ``firsts`` holds the earliest delivery of each request.
     """
     delays = firsts.select("client_id", seconds_between("sent_at", "received_at").alias("value"))
-    q = exact_quantiles(delays, ["client_id"], (0.5, 0.95), buckets=16)
+    q = exact_quantiles(delays, ["client_id"], (0.5, 0.95))
     late = delays.groupBy("client_id").agg(F.avg((F.col("value") > 86400).cast("double")).alias("late_share"))
     return q.join(late, "client_id").select(
         "client_id", F.col("n").alias("requests"), F.col("q0").alias("p50_s"), F.col("q1").alias("p95_s"), "late_share"
