@@ -42,7 +42,8 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, key: str = "o
 
     A stored row is replaced only by a row with a greater ``order``; unseen
     keys are inserted. ``staging_root`` holds the merged buckets before they
-    replace the table's (default: next to the table).
+    replace the table's (default: next to the table). The staged copy is removed
+    once the table has its rows; a merge that fails leaves it for recovery.
     """
     cols = batch.columns
     incoming = _bucketed(batch, key, buckets)
@@ -60,6 +61,8 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, key: str = "o
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET).parquet(path)
     )
+    staged = spark._jvm.org.apache.hadoop.fs.Path(staging)
+    staged.getFileSystem(spark._jsc.hadoopConfiguration()).delete(staged, True)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
