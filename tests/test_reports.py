@@ -188,3 +188,14 @@ def test_request_prediction_counts(spark, small):
         want_req[p].add(r.request_id)
     got = {r.prediction: (r.n, r.requests) for r in reports.request_prediction_counts(spark, small).collect()}
     assert got == {p: (want_n[p], len(want_req[p])) for p in want_n}
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_preview_returns_unchanged_rows(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    stored = Counter(map(repr, read_table(spark, data_dir, "specimens").collect()))
+    for n in (0, 5, 10**6):
+        got = reports.preview_rows(spark, data_dir, n)
+        assert got.columns == [*MEASURES, "species"]
+        shown = Counter(map(repr, got.collect()))
+        assert shown.total() == min(n, stored.total()) and shown <= stored
