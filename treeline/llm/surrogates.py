@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from treeline.llm.store import written
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
-SECRET = r"(?<=(?:token|secret|passwd|password|api_key|apikey|access_key)['\"]{0,1}\s{0,3}[=:]\s{0,3}['\"]{0,1})[^\s'\",;]{8,}"
+SECRET = r"(?<=(?i:token|secret|passwd|password|api_key|apikey|access_key)['\"]{0,1}\s{0,3}[=:]\s{0,3}['\"]{0,1})[^\s'\",;]{8,}"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)"
 NUMBER = r"(?<![\d.])\d{15,19}(?![\d.]*\d)|(?<!\d)\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
@@ -24,7 +24,7 @@ MALE, FEMALE = "Mr|Herr|Monsieur|Señor|г-н|господин", "Mrs|Ms|Miss|Fr
 NAME = rf"(?<![\p{{L}}])(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
 ENTITY = "|".join((EMAIL, SECRET, PHONE, IP, NUMBER, NAME)).replace("([ -])", "(?<gap>[ -])").replace(r"\1", r"\k<gap>")
 # Signs without which no pattern above can match; much cheaper to look for.
-HINT = rf"[0-9@]|token|secret|passw|key|(?:{MALE}|{FEMALE})\.? \p{{Lu}}"
+HINT = rf"[0-9@]|(?i:token|secret|passw|key)|(?:{MALE}|{FEMALE})\.? \p{{Lu}}"
 
 # Letters and name parts from which surrogates are built, by script.
 LATIN, CYRILLIC = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя"
@@ -58,10 +58,12 @@ def _pick(choices: str | list[str], digest: Column, i: Column | int) -> Column:
 def same_shape(value: Column, digest: Column) -> Column:
     """``value`` with digits for digits and letters for letters of its script."""
     hexadecimal = value.rlike(r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]{16,}$")
+    upper_hexadecimal = value.rlike(r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]{16,}$")
 
     def swap(c: Column, i: Column) -> Column:
         return (
             F.when(hexadecimal, _pick("0123456789abcdef", digest, i))
+            .when(upper_hexadecimal, _pick("0123456789ABCDEF", digest, i))
             .when(c.rlike("[0-9]"), _pick("0123456789", digest, i))
             .when(c.rlike(r"\p{IsCyrillic}") & c.rlike(r"\p{Lu}"), _pick(CYRILLIC.upper(), digest, i))
             .when(c.rlike(r"\p{IsCyrillic}"), _pick(CYRILLIC, digest, i))
