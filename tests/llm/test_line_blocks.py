@@ -21,10 +21,24 @@ def test_article_between_furniture():
 def test_surge_and_dive_without_an_article():
     body = "".join(f"<p>{prose(i, 20)}</p>" for i in range(4))
     page = f"<html><body>{FURNITURE}<div>{body}</div><div id='sidebar'>More</div><p>End.</p><footer>f</footer>"
-    assert main_text(page) == "\n".join(prose(i, 20) for i in range(4))
+    assert main_text(page) == "\n".join([*(prose(i, 20) for i in range(4)), "End."])
     assert main_text("<p>Short") == "Short"
 
 
+def test_main_text_beside_a_short_article():
+    body = "".join(f"<p>{prose(i, 40)}</p>" for i in range(4))
+    text = "\n".join(prose(i, 40) for i in range(4))
+    teaser = "<article><p>Read this too</p></article>"
+    assert main_text(f"{FURNITURE}{teaser}<div>{body}</div><footer>f</footer>") == text
+    assert main_text(f"{FURNITURE}<div>{body}</div>{teaser}") == text
+    assert main_text(f"<p>Posted today</p><article>{body}</article><p>More of this</p>") == text
+
+
+def test_short_paragraphs_around_furniture_stay():
+    long, ad = f"<p>{prose(1, 40)}</p>", "<div class='ad'>Buy</div>"
+    assert main_text(f"{long}{ad}<p>Between.</p>{ad}{long}{ad}<p>End.</p>") == f"{prose(1, 40)}\nBetween.\n{prose(1, 40)}\nEnd."
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "plain < text > &am"), (4, "u", "<nav>only menu"), (5, None, "<p>a<!-- open"),
             (6, "u", "<p>" + "long " * 300_000 + "</p>"), (5, None, "<p>a<!-- open"), (None, "u", "<article></article>")]

@@ -10,14 +10,19 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
-# Text a stretch needs on pages that do not mark their article.
+# Characters of text that a stretch needs.
 MIN_CHARS = 80
+# How much more a character weighs inside an article.
+ARTICLE_WEIGHT = 4
+# Weight a stretch needs, as a share of all text on the other side of the article's edge.
+SIDE_SHARE = 0.1
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|select|textarea|button|title|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -99,34 +104,48 @@ def _lines(html: str) -> list[tuple[str, int, int]]:
     return lines
 
 
+def _stretches(lines: list[tuple[str, int, int]]) -> list[tuple[int, bool, list[str]]]:
+    """(weight, whether in an article, texts) of each stretch between a surge and a dive.
+
+    Link text weighs nothing outside articles. A stretch ends where an article
+    begins or ends.
+    """
+    out = []
+    for inside, run in groupby(lines, lambda line: line[2] > 0):
+        run = list(run)
+        weights = [ARTICLE_WEIGHT * len(text) if inside else max(0, len(text) - 2 * linked) for text, linked, _ in run]
+        start = None
+        for i in range(len(run) + 1):
+            total = sum(weights[i : i + WINDOW])
+            if total and start is None:
+                start = i
+            elif not total and start is not None:
+                out.append((sum(weights[start:i]), inside, [text for text, _, _ in run[start:i] if text]))
+                start = None
+    return out
+
+
 def main_text(html: str | None) -> str:
     """The page's main text, one line per block; empty if it has none.
 
-    Where the page marks an article, only its lines count and every stretch of
-    them is kept. Elsewhere link text weighs nothing and a stretch needs
-    ``MIN_CHARS`` characters, unless no stretch has them; then the longest stays.
+    A stretch needs the weight of ``MIN_CHARS`` characters. Where a page has text
+    both in and outside articles, it also needs ``SIDE_SHARE`` of the weight on the
+    other side, so neither a teaser nor a remark beside the article counts. If no
+    stretch is heavy enough, the heaviest stays. Short ones between kept stretches
+    or right after them belong to the text, as do all short ones of a kept article.
     """
-    lines = _lines(html or "")
-    marked = any(level and text for text, _, level in lines)
-    # An empty line between two blocks is only markup; furniture leaves more.
-    weights = [len(text) if level else 0 for text, _, level in lines] if marked else [
-        max(0, len(text) - 2 * linked) for text, linked, _ in lines
-    ]
-    sums = [sum(weights[i : i + WINDOW]) for i in range(len(weights))]
-    stretches, start = [], None
-    for i, total in enumerate([*sums, 0]):
-        if total and start is None:
-            start = i
-        elif not total and start is not None:
-            stretches.append((start, i))
-            start = None
-    size = {s: sum(weights[s[0] : s[1]]) for s in stretches}
-    if not marked and stretches:
-        least = min(MIN_CHARS, max(size.values()))
-        stretches = [s for s in stretches if size[s] >= least]
-    return "\n".join(
-        lines[i][0] for a, b in stretches for i in range(a, b) if lines[i][0] and (weights[i] or not marked)
-    )
+    stretches = _stretches(_lines(html or ""))
+    if not stretches:
+        return ""
+    sides = {side: sum(weight for weight, inside, _ in stretches if inside == side) for side in (True, False)}
+    heavy = [i for i, (weight, inside, _) in enumerate(stretches) if weight >= max(MIN_CHARS, SIDE_SHARE * sides[not inside])]
+    heavy = heavy or [max(range(len(stretches)), key=lambda i: stretches[i][0])]
+    kept_sides = {stretches[i][1] for i in heavy}
+    kept = set(heavy)
+    for i, (_, inside, _) in enumerate(stretches):
+        if inside in kept_sides and (inside or heavy[0] < i < heavy[-1] or i - 1 in heavy):
+            kept.add(i)
+    return "\n".join(text for i in sorted(kept) for text in stretches[i][2])
 
 
 def extract(pages: DataFrame) -> DataFrame:
