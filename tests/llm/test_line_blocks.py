@@ -39,6 +39,19 @@ def test_short_paragraphs_around_furniture_stay():
     assert main_text(f"{long}{ad}<p>Between.</p>{ad}{long}{ad}<p>End.</p>") == f"{prose(1, 40)}\nBetween.\n{prose(1, 40)}\nEnd."
 
 
+def test_wrappers_named_like_furniture_are_read():
+    text = prose(1, 60)
+    side = "<div class='box sidebar'>Other pages</div>"
+    for wrapper in ("div class='layout has-sidebar'", "div class='widget'", "div id=search-page", "form id='header'"):
+        for inner in (f"<article><p>{text}</p></article>", f"<p>{text}</p>"):
+            assert main_text(f"<{wrapper}>{side}{inner}{side}</{wrapper.split()[0]}>{side}") == text
+
+
+def test_marked_paragraphs_and_items_go():
+    text = prose(1, 60)
+    assert main_text(f"<p class='first advert'>Buy now<p>{text}</p><ul><li class=share>Tell others<li>One</ul>") == f"{text}\nOne"
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "plain < text > &am"), (4, "u", "<nav>only menu"), (5, None, "<p>a<!-- open"),
             (6, "u", "<p>" + "long " * 300_000 + "</p>"), (5, None, "<p>a<!-- open"), (None, "u", "<article></article>")]

@@ -9,6 +9,7 @@ where it dives back to nothing it ends, and the text between is kept.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from itertools import groupby
 
@@ -35,14 +36,75 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE = frozenset("nav header footer aside form menu dialog".split())
-# Words in class, id or role that mark page furniture.
+# Tags that hold no main text, however long they are.
+NEVER_TEXT = frozenset("nav footer menu dialog".split())
+ATTRIBUTE = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+# Whole names in class, id or role that mark page furniture.
 MARKED = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|"
-    r"contentinfo|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|"
-    r"related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])",
+    r"ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|masthead|"
+    r"menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|"
+    r"social|sponsor\w*|subscribe|toolbar|widget",
     re.I,
 )
 ARTICLE = frozenset(("article", "main"))
+# An article with a smaller share of the page's text is a teaser or a comment.
+ARTICLE_SHARE = 0.25
+
+
+def _is_marked(attributes: str) -> bool:
+    return any(MARKED.fullmatch(name) for found in ATTRIBUTE.finditer(attributes) for name in "".join(found.groups("")).split())
+
+
+def _furniture(html: str, tags: list[re.Match]) -> dict[int, int]:
+    """The tags that open a piece of furniture, each with the tag that ends it.
+
+    An element that holds the article, or most of the text outside links, is a
+    wrapper of the page whatever it is called.
+    """
+    open_tags: list[int] = []
+    count: Counter[str] = Counter()
+    ends: dict[int, int] = {}
+    before = [0]  # characters outside links in front of each tag
+    in_link = False
+    at = 0
+    for i, tag in enumerate(tags):
+        before.append(before[-1] + (0 if in_link else len(html[at : tag.start()].strip())))
+        at = tag.end()
+        name = (tag[3] or "").lower()
+        if name == "a":
+            in_link = not tag[2]
+        if not name or name in INLINE or name in VOID:
+            continue
+        if not tag[2]:
+            # Paragraphs end where another block begins, list items where the next does.
+            for implied in ("p", "li") if name == "li" else ("p",):
+                if open_tags and tags[open_tags[-1]][3].lower() == implied:
+                    ends[open_tags.pop()] = i
+                    count[implied] -= 1
+            open_tags.append(i)
+            count[name] += 1
+        elif count[name]:
+            closed = ""
+            while closed != name:
+                ends[open_tags[-1]] = i
+                closed = tags[open_tags.pop()][3].lower()
+                count[closed] -= 1
+    ends.update(dict.fromkeys(open_tags, len(tags)))
+    total = before[-1] + (0 if in_link else len(html[at:].strip()))
+    before = [*before[1:], total]
+
+    size = {i: before[end] - before[i] for i, end in ends.items()}
+    article = max((i for i in ends if tags[i][3].lower() in ARTICLE), key=lambda i: (size[i], -i), default=-1)
+    if article >= 0 and size[article] < ARTICLE_SHARE * total:
+        article = -1
+    out = {}
+    for i, end in ends.items():
+        name = tags[i][3].lower()
+        if name in ARTICLE or name in ("body", "html") or i < article < end:
+            continue
+        if name in NEVER_TEXT or (2 * size[i] <= total and (name in FURNITURE or _is_marked(tags[i][4]))):
+            out[i] = end
+    return out
 
 
 def _lines(html: str) -> list[tuple[str, int, int]]:
@@ -53,7 +115,6 @@ def _lines(html: str) -> list[tuple[str, int, int]]:
     lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
     linked = articles = 0
-    skip: list[str] = []  # open elements from the outermost piece of furniture on
     in_link = False
     at = 0
 
@@ -66,25 +127,23 @@ def _lines(html: str) -> list[tuple[str, int, int]]:
 
     def take(text: str) -> None:
         nonlocal linked
-        if text and not skip:
+        if text:
             parts.append(text)
             if in_link:
                 linked += len(text.strip())
 
-    for found in TOKEN.finditer(html):
-        take(html[at : found.start()])
+    tags = list(TOKEN.finditer(html))
+    furniture = _furniture(html, tags)
+    skip_to = -1  # the tag that ends the outermost piece of furniture
+    for i, found in enumerate(tags):
+        if i > skip_to:
+            take(html[at : found.start()])
         at = found.end()
         name = (found[3] or "").lower()
-        if not name:
+        # Furniture left open ends with the element around it, whose end still counts.
+        if i < skip_to or not name:
             continue
         closing = bool(found[2])
-        if skip:
-            if not closing and name not in VOID and name not in ("p", "li"):
-                skip.append(name)
-            elif closing and name in skip:
-                while skip.pop() != name:
-                    pass
-            continue
         if name == "a":
             in_link = not closing
         if name == "br":
@@ -94,12 +153,12 @@ def _lines(html: str) -> list[tuple[str, int, int]]:
         end_block()
         if name in ARTICLE:
             articles = max(0, articles + (-1 if closing else 1))
-        elif not closing and name not in VOID and name not in ("body", "html") and (
-            (name in FURNITURE and not (name == "header" and articles)) or MARKED.search(found[4])
-        ):
-            skip.append(name)
+        elif i in furniture and not (name == "header" and articles):
+            skip_to = furniture[i]
+            in_link = False
             lines.extend([("", 0, articles)] * WINDOW)
-    take(html[at:])
+    if skip_to < len(tags):
+        take(html[at:])
     end_block()
     return lines
 
