@@ -77,14 +77,14 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.translate(F.lower(F.trim(line)), "123456789", "000000000"))
 
 
-def recurring_lines(docs: DataFrame, min_docs: int = 20, share: float = 0.05) -> DataFrame:
-    """Per document, the lines to remove: doc_id, lines array<struct<line bigint, n_words int>>.
-
-    A line goes when more than ``min_docs`` documents of its host have it and
-    they are more than ``share`` of the host's documents; the first document
-    (smallest doc_id) keeps it, so no text vanishes from the corpus. ``source``
-    names the host; rows without one form a host of their own. Rows without a
-    doc_id count towards frequencies and lose no lines.
+def recurring_lines(docs: DataFrame, min_docs: int = 20) -> DataFrame:
+    """Per document, what to remove: doc_id, lines array<bigint>, n_removed_words bigint.
+
+    A line goes when more than ``min_docs`` documents of its host have it,
+    however large the host is; the first document (smallest doc_id) keeps it, so
+    no text vanishes from the corpus. Its words count as often as the document
+    repeats it. ``source`` names the host; rows without one form a host of their
+    own. Rows without a doc_id count towards frequencies and lose no lines.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("source", F.lit("")).alias("host"), "text")
     keyed = F.transform(
@@ -94,29 +94,30 @@ def recurring_lines(docs: DataFrame, min_docs: int = 20, share: float = 0.05) ->
             F.size(F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda w: w != "")).alias("n_words"),
         ),
     )
-    lines = (
-        rows.select("doc_id", "host", F.explode(F.array_distinct(keyed)).alias("l"))
-        .select("doc_id", "host", "l.line", "l.n_words")
-        .filter("n_words > 0")
-    )
-    sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
     frequent = (
-        lines.groupBy("host", "line")
+        rows.select("doc_id", "host", F.explode(F.array_distinct(keyed)).alias("l"))
+        .filter("l.n_words > 0")
+        .groupBy("host", F.col("l.line").alias("line"))
         .agg(F.count(F.lit(1)).alias("n_docs"), F.min("doc_id").alias("first_doc"))
         .filter(F.col("n_docs") > min_docs)
-        .join(sizes, "host")
-        .filter(F.col("n_docs") > share * F.col("host_docs"))
         .select("host", "line", "first_doc")
     )
+    # Rows that share a doc_id are counted apart.
     return (
-        lines.join(frequent, ["host", "line"])
+        rows.withColumn("row", F.monotonically_increasing_id())
+        .select("row", "doc_id", "host", F.explode(keyed).alias("l"))
+        .select("row", "doc_id", "host", "l.line", "l.n_words")
+        .filter("n_words > 0")
+        .join(frequent, ["host", "line"])
         .filter(F.col("doc_id") > F.col("first_doc"))
+        .groupBy("row", "doc_id")
+        .agg(F.collect_set("line").alias("lines"), F.sum("n_words").alias("n_removed_words"))
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("line", "n_words")).alias("lines"))
+        .agg(F.array_distinct(F.flatten(F.collect_set("lines"))).alias("lines"), F.max("n_removed_words").alias("n_removed_words"))
     )
 
 
-def judge(docs: DataFrame, min_docs: int = 20, share: float = 0.05, keep_words: float = 0.3) -> DataFrame:
+def judge(docs: DataFrame, min_docs: int = 20, keep_words: float = 0.3) -> DataFrame:
     """The verdict on every document, one row per input row.
 
     ``docs`` has doc_id, source and text; other columns are ignored. A document
@@ -125,32 +126,29 @@ def judge(docs: DataFrame, min_docs: int = 20, share: float = 0.05, keep_words:
     recurring lines (see :func:`recurring_lines`) leaves less than
     ``keep_words`` of its words. Null and empty texts fail the plain rules.
     """
-    return _verdicts(docs, recurring_lines(docs, min_docs, share), keep_words)
+    return _verdicts(docs, recurring_lines(docs, min_docs), keep_words)
 
 
 def _verdicts(docs: DataFrame, recurring: DataFrame, keep_words: float) -> DataFrame:
-    removed = recurring.select(
-        "doc_id", F.aggregate("lines", F.lit(0).cast("bigint"), lambda n, l: n + l["n_words"]).alias("n_removed_words")
-    )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
         text_measures(docs)
-        .join(removed, "doc_id", "left")
+        .join(recurring.select("doc_id", "n_removed_words"), "doc_id", "left")
         .withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("n_words") - F.col("n_removed_words") >= keep_words * F.col("n_words")))
     )
 
 
-def clean(docs: DataFrame, min_docs: int = 20, share: float = 0.05, keep_words: float = 0.3) -> DataFrame:
+def clean(docs: DataFrame, min_docs: int = 20, keep_words: float = 0.3) -> DataFrame:
     """The kept documents with their recurring lines removed, columns as given.
 
     ``n_chars`` follows the new text where ``docs`` has that column. Rows
     without a doc_id are dropped: nothing can refer to them.
     """
-    recurring = written(recurring_lines(docs, min_docs, share), "recurring-lines")
+    recurring = written(recurring_lines(docs, min_docs), "recurring-lines")
     good = _verdicts(docs, recurring, keep_words).filter("kept").select("doc_id").distinct()
-    lines = recurring.select("doc_id", F.col("lines.line").alias("__lines"))
+    lines = recurring.select("doc_id", F.col("lines").alias("__lines"))
     left = F.array_join(
         F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("__lines", line_key(line))), "\n"
     )
