@@ -19,12 +19,30 @@ SECRET = r"(?<=(?i:token|secret|passwd|password|api_key|apikey|access_key)['\"]{
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)"
 NUMBER = r"(?<![\d.])\d{15,19}(?![\d.]*\d)|(?<!\d)\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-# Titles that introduce a name, by the gender they tell.
-MALE, FEMALE = "Mr|Herr|Monsieur|Señor|г-н|господин", "Mrs|Ms|Miss|Frau|Madame|Señora|г-жа|госпожа"
-NAME = rf"(?<![\p{{L}}])(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
-ENTITY = "|".join((EMAIL, SECRET, PHONE, IP, NUMBER, NAME)).replace("([ -])", "(?<gap>[ -])").replace(r"\1", r"\k<gap>")
+# Titles that introduce a name, by the gender they tell. Only abbreviations take a full stop.
+SHORT = {"male": "Mr", "female": "Mrs|Ms|Mme|Mlle|Sra|Srta", "": "Mx|Dr|Prof|Rev|Capt|Sgt"}
+LONG = {
+    "male": "Mister|Sir|Herrn?|Monsieur|Señor|Signor|[Гг]-н|[Гг]осподин",
+    "female": "Miss|Lady|Frau|Madame|Mademoiselle|Señora|Señorita|Signora|[Гг]-жа|[Гг]оспожа",
+    "": "Doctor|Professor|Doktor|Docteur|Captain|Senator|Judge|[Дд]-р|[Дд]октор|[Пп]рофессор",
+}
+MALE, FEMALE = (f"{SHORT[gender]}|{LONG[gender]}" for gender in ("male", "female"))
+ANY_SHORT, ANY_LONG = "|".join(SHORT.values()), "|".join(LONG.values())
+TITLE = rf"(?<![\p{{L}}\p{{M}}])(?:(?:{ANY_SHORT})(?:\.\s?|\s)|(?:{ANY_LONG})\s)"
+# Capitalised words that are no names: they start a sentence, are titles or link the parts of a name.
+NO_NAME = (
+    rf"(?!(?:{ANY_SHORT}|{ANY_LONG}|President|The|An?|And|Or|But|If|In|On|At|Of|For|To|From|By|With|He|She|It|We|You|They|His|Her|"
+    r"This|That|There|Then|When|Is|Was|Has|Had|Said|De[rnls]?|Die|Das|Und|Er|Sie|Es|Ein|L[aeo]s?|Et|Il|Elle|Un|Une|El|Y|D[aiu]|V[ao]n)(?![\p{L}\p{M}]))"
+)
+WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]++"
+INITIAL = r"\p{Lu}(?:\.|(?=\h))(?=[\h-]?(?:\p{Lu}\.[\h-]?)*\p{Lu}[\p{L}'’])"
+LINK = r"(?:(?:[Dd]e[rnls]?|[Ll][ae]|[Ll]os|[Dd][aiu]|[Vv][ao]n|zu|ten|bin|ibn|al)[\h-]|" + INITIAL + r"[\h-]?)*"
+NAME = rf"(?:{TITLE})+{LINK}{NO_NAME}{WORD}(?:[\h'’-]{LINK}{NO_NAME}{WORD}){{0,2}}"
+# The parts of a name, and of a text where names are looked up.
+PART = rf"(?<![\p{{L}}\p{{M}}\p{{N}}])(?:{NO_NAME}{WORD}|{INITIAL})"
+ENTITY = "|".join((EMAIL, SECRET, PHONE, IP, NUMBER)).replace("([ -])", "(?<gap>[ -])").replace(r"\1", r"\k<gap>")
 # Signs without which no pattern above can match; much cheaper to look for.
-HINT = rf"[0-9@]|(?i:token|secret|passw|key)|(?:{MALE}|{FEMALE})\.? \p{{Lu}}"
+HINT = r"[0-9@]|(?i:token|secret|passw|key)"
 
 # Letters and name parts from which surrogates are built, by script.
 LATIN, CYRILLIC = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя"
@@ -34,7 +52,7 @@ SYLLABLES = {
 }
 ENDINGS = {
     ("latin", "male"): "bert fred mund rick ton vin".split(), ("latin", "female"): "bella dora lina mina rina tessa".split(),
-    ("latin", "family"): "berg ford land ler man son".split(),
+    ("latin", "given"): "dry kim lin ren sley wyn".split(), ("latin", "family"): "berg ford land ler man son".split(),
     ("cyrillic", "male"): "слав мир дан тон рий лий".split(), ("cyrillic", "female"): "слава мила дана рина лия сия".split(),
     ("cyrillic", "family, male"): "нов ров лов тин ский".split(), ("cyrillic", "family, female"): "нова рова лова тина ская".split(),
 }
@@ -124,14 +142,22 @@ def _surrogate(key: str) -> Column:
 
 def _parts(entity: Column) -> Column:
     """An entity as array<struct<kind, value>>; a name has its parts apart."""
-    gender = F.when(entity.rlike(rf"^(?:{MALE})\.? "), "male").otherwise("female")
+    title = F.regexp_extract(entity, rf"^(?:{TITLE})+", 0)
+    names = F.regexp_extract_all(F.substr(entity, F.char_length(title) + 1), F.lit(PART), F.lit(0))
     script = F.when(entity.rlike(r"\p{IsCyrillic}+$"), "cyrillic").otherwise("latin")
+    of = lambda titles: title.rlike(rf"(?<![\p{{L}}])(?:{titles})(?![\p{{L}}])")
+    gender = (
+        F.when(of(MALE), "male").when(of(FEMALE), "female")
+        .when(script == "latin", "given").when(entity.rlike("[ая]$"), "female").otherwise("male")
+    )
     family = F.concat(script, F.lit(" family"), F.when(script == "cyrillic", F.concat(F.lit(", "), gender)).otherwise(""))
-    names = F.slice(F.split(entity, " "), 2, 2)
+    # Both halves of a double surname are surnames.
+    last = F.split(F.regexp_extract(entity, r"[^\h]+$", 0), "-")
     one = lambda kind: F.array(F.struct(F.lit(kind).alias("kind"), entity.alias("value")))
     return (
-        F.when(entity.rlike(rf"^(?:{NAME})$"), F.transform(names, lambda n, i: F.struct(
-            F.when(i == F.size(names) - 1, family).otherwise(F.concat_ws(" ", script, gender)).alias("kind"), n.alias("value")
+        F.when(title != "", F.transform(names, lambda n, i: F.struct(
+            F.when(n.rlike(r"^\p{Lu}\.?$"), "initial").when((i == F.size(names) - 1) | F.array_contains(last, n), family)
+            .otherwise(F.concat_ws(" ", script, gender)).alias("kind"), n.alias("value")
         )))
         .when(entity.rlike(rf"^(?:{EMAIL})$"), one("email"))
         .when(entity.rlike(rf"^(?:{IP})$"), one("ip"))
@@ -141,6 +167,29 @@ def _parts(entity: Column) -> Column:
     )
 
 
+def _initial(value: Column, key: str) -> Column:
+    """Another letter for an initial; there are too few for each to have its own."""
+    letter, digest = F.substring(value, 1, 1), F.sha2(F.concat_ws("\0", F.lit(key), value, F.lit(key)).cast("binary"), 512)
+    others = F.replace(F.when(letter.rlike(r"\p{IsCyrillic}"), CYRILLIC.upper()).otherwise(LATIN.upper()), letter, F.lit(""))
+    return F.concat(F.substr(others, F.pmod(_byte(digest, 0), F.char_length(others)) + 1, F.lit(1)), F.substr(value, F.lit(2)))
+
+
+def _spellings() -> Column:
+    """What to look for in a text that has an entity's part, the best match first by rank."""
+    kind, value, surrogate = F.col("kind"), F.col("value"), F.col("surrogate")
+    entry = lambda rank, old, new: F.struct(F.lit(rank).alias("rank"), old.alias("old"), new.alias("new"))
+    dotted = lambda c: F.concat(F.substring(c, 1, 1), F.lit("."))
+    is_name = kind.rlike("^(?:latin|cyrillic) ")
+    return (
+        F.when(kind == "initial", F.array(entry(3, value, surrogate)))
+        .when(is_name & ~kind.contains("family"), F.array(
+            entry(0, value, surrogate), entry(1, F.upper(value), F.upper(surrogate)), entry(2, dotted(value), dotted(surrogate))
+        ))
+        .when(is_name, F.array(entry(0, value, surrogate), entry(1, F.upper(value), F.upper(surrogate))))
+        .otherwise(F.array(entry(0, value, surrogate)))
+    )
+
+
 def dictionary(values: DataFrame, key: str) -> DataFrame:
     """A distinct surrogate for each distinct (kind, value).
 
@@ -170,40 +219,58 @@ def replace(docs: DataFrame, key: str) -> DataFrame:
 
     Finds e-mail addresses, phone numbers, IPv4 addresses, card, account and
     social security numbers, credentials after their label, and names after a
-    title. Null and empty texts stay as they are, as does text without such
-    data. Rows without a doc_id or sharing one are treated like any other.
-    ``n_chars`` follows the new text where ``docs`` has that column.
+    title. The parts of such a name are replaced wherever the same text has
+    them, with or without a title, and each counts in n_replaced. Null and empty
+    texts stay as they are, as does text without such data. Rows without a
+    doc_id or sharing one are treated like any other. ``n_chars`` follows the
+    new text where ``docs`` has that column.
     """
     text = F.col("text")
-    found = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))
+    nothing = F.array().cast("array<string>")
+    found = F.concat(
+        F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(nothing),
+        F.when(text.rlike(rf"{TITLE}[\p{{L}}]"), F.regexp_extract_all(text, F.lit(NAME), F.lit(0))).otherwise(nothing),
+    )
     entities = written(docs.select(F.explode(found).alias("entity")).distinct(), "found")
-    parts = entities.select("entity", F.posexplode(_parts(F.col("entity"))).alias("at", "part")).select("entity", "at", "part.*")
+    parts = entities.select("entity", F.explode(_parts(F.col("entity"))).alias("part")).select("entity", "part.*")
+    initials = parts.filter("kind = 'initial'").withColumn("surrogate", _initial(F.col("value"), key))
+    others = parts.filter("kind != 'initial'")
     new = (
-        parts.join(dictionary(parts.select("kind", "value"), key), ["kind", "value"])
-        .groupBy("entity").agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("new"))
-        .select("entity", F.concat(
-            F.when(F.col("entity").rlike(rf"^(?:{NAME})$"), F.concat(F.substring_index("entity", " ", 1), F.lit(" "))).otherwise(""),
-            F.array_join("new.surrogate", " "),
-        ).alias("surrogate"))
+        others.join(dictionary(others.select("kind", "value"), key), ["kind", "value"])
+        .unionByName(initials)
+        .select("entity", F.col("kind").rlike("^(?:latin|cyrillic) ").alias("named"), F.explode(_spellings()).alias("s"))
+        .select("entity", "named", "s.*")
     )
     # Keyed by id and text: repeated or missing ids do no harm, copies spread out.
     digest = F.sha2(F.concat_ws(":", "doc_id", "text").cast("binary"), 256)
     lookups = (
         docs.select(digest.alias("__digest"), F.explode(found).alias("entity")).distinct()
         .join(new, "entity")
-        .groupBy("__digest").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("__new"))
+        .groupBy("__digest", "old").agg(F.min(F.struct("rank", "new")).alias("best"), F.max("named").alias("named"))
+        .groupBy("__digest").agg(
+            F.map_from_entries(F.collect_list(F.struct("old", "best.new"))).alias("__new"), F.max("named").alias("__named")
+        )
     )
-    between = F.split(text, ENTITY)
-    rebuilt = F.array_join(F.zip_with(
-        between, found, lambda a, e: F.concat(a, F.coalesce(F.element_at(F.col("__new"), e), e, F.lit("")))
-    ), "")
-    has = F.col("__new").isNotNull()
+
+    def pieces(pattern: str) -> Column:
+        """The text cut at each match: what stands before it, the match and its surrogate."""
+        matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+        return F.zip_with(F.split(text, pattern), matches, lambda a, e: F.struct(
+            a.alias("before"), e.alias("old"), F.element_at(F.col("__new"), e).alias("new")
+        ))
+
     out = (
         docs.withColumn("__digest", digest)
         .join(lookups, "__digest", "left")
-        .withColumn("__replaced", F.when(has, F.size(found)).otherwise(0).cast("bigint"))
-        .withColumn("text", F.when(has, rebuilt).otherwise(text))
+        .withColumn("__pieces", F.when(F.col("__named"), pieces(f"{ENTITY}|{PART}")).when(F.col("__new").isNotNull(), pieces(ENTITY)))
+        .withColumn("__replaced", F.when(
+            F.col("__pieces").isNotNull(), F.size(F.filter("__pieces", lambda p: p["new"].isNotNull()))
+        ).otherwise(0).cast("bigint"))
+        .withColumn("text", F.when(F.col("__pieces").isNotNull(), F.array_join(F.transform(
+            "__pieces", lambda p: F.concat(p["before"], F.coalesce(p["new"], p["old"], F.lit("")))
+        ), "")).otherwise(text))
     )
     if "n_chars" in docs.columns:
+        has = F.col("__pieces").isNotNull()
         out = out.withColumn("n_chars", F.when(has, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns, F.col("__replaced").alias("n_replaced"))
