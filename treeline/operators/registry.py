@@ -44,7 +44,7 @@ def ordered_position(df: DataFrame, order: Sequence[F.Column], name: str = "posi
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).select("_pid", "_off", "_first")
     out = sorted_df.join(F.broadcast(offsets), "_pid").withColumn(
-        name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("int")
+        name, F.col("_off") + F.col("_mid") - F.col("_first") + 1
     )
     return out.drop("_pid", "_mid", "_off", "_first")
 
@@ -61,7 +61,7 @@ def search_runs(runs: DataFrame, experiment: str, params: Sequence[str] = ("crit
     ranked = ordered_position(rows, [F.col("start_time").desc(), F.col("run_id").asc()])
     if limit is not None:
         ranked = ranked.filter(F.col("position") <= limit)
-    return ranked.select("position", "run_id", "status", "start_time", "end_time", *params)
+    return ranked.select(F.col("position").cast("int"), "run_id", "status", "start_time", "end_time", *params)
 
 
 def resolve_references(refs: DataFrame, model_versions: DataFrame, name_col: str = "model_name",
