@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeline.llm import (
-    best_two_fit, chat_windows, context_tree, line_blocks, line_frequency, min_max_hash, suffix_index, surrogates,
-    token_records, winnowing,
+    best_two_fit, chat_windows, context_tree, hard_negatives, importance_resampling, line_blocks, line_frequency,
+    link_trust, min_max_hash, suffix_index, surrogates, token_records, winnowing,
 )
 from treeline.sources.tables import read_table
 
@@ -95,3 +95,33 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings of earlier ones."""
     left = suffix_index.remove_repeats(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+# Hosts and paths whose pages are wanted or not: (host, path, allowed).
+URL_RULES = [
+    ("org", "/", True), ("example.org", "/es/", False), ("example.org", "/en/1", False),
+    ("com", "/fr/", True), ("com", "/de/", False),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep every web page, by URL rules and by the links of its host."""
+    rules = spark.createDataFrame(URL_RULES, link_trust.RULES)
+    return link_trust.judge(read_table(spark, data_dir, "pages"), rules)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark's texts."""
+    return importance_resampling.resample(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, against all vectors.
+
+    Every seventh vector gets the label after its own, as noise that mining must bear.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine(vectors, F.col("vec_id") % 50 == 0)
