@@ -15,11 +15,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.stored_trees import Node, node_table
 from treeline.functions.columns import canonical_label, utc_day, utc_hour
 from treeline.functions.signing import hmac_sha256_base64, key_pads, rfc1123, string_to_sign
-from treeline.functions.trees import Node, tree_column
 from treeline.operators.logs import record_body
 from treeline.operators.profile import exact_quantiles
+from treeline.operators.scoring import score_with_tree
 
 
 def test_golden_signature(spark):
@@ -147,7 +148,7 @@ def _walk(nodes, row):
     return n.prediction
 
 
-def test_compiled_tree_matches_python_walk(spark):
+def test_tree_scores_match_python_walk(spark):
     rng = random.Random(11)
     specials = [None, float("nan"), float("inf"), float("-inf"), 0.0]
     cols = ("sepal_length", "sepal_width", "petal_length", "petal_width")
@@ -162,7 +163,7 @@ def test_compiled_tree_matches_python_walk(spark):
                 vals.append(rng.choice(specials) if r < 0.05 else rng.choice(thresholds) if r < 0.3 else round(rng.uniform(0, 8), 1))
             rows.append((i, *vals))
         df = spark.createDataFrame(rows, "i long, " + ", ".join(f"{c} double" for c in cols))
-        got = {r["i"]: r["p"] for r in df.select("i", tree_column(nodes).alias("p")).collect()}
+        got = {r["i"]: r["p"] for r in score_with_tree(df, node_table(spark, nodes), "m", 1, "p").collect()}
         for i, *vals in rows:
             assert got[i] == _walk(nodes, dict(zip(cols, vals))), (i, vals)
 

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import _norm, spark_rows
-from treeline.functions.trees import nodes_from_rows
+from tests.stored_trees import nodes_from_rows
+from treeline.functions.trees import load_forest
 from treeline.operators import features as feat
 from treeline.operators import profile, registry, requests, scoring, tree_analysis
 from treeline.operators.current_state import merge_latest, read_current
@@ -174,7 +175,8 @@ def test_request_reasons_and_answers(spark, small):
                        9: None, 10: None}
     nodes = nodes_from_rows(read_table(spark, small, "tree_nodes").filter(
         (F.col("model_name") == "petal_tree") & (F.col("version") == 11)).collect())
-    answers = {r.request_id: r for r in requests.answer_requests(parsed, nodes).collect()}
+    forest = load_forest(read_table(spark, small, "tree_nodes"), "petal_tree", [11])
+    answers = {r.request_id: r for r in requests.answer_requests(parsed, forest, forest.root("petal_tree", 11)).collect()}
     assert json.loads(answers[9].response) == {"columns": json.loads(cols) + ["prediction"], "index": [], "data": []}
     resp = json.loads(answers[10].response)
     assert resp["columns"][-1] == "prediction" and resp["index"] == [7, 9]
@@ -251,19 +253,7 @@ def test_leaf_assignment_agrees_with_prediction(spark, small):
     assert spark_rows(leaves) == spark_rows(scored)
 
 
-@pytest.mark.parametrize("folder", ["small", "odd"])
-def test_join_walk_matches_compiled_tree(spark, request, folder):
-    data = request.getfixturevalue(folder)
-    obs = read_table(spark, data, "observations")
-    nodes = read_table(spark, data, "tree_nodes")
-    for version in (11, 12):
-        compiled = scoring.score_with_tree(obs, nodes, "petal_tree", version).select("obs_id", "loaded_at", "prediction")
-        joined = scoring.walk_with_joins(obs, nodes, "petal_tree", version).select("obs_id", "loaded_at", "prediction")
-        assert spark_rows(joined) == spark_rows(compiled)
-
-
 def test_stored_tree_reproduces_mllib_predictions(spark, small, scratch):
-    from treeline.functions.trees import compiled_tree
     from treeline.operators.training import (
         clean_training_rows, fit_tree, save_model, score_with_model, stored_tree_nodes,
     )
@@ -272,12 +262,12 @@ def test_stored_tree_reproduces_mllib_predictions(spark, small, scratch):
     fitted = fit_tree(clean)
     path = f"{scratch}/model-{id(fitted)}"
     save_model(fitted, path)
-    nodes = nodes_from_rows(stored_tree_nodes(spark, path, fitted.features, fitted.labels).collect())
+    nodes = stored_tree_nodes(spark, path, fitted.features, fitted.labels).selectExpr("'m' model_name", "1 version", "*")
     obs = read_table(spark, small, "observations").filter(
         F.greatest(*[F.isnan(c).cast("int") for c in ("sepal_length", "sepal_width", "petal_length", "petal_width")]) == 0
     ).dropna(subset=["sepal_length", "sepal_width", "petal_length", "petal_width"])
     by_model = score_with_model(obs, fitted).select("obs_id", "loaded_at", "prediction")
-    by_nodes = obs.withColumn("prediction", compiled_tree(nodes)).select("obs_id", "loaded_at", "prediction")
+    by_nodes = scoring.score_with_tree(obs, nodes, "m", 1).select("obs_id", "loaded_at", "prediction")
     assert spark_rows(by_model) == spark_rows(by_nodes)
 
 
@@ -301,25 +291,3 @@ def test_workspace_sql_names_tables_without_switching_database(spark):
     out = ws.sql("SELECT l.k, l.v, r.w FROM {left_rows} l JOIN {right_rows} r ON l.k = r.k")
     assert [tuple(r) for r in out.collect()] == [(2, "b", 20.0)]
     assert spark.catalog.currentDatabase() == before
-
-
-def test_routed_scoring_falls_back_to_used_trees(spark, small, monkeypatch):
-    from treeline.functions import trees
-
-    # Rows naming one model only, so that the trees they use are a subset.
-    obs = read_table(spark, small, "observations").filter(F.col("model_name") == "petal_tree")
-    mv, tn = read_table(spark, small, "model_versions"), read_table(spark, small, "tree_nodes")
-    cols = ["obs_id", "loaded_at", "model_version", "prediction"]
-    normal = spark_rows(scoring.score_by_model_key(obs, mv, tn).select(*cols))
-    resolved = registry.resolve_references(obs, mv).filter(F.col("model_version").isNotNull())
-    used = resolved.select(F.col("model_name"), F.col("model_version").alias("version")).distinct()
-    used_nodes = tn.join(used, ["model_name", "version"], "left_semi").count()
-    if used_nodes == tn.count():
-        pytest.skip("every stored tree is used, so the fallback would load them all")
-    original = trees.load_trees
-
-    def bounded(tree_nodes, max_nodes=used_nodes):
-        return original(tree_nodes, max_nodes)
-
-    monkeypatch.setattr(scoring, "load_trees", bounded)
-    assert spark_rows(scoring.score_by_model_key(obs, mv, tn).select(*cols)) == normal

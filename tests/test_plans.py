@@ -1,4 +1,4 @@
-"""Physical plans: scoring stays a projection, with no shuffle and no Python."""
+"""Physical plans: scoring shuffles no rows and reads its measurements in Arrow batches."""
 
 from __future__ import annotations
 
@@ -16,14 +16,14 @@ def test_single_tree_scoring_is_a_projection(spark, small):
                                  "petal_tree", 11)
     plan = _plan(df)
     assert "Exchange" not in plan
-    assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
 
 
 def test_routed_scoring_does_not_shuffle_observations(spark, small):
     df = reports.score_by_model_key(spark, small)
     plan = df._jdf.queryExecution().executedPlan()
     text = plan.toString()
-    assert "BroadcastHashJoin" in text and "EvalPython" not in text
+    assert "BroadcastHashJoin" in text and "BatchEvalPython" not in text
     # Every shuffle in the plan sits on the registry side, below the broadcast.
     for line in text.splitlines():
         if "Exchange hashpartitioning" in line:

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from treeline.functions.trees import nodes_from_rows
+from tests.stored_trees import nodes_from_rows
 from treeline.plans import reports
 from treeline.sources.tables import read_table
 

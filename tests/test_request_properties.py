@@ -107,16 +107,19 @@ def _walk(nodes, row):
 def test_answers_match_python(spark, small, batch):
     from pyspark.sql import functions as F
 
-    from treeline.functions.trees import nodes_from_rows
+    from tests.stored_trees import nodes_from_rows
+    from treeline.functions.trees import load_forest
     from treeline.sources.tables import read_table
 
     nodes = nodes_from_rows(read_table(spark, small, "tree_nodes").filter(
         (F.col("model_name") == "petal_tree") & (F.col("version") == 11)).collect())
+    forest = load_forest(read_table(spark, small, "tree_nodes"), "petal_tree", [11])
+    root = forest.root("petal_tree", 11)
     at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     df = spark.createDataFrame([(i, "cl-0", at, at, b) for i, b in enumerate(batch)],
                                "request_id bigint, client_id string, sent_at timestamp, "
                                "received_at timestamp, body string")
-    got = {r.request_id: r for r in requests.answer_requests(requests.parse_requests(df), nodes).collect()}
+    got = {r.request_id: r for r in requests.answer_requests(requests.parse_requests(df), forest, root).collect()}
     for i, body in enumerate(batch):
         reason = python_reason(body)
         assert (got[i].ok, got[i].error) == (reason is None, reason)

@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.compare import _norm
+from treeline.functions.trees import load_forest
 from treeline.operators import requests
 from treeline.operators.quality import first_deliveries
 from treeline.sources.tables import read_table
@@ -80,10 +81,9 @@ def test_request_stream_answers_each_id_once(spark, small):
                                        files_per_batch=1).awaitTermination()
     got = spark.read.parquet(sink).collect()
     assert len(got) == len({r.request_id for r in got}) == reqs.select("request_id").distinct().count()
-    from treeline.functions.trees import load_tree
-
+    forest = load_forest(tn, "petal_tree", [10])
     batch = requests.answer_requests(requests.parse_requests(requests.first_deliveries(reqs)),
-                                     load_tree(tn, "petal_tree", 10), keep=("received_at",)).collect()
+                                     forest, forest.root("petal_tree", 10), keep=("received_at",)).collect()
     cols = ["request_id", "received_at", "ok", "error", "response"]
     assert _counter(got, cols) == _counter(batch, cols)
 

@@ -1,4 +1,4 @@
-"""Decision trees stored as node rows, compiled into Spark expressions.
+"""Decision trees stored as node rows, walked as flat arrays.
 
 A stored tree is a set of rows ``(node_id, left_child, right_child, feature,
 threshold, prediction)``: node 0 is the root, a row goes to ``left_child``
@@ -7,250 +7,148 @@ whose ``left_child`` is -1 is a leaf. A null or NaN value met at a tested node
 ends the walk with null, as does a node without a feature or threshold;
 +Infinity goes right and -Infinity left.
 
-Scoring compiles a tree into one nested ``CASE WHEN`` column. The walk then
-costs one projection in whole-stage generated code: no join, no shuffle and
-no Python on the row path. The tree is model metadata: it is read from the
-node table with a bounded ``limit`` and refused beyond ``MAX_TREE_NODES``, so
-the driver never holds more than that.
+A :class:`Forest` holds any number of such trees in a few arrays, one entry a
+node. Rows are scored in Arrow batches: all rows of a batch take one step at a
+time, each from its own node, so one tree of any size and many trees at once cost
+a row the same, the length of its path. Scoring adds no join and no shuffle.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeline.functions.columns import missing
+TREE = ("model_name", "version")
+NODE = ("node_id", "left_child", "right_child", "feature", "threshold", "prediction")
+LEAF = "leaf int, depth int, prediction string"
 
-# Largest tree, and largest set of trees routed in one expression, that is
-# compiled into a plan. Registry trees are a few dozen nodes each.
-MAX_TREE_NODES = 8192
-MAX_ROUTED_NODES = 65536
 
+class Forest:
+    """Stored trees as arrays with one entry a node, and one more, at -1, for walks that ended without a leaf.
 
-class TreeTooLarge(ValueError):
-    """A stored tree exceeds the size that is compiled into an expression."""
-
-
-@dataclass(frozen=True)
-class Node:
-    node_id: int
-    left_child: int
-    right_child: int
-    feature: str | None
-    threshold: float | None
-    prediction: str | None
-
-    @property
-    def is_leaf(self) -> bool:
-        return self.left_child == -1
-
-
-NODE_COLUMNS = ("node_id", "left_child", "right_child", "feature", "threshold", "prediction")
-
-
-def load_tree(tree_nodes: DataFrame, model_name: str, version: int,
-              max_nodes: int = MAX_TREE_NODES) -> dict[int, Node]:
-    """Read one version's nodes, bounded by ``max_nodes``; error when absent."""
-    rows = (
-        tree_nodes.filter((F.col("model_name") == model_name) & (F.col("version") == int(version)))
-        .select(*NODE_COLUMNS)
-        .dropDuplicates(["node_id"])
-        .limit(max_nodes + 1)
-        .collect()
-    )
-    if not rows:
-        raise LookupError(f"no stored tree for model {model_name!r} version {version}")
-    if len(rows) > max_nodes:
-        raise TreeTooLarge(f"tree {model_name!r} v{version} has more than {max_nodes} nodes")
-    return nodes_from_rows(rows)
-
-
-def load_trees(tree_nodes: DataFrame, max_nodes: int = MAX_ROUTED_NODES) -> dict[tuple[str, int], dict[int, Node]]:
-    """Read every stored tree, bounded by ``max_nodes`` in total."""
-    rows = (
-        tree_nodes.select("model_name", "version", *NODE_COLUMNS)
-        .dropDuplicates(["model_name", "version", "node_id"])
-        .limit(max_nodes + 1)
-        .collect()
-    )
-    if len(rows) > max_nodes:
-        raise TreeTooLarge(f"stored trees have more than {max_nodes} nodes in total")
-    grouped: dict[tuple[str, int], list] = {}
-    for r in rows:
-        grouped.setdefault((r["model_name"], int(r["version"])), []).append(r)
-    return {k: nodes_from_rows(v) for k, v in grouped.items()}
-
-
-def nodes_from_rows(rows) -> dict[int, Node]:
-    return {
-        int(r["node_id"]): Node(
-            int(r["node_id"]), int(r["left_child"]), int(r["right_child"]),
-            r["feature"], None if r["threshold"] is None else float(r["threshold"]), r["prediction"],
-        )
-        for r in rows
-    }
-
-
-def predict_leaf(node: Node, depth: int) -> Column:
-    return F.lit(node.prediction).cast("string")
-
-
-def tree_column(
-    nodes: Mapping[int, Node],
-    features: Mapping[str, Column] | None = None,
-    leaf: Callable[[Node, int], Column] = predict_leaf,
-    null_value: Column | None = None,
-) -> Column:
-    """Compile a tree into one column: the ``leaf`` value of the leaf reached.
-
-    ``features`` maps a feature name to the column holding its value
-    (default: the column of that name); ``null_value`` is returned when a
-    null or NaN is met at a tested node.
-    """
-    if 0 not in nodes:
-        raise ValueError("tree has no root node 0")
-    null = F.lit(None) if null_value is None else null_value
-
-    def value_of(name: str) -> Column:
-        if features is not None and name in features:
-            return features[name]
-        return F.col(name)
-
-    def build(node_id: int, depth: int, seen: frozenset) -> Column:
-        if node_id in seen:
-            raise ValueError(f"tree has a cycle through node {node_id}")
-        node = nodes[node_id]
-        if node.is_leaf:
-            return leaf(node, depth)
-        if node.feature is None or node.threshold is None or node.threshold != node.threshold:
-            return null
-        x = value_of(node.feature)
-        seen = seen | {node_id}
-        return (
-            F.when(missing(x), null)
-            .when(x <= F.lit(node.threshold), build(node.left_child, depth + 1, seen))
-            .otherwise(build(node.right_child, depth + 1, seen))
-        )
-
-    return build(0, 0, frozenset())
-
-
-def leaf_struct(node: Node, depth: int) -> Column:
-    """Leaf value carrying the leaf id, the edges walked and the prediction."""
-    return F.struct(
-        F.lit(node.node_id).cast("int").alias("leaf"),
-        F.lit(depth).cast("int").alias("depth"),
-        F.lit(node.prediction).cast("string").alias("prediction"),
-    )
-
-
-def leaf_struct_null() -> Column:
-    return F.lit(None).cast("struct<leaf:int,depth:int,prediction:string>")
-
-
-# ---------------------------------------------------------------------------
-# The same walk as SQL text. A plan built from one expression string costs a
-# single call into the JVM, where building it Column by Column costs one
-# call per node and dominates the run time of small jobs.
-
-LEAF_STRUCT_TYPE = "struct<leaf:int,depth:int,prediction:string>"
-
-
-def sql_string(text: str | None) -> str:
-    if text is None:
-        return "CAST(NULL AS STRING)"
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _sql_ident(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def prediction_sql(node: Node, depth: int) -> str:
-    return sql_string(node.prediction)
-
-
-def leaf_struct_sql(node: Node, depth: int) -> str:
-    return (f"named_struct('leaf', CAST({node.node_id} AS INT), 'depth', CAST({depth} AS INT), "
-            f"'prediction', {sql_string(node.prediction)})")
-
-
-def tree_sql(nodes: Mapping[int, Node], leaf: Callable[[Node, int], str] = prediction_sql,
-             null_sql: str = "CAST(NULL AS STRING)", cleaned: str | None = None) -> str:
-    """The walk of :func:`tree_column` over columns named by the features, as SQL.
-
-    With ``cleaned``, a feature ``f`` is read from column ``<cleaned>f``, in
-    which NaN has already been turned into null (see :func:`with_cleaned`);
-    each node then needs only its two comparisons, which both fail on null.
+    The arrays are held by the driver and by every task that scores. So is a
+    fitted model by the library that fits it, so any tree that can be trained can
+    be walked.
     """
-    if 0 not in nodes:
-        raise ValueError("tree has no root node 0")
-
-    def build(node_id: int, depth: int, seen: frozenset) -> str:
-        if node_id in seen:
-            raise ValueError(f"tree has a cycle through node {node_id}")
-        node = nodes[node_id]
-        if node.is_leaf:
-            return leaf(node, depth)
-        if node.feature is None or node.threshold is None or node.threshold != node.threshold:
-            return null_sql
-        seen = seen | {node_id}
-        left = build(node.left_child, depth + 1, seen)
-        right = build(node.right_child, depth + 1, seen)
-        t = f"CAST('{node.threshold!r}' AS DOUBLE)"
-        if cleaned is not None:
-            x = _sql_ident(cleaned + node.feature)
-            return f"CASE WHEN {x} <= {t} THEN {left} WHEN {x} > {t} THEN {right} ELSE {null_sql} END"
-        x = _sql_ident(node.feature)
-        return (f"CASE WHEN {x} IS NULL OR isnan({x}) THEN {null_sql} "
-                f"WHEN {x} <= {t} THEN {left} ELSE {right} END")
-
-    return build(0, 0, frozenset())
-
-
-CLEANED = "_clean_"
-
-
-def with_cleaned(df: DataFrame, features) -> DataFrame:
-    """Adds ``_clean_<f>`` for each feature: its value with NaN turned into null."""
-    return df.withColumns({CLEANED + f: F.when(~F.isnan(F.col(f)), F.col(f).cast("double")) for f in features})
-
 
-def drop_cleaned(df: DataFrame, features) -> DataFrame:
-    return df.drop(*[CLEANED + f for f in features])
-
-
-def tree_features(nodes: Mapping[int, Node]) -> list[str]:
-    return sorted({n.feature for n in nodes.values() if n.feature is not None and not n.is_leaf})
-
-
-def compiled_tree(nodes: Mapping[int, Node]) -> Column:
-    """Prediction of one tree over the measurement columns, as one expression."""
-    return F.expr(tree_sql(nodes))
-
-
-def compiled_leaf(nodes: Mapping[int, Node]) -> Column:
-    """Leaf id, depth and prediction of one tree, as one expression."""
-    return F.expr(tree_sql(nodes, leaf_struct_sql, f"CAST(NULL AS {LEAF_STRUCT_TYPE})"))
-
-
-def routed_tree_sql(trees: Mapping[tuple[str, int], Mapping[int, Node]], name_col: str, version_col: str) -> Column:
-    """Prediction by the tree that each row's (name, version) names; null if none.
-
-    Reads the features from their cleaned columns (:func:`with_cleaned`).
-    """
-    if not trees:
-        return F.lit(None).cast("string")
-    branches = " ".join(
-        f"WHEN {_sql_ident(name_col)} = {sql_string(name)} AND {_sql_ident(version_col)} = {int(version)} "
-        f"THEN {tree_sql(nodes, cleaned=CLEANED)}"
-        for (name, version), nodes in sorted(trees.items())
-    )
-    return F.expr(f"CASE {branches} ELSE CAST(NULL AS STRING) END")
+    def __init__(self, nodes: pd.DataFrame):
+        nodes = nodes.drop_duplicates([*TREE, "node_id"]).sort_values([*TREE, "node_id"], ignore_index=True)
+        tree = nodes.groupby(list(TREE), sort=True).ngroup().to_numpy(np.int64)
+        place = tree << 32 | nodes["node_id"].to_numpy(np.int64)
+
+        def child(name: str) -> np.ndarray:
+            ids = nodes[name].fillna(-2).to_numpy(np.int64)
+            wanted = tree << 32 | np.maximum(ids, 0)
+            at = np.minimum(np.searchsorted(place, wanted), len(place) - 1)
+            return np.append(np.where((ids >= 0) & (place[at] == wanted), at, -1), -1)
+
+        inner = (nodes["left_child"] != -1).to_numpy(bool)
+        self.features = sorted(nodes["feature"][inner].dropna().unique())
+        number = nodes["feature"].map({f: i for i, f in enumerate(self.features)})
+        self.inner = np.append(inner, False)
+        self.feature = np.append(number.fillna(0).to_numpy(np.int64), 0)
+        threshold = nodes["threshold"].to_numpy(float, na_value=np.nan)
+        self.threshold = np.append(np.where(number.isna(), np.nan, threshold), np.nan)
+        self.child = np.column_stack([child("left_child"), child("right_child")])
+        self.node_id = np.append(nodes["node_id"].to_numpy(np.int64), -1)
+        self.prediction = np.append(nodes["prediction"].astype(object).where(nodes["prediction"].notna(), None), None)
+        roots = nodes[nodes["node_id"] == 0]
+        self.roots = {(name, int(v)): i for i, name, v in zip(roots.index, roots["model_name"], roots["version"])}
+        self.depth = self._depths()
+
+    def _depths(self) -> np.ndarray:
+        """The edges between each node and its root."""
+        depth, level, steps = np.full(len(self.inner), -1), np.array(sorted(self.roots.values()), np.int64), 0
+        while len(level):
+            if (depth[level] >= 0).any() or len(np.unique(level)) < len(level):
+                raise ValueError("a node of a stored tree has two parents")
+            depth[level] = steps
+            level = self.child[level[self.inner[level]]].ravel()
+            level, steps = level[level >= 0], steps + 1
+        return depth
+
+    def walk(self, values: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """The leaf that each row of ``values`` (one column a feature) reaches from its start; -1 if none."""
+        at = start.copy()
+        going = np.flatnonzero(self.inner[at])
+        while len(going):
+            node = at[going]
+            value, threshold = values[going, self.feature[node]], self.threshold[node]
+            after = self.child[node, (value > threshold).astype(np.int64)]
+            after[np.isnan(value) | np.isnan(threshold)] = -1
+            at[going] = after
+            going = going[self.inner[after]]
+        return at
+
+    def root(self, model_name: str, version: int) -> int:
+        if (model_name, int(version)) not in self.roots:
+            raise LookupError(f"no stored tree for model {model_name!r} version {version}")
+        return self.roots[model_name, int(version)]
+
+    def root_table(self, spark: SparkSession) -> DataFrame:
+        """model_name, version and ``root``, where walks of that tree start."""
+        rows = [(*tree, root) for tree, root in self.roots.items()]
+        return spark.createDataFrame(rows, "model_name string, version bigint, root bigint")
+
+    def _values(self) -> list[Column]:
+        return [F.col(f"`{f}`").cast("double").alias(f"f{i}") for i, f in enumerate(self.features)]
+
+    def leaf(self, root: int | Column) -> Column:
+        """leaf, depth and prediction of the leaf that a row reaches from ``root``; each null if none.
+
+        The row has a column for every feature. ``root`` may be a column; null
+        stands for no tree.
+        """
+        start = F.lit(root) if isinstance(root, int) else root
+
+        @F.pandas_udf(LEAF)
+        def reached(rows: pd.DataFrame) -> pd.DataFrame:
+            at = self._walk_frame(rows)
+            leaf, depth = (pd.arrays.IntegerArray(a[at].astype(np.int32), at < 0) for a in (self.node_id, self.depth))
+            return pd.DataFrame({"leaf": leaf, "depth": depth, "prediction": self.prediction[at]})
+
+        return reached(F.struct(start.cast("bigint").alias("root"), *self._values()))
+
+    def predict(self, root: int | Column) -> Column:
+        """The class that a row is given; see :meth:`leaf`."""
+        start = F.lit(root) if isinstance(root, int) else root
+
+        @F.pandas_udf("string")
+        def predicted(rows: pd.DataFrame) -> pd.Series:
+            return pd.Series(self.prediction[self._walk_frame(rows)], dtype=object)
+
+        return predicted(F.struct(start.cast("bigint").alias("root"), *self._values()))
+
+    def _walk_frame(self, rows: pd.DataFrame) -> np.ndarray:
+        return self.walk(rows.iloc[:, 1:].to_numpy(float), rows["root"].fillna(-1).to_numpy(np.int64))
+
+    def predict_each(self, root: int, rows: Column) -> Column:
+        """The classes of all entries of an array of structs, which have a field for every feature."""
+        none = F.array().cast("array<double>")
+        values = F.transform(rows, lambda r: F.array(*[r[f].cast("double") for f in self.features]) if self.features else none)
+
+        @F.pandas_udf("array<string>")
+        def predicted(lists: pd.DataFrame) -> pd.Series:
+            lengths = lists["n"].fillna(0).clip(lower=0).to_numpy(np.int64)
+            flat = np.concatenate([np.zeros(0), *[v for v in lists["values"] if v is not None]]).astype(float)
+            at = self.walk(flat.reshape(lengths.sum(), -1 if len(flat) else 0), np.full(lengths.sum(), root))
+            ends = np.cumsum(lengths)
+            return pd.Series([self.prediction[at[e - n : e]] for e, n in zip(ends, lengths)], dtype=object)
+
+        return predicted(F.struct(F.size(rows).alias("n"), F.flatten(values).alias("values")))
+
+
+def load_forest(tree_nodes: DataFrame, model_name: str | None = None, versions: Sequence[int] = ()) -> Forest:
+    """The stored trees of one model's ``versions``, or all that the table holds."""
+    if model_name is not None:
+        wanted = F.col("version").isin([int(v) for v in versions])
+        tree_nodes = tree_nodes.filter((F.col("model_name") == model_name) & wanted)
+    return Forest(tree_nodes.select(*TREE, *NODE).toPandas())
 
 
 # ---------------------------------------------------------------------------

@@ -10,13 +10,13 @@ never exploded, shuffled and regrouped.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treeline.functions.columns import MEASUREMENTS, seconds_between, utc_hour
-from treeline.functions.trees import Node, tree_column
+from treeline.functions.trees import Forest
 from treeline.operators.profile import exact_quantiles
 from treeline.operators.quality import latest_per_key
 
@@ -33,11 +33,11 @@ REJECT_REASONS = (
 )
 
 # JSON texts of an array whose items are all numbers or null, and all
-# integers. Spark writes a variant array compactly, so one regular expression
-# per array checks every item's type.
-_NUMBER = r"-?[0-9][0-9.eE+-]*"
-_NUMBERS_OR_NULLS = rf"^\[(({_NUMBER}|null)(,({_NUMBER}|null))*)?\]\z"
-_INTEGERS = r"^\[(-?[0-9]+(,-?[0-9]+)*)?\]\z"
+# integers. Spark writes a variant array compactly, and texts, true, false and
+# nested values need other characters. A pattern that repeats a group would
+# take stack space for every item of a long array.
+_NUMBERS_OR_NULLS = r"^\[[0-9.eE+,nul-]*+\]\z"
+_INTEGERS = r"^\[[0-9,-]*+\]\z"
 
 
 def _nothing_follows(text: Column) -> Column:
@@ -131,7 +131,7 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
 
 
 def _typed_rows(cols: Sequence[str]) -> Column:
-    """Each data row as a struct of the measurements (by column name) and the raw row."""
+    """Each data row as a struct of the measurements, found by column name."""
     names = F.col("_names")
     return F.transform(
         "_rows",
@@ -140,7 +140,6 @@ def _typed_rows(cols: Sequence[str]) -> Column:
                 F.try_variant_get(F.try_element_at(r, _place(names, c)), "$", "double").alias(c)
                 for c in cols
             ],
-            r.alias("raw"),
         ),
     )
 
@@ -174,20 +173,18 @@ def _entries(parsed: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -
     )
 
 
-def answer_requests(parsed: DataFrame, nodes: Mapping[int, Node], cols: Sequence[str] = MEASUREMENTS,
+def answer_requests(parsed: DataFrame, forest: Forest, root: int, cols: Sequence[str] = MEASUREMENTS,
                     keep: Sequence[str] = ()) -> DataFrame:
     """request_id, ok, error and the JSON response of each parsed request.
 
     The response has the request's columns plus 'prediction', the same index,
-    and every data row with its predicted class appended.
+    and every data row with its predicted class appended. ``root`` is the tree of
+    ``forest`` that answers.
     """
-    typed = _typed_rows(cols)
+    ok = F.col("reason").isNull()
+    predicted = parsed.withColumn("_classes", forest.predict_each(root, F.when(ok, _typed_rows(cols))))
     answered_rows = F.transform(
-        typed,
-        lambda t: F.concat(
-            t["raw"],
-            F.array(tree_column(nodes, features={c: t[c] for c in cols}).cast("variant")),
-        ),
+        "_rows", lambda row, i: F.concat(row, F.array(F.get("_classes", i).cast("variant")))
     )
     response = F.to_json(
         F.struct(
@@ -196,8 +193,7 @@ def answer_requests(parsed: DataFrame, nodes: Mapping[int, Node], cols: Sequence
             answered_rows.alias("data"),
         )
     )
-    ok = F.col("reason").isNull()
-    return parsed.select(
+    return predicted.select(
         "request_id", *keep, ok.alias("ok"), F.col("reason").alias("error"), F.when(ok, response).alias("response")
     )
 

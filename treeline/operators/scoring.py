@@ -1,8 +1,8 @@
 """Scoring rows with stored trees, and reports over the predictions.
 
-A tree is compiled into one column (see :mod:`treeline.functions.trees`), so
-scoring is a projection: the rows are read once, never shuffled, and never
-pass through Python.
+Stored trees are walked as flat arrays (see :mod:`treeline.functions.trees`), so
+scoring is a projection: the rows are read once and never shuffled, and only the
+measurements pass through Python, in Arrow batches.
 """
 
 from __future__ import annotations
@@ -12,87 +12,23 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeline.functions.columns import MEASUREMENTS, utc_day
-from treeline.functions.trees import (
-    TreeTooLarge,
-    compiled_leaf,
-    compiled_tree,
-    load_tree,
-    load_trees,
-    resolve_version,
-    drop_cleaned,
-    routed_tree_sql,
-    tree_features,
-    with_cleaned,
-)
+from treeline.functions.columns import utc_day
+from treeline.functions.trees import load_forest, resolve_version
 from treeline.operators.registry import resolve_references
-from treeline.operators.sizing import fits
-from treeline.operators.tree_analysis import tree_paths
-
-
-# Node rows a tree may have and still be broadcast to every task for the
-# join-based walk used when it is too large to compile.
-MAX_BROADCAST_NODES = 2_000_000
 
 
 def score_with_tree(df: DataFrame, tree_nodes: DataFrame, model_name: str, version: int,
                     output: str = "prediction") -> DataFrame:
-    """Adds ``output``, the class a stored tree version predicts for each row.
-
-    The tree is compiled into one expression; a tree too large for that is
-    walked with joins against its node table instead.
-    """
-    try:
-        nodes = load_tree(tree_nodes, model_name, version)
-    except TreeTooLarge:
-        return walk_with_joins(df, tree_nodes, model_name, version, output)
-    return df.withColumn(output, compiled_tree(nodes))
-
-
-def walk_with_joins(df: DataFrame, tree_nodes: DataFrame, model_name: str, version: int,
-                    output: str = "prediction", features=MEASUREMENTS) -> DataFrame:
-    """Scores rows by walking a stored tree one level per broadcast join.
-
-    Every row carries its current node; each level joins the rows with the
-    node table on that id and moves left, right, to a leaf, or to -2 when a
-    null or NaN is met. The number of levels is the tree's depth, computed
-    on the node table, and the joins are chained without actions, so the
-    rows are read once and never shuffled. The node table is broadcast only
-    after a check that it holds at most ``MAX_BROADCAST_NODES`` rows.
-    """
-    nodes = tree_nodes.filter((F.col("model_name") == model_name) & (F.col("version") == int(version))).select(
-        F.col("node_id").alias("_at"), F.col("left_child").alias("_l"), F.col("right_child").alias("_r"),
-        F.col("feature").alias("_f"), F.col("threshold").alias("_t"), F.col("prediction").alias("_p"),
-    ).dropDuplicates(["_at"])
-    if not fits(nodes, MAX_BROADCAST_NODES):
-        raise TreeTooLarge(f"tree {model_name!r} v{version} has more than {MAX_BROADCAST_NODES} nodes")
-    paths = tree_paths(tree_nodes.filter((F.col("model_name") == model_name) & (F.col("version") == int(version))))
-    depth = paths.agg(F.max("depth")).first()[0]
-    if depth is None:
-        raise LookupError(f"no stored tree for model {model_name!r} version {version}")
-    table = F.broadcast(nodes)
-    value = F.coalesce(*[F.when(F.col("_f") == f, F.col(f).cast("double")) for f in features])
-    out = df.withColumn("_node", F.lit(0))
-    for _ in range(int(depth)):
-        step = (
-            F.when(F.col("_l").isNull() | (F.col("_l") == -1), F.col("_node"))
-            .when(F.col("_t").isNull() | F.isnan("_t") | value.isNull() | F.isnan(value), F.lit(-2))
-            .when(value <= F.col("_t"), F.col("_l"))
-            .otherwise(F.col("_r"))
-        )
-        joined = out.join(table, out["_node"] == table["_at"], "left")
-        out = joined.withColumn("_node", step).drop("_at", "_l", "_r", "_f", "_t", "_p")
-    leaf = out.join(table, out["_node"] == table["_at"], "left")
-    return leaf.withColumn(output, F.when(F.col("_l") == -1, F.col("_p"))).drop(
-        "_node", "_at", "_l", "_r", "_f", "_t", "_p"
-    )
+    """Adds ``output``, the class a stored tree version predicts for each row."""
+    forest = load_forest(tree_nodes, model_name, [version])
+    return df.withColumn(output, forest.predict(forest.root(model_name, version)))
 
 
 def leaf_of(df: DataFrame, tree_nodes: DataFrame, model_name: str, version: int) -> DataFrame:
     """Adds ``leaf``, ``depth`` and ``prediction`` of the leaf each row reaches
     (all null when a null or NaN is met on the way)."""
-    nodes = load_tree(tree_nodes, model_name, version)
-    return df.withColumn("_walk", compiled_leaf(nodes)).select(
+    forest = load_forest(tree_nodes, model_name, [version])
+    return df.withColumn("_walk", forest.leaf(forest.root(model_name, version))).select(
         *df.columns, F.col("_walk.leaf").alias("leaf"), F.col("_walk.depth").alias("depth"),
         F.col("_walk.prediction").alias("prediction"),
     )
@@ -102,22 +38,18 @@ def score_by_model_key(df: DataFrame, model_versions: DataFrame, tree_nodes: Dat
                        name_col: str = "model_name", selector_col: str = "model_selector") -> DataFrame:
     """Scores each row with the version its own (name, selector) resolves to.
 
-    Adds ``model_version`` (null when unresolved) and ``prediction``. All
-    stored trees are routed in one expression, so many models are applied in
-    a single pass over the rows.
+    Adds ``model_version`` (null when unresolved) and ``prediction``. Every row
+    starts at the root of its own tree, so many models are applied in a single
+    pass over the rows.
     """
     resolved = resolve_references(df, model_versions, name_col, selector_col)
-    try:
-        trees = load_trees(tree_nodes)
-    except TreeTooLarge:
-        # Too many stored nodes to lay out at once: keep the trees the rows use.
-        used = resolved.filter(F.col("model_version").isNotNull()).select(
-            F.col(name_col).alias("model_name"), F.col("model_version").alias("version")
-        ).distinct()
-        trees = load_trees(tree_nodes.join(used, ["model_name", "version"], "left_semi"))
-    features = sorted({f for nodes in trees.values() for f in tree_features(nodes)})
-    scored = with_cleaned(resolved, features).withColumn("prediction", routed_tree_sql(trees, name_col, "model_version"))
-    return drop_cleaned(scored, features)
+    forest = load_forest(tree_nodes)
+    roots = forest.root_table(df.sparkSession).select(
+        F.col("model_name").alias("_name"), F.col("version").alias("_version"), F.col("root").alias("_root")
+    )
+    own_tree = (resolved[name_col] == roots["_name"]) & (resolved["model_version"] == roots["_version"])
+    started = resolved.join(roots, own_tree, "left")
+    return started.withColumn("prediction", forest.predict(F.col("_root"))).drop("_name", "_version", "_root")
 
 
 def stamp_provenance(df: DataFrame, model_name: str, model_version, at: dt.datetime | None = None) -> DataFrame:
@@ -154,8 +86,8 @@ def prediction_counts_by_site_day(scored: DataFrame) -> DataFrame:
 def version_disagreement(df: DataFrame, tree_nodes: DataFrame, model_name: str,
                          version_a: int, version_b: int) -> DataFrame:
     """Counts of (prediction_a, prediction_b) pairs of two versions."""
-    a = compiled_tree(load_tree(tree_nodes, model_name, version_a))
-    b = compiled_tree(load_tree(tree_nodes, model_name, version_b))
+    forest = load_forest(tree_nodes, model_name, [version_a, version_b])
+    a, b = (forest.predict(forest.root(model_name, version)) for version in (version_a, version_b))
     pairs = df.select(a.alias("prediction_a"), b.alias("prediction_b"))
     return pairs.groupBy("prediction_a", "prediction_b").agg(F.count(F.lit(1)).alias("n")).withColumn(
         "agree", F.coalesce(F.col("prediction_a") == F.col("prediction_b"), F.lit(False))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from treeline.functions.columns import MEASUREMENTS, seconds_between, utc_day
 from treeline.functions.signing import rfc1123
-from treeline.functions.trees import load_tree, resolve_version
+from treeline.functions.trees import load_forest, resolve_version
 from treeline.operators import features as feat
 from treeline.operators import logs, profile, quality, registry, requests, scoring, tree_analysis
 from treeline.operators.training import clean_training_rows, fit_tree, save_model, stored_tree_nodes
@@ -459,8 +459,8 @@ def answer_scoring_requests(spark, data_dir, name: str = DEFAULT_MODEL, selector
     error.
     """
     version = resolve_version(_t(spark, data_dir, "model_versions"), name, selector)
-    nodes = load_tree(_t(spark, data_dir, "tree_nodes"), name, version)
-    return requests.answer_requests(_parsed_requests(spark, data_dir), nodes)
+    forest = load_forest(_t(spark, data_dir, "tree_nodes"), name, [version])
+    return requests.answer_requests(_parsed_requests(spark, data_dir), forest, forest.root(name, version))
 
 
 def request_rejects(spark, data_dir):

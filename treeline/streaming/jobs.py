@@ -4,8 +4,8 @@ Every job reads a folder of Parquet files as a stream, checkpoints its
 progress and state under a caller-given checkpoint folder, and writes
 through a :class:`~treeline.streaming.sinks.BatchTable`, so stops and
 restarts neither lose nor repeat rows. Keys already passed on are
-remembered as streaming state, not looked up in the sink. Models are resolved and compiled once when a stream
-starts; the compiled column is reused by every batch.
+remembered as streaming state, not looked up in the sink. Models are resolved
+and loaded once when a stream starts.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from treeline.functions.columns import MEASUREMENTS, utc_hour
 from treeline.functions.signing import rfc1123
-from treeline.functions.trees import compiled_tree, load_tree, resolve_version
+from treeline.functions.trees import load_forest, resolve_version
 from treeline.operators import logs, requests
 from treeline.sources.tables import SCHEMAS
 from treeline.streaming.sinks import BatchTable
@@ -88,7 +88,8 @@ def stream_score_observations(spark: SparkSession, source: str, sink: str, check
     ``serving_datetime`` is the time the batch was scored.
     """
     version = resolve_version(model_versions, name, selector)
-    prediction = compiled_tree(load_tree(tree_nodes, name, version))
+    forest = load_forest(tree_nodes, name, [version])
+    prediction = forest.predict(forest.root(name, version))
     out = BatchTable(spark, sink, spark.createDataFrame([], _scored_schema()).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -138,14 +139,15 @@ def stream_answer_requests(spark: SparkSession, source: str, sink: str, checkpoi
                             pattern: str | None = None) -> StreamingQuery:
     """Answers each request id once, from its earliest delivery."""
     version = resolve_version(model_versions, name, selector)
-    nodes = load_tree(tree_nodes, name, version)
+    forest = load_forest(tree_nodes, name, [version])
+    root = forest.root(name, version)
     out = BatchTable(spark, sink, spark.createDataFrame([], ANSWER_SCHEMA).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             parsed = requests.parse_requests(first_rows_of_new_keys(batch, "request_id", "received_at"))
-            out.write(requests.answer_requests(parsed, nodes, keep=("received_at",)), batch_id)
+            out.write(requests.answer_requests(parsed, forest, root, keep=("received_at",)), batch_id)
         finally:
             batch.unpersist()
 
@@ -187,7 +189,8 @@ def stream_prediction_counts(spark: SparkSession, source: str, sink: str, checkp
     publishes the full, small table of counts.
     """
     version = resolve_version(model_versions, name, selector)
-    prediction = compiled_tree(load_tree(tree_nodes, name, version))
+    forest = load_forest(tree_nodes, name, [version])
+    prediction = forest.predict(forest.root(name, version))
     rows = read_stream(spark, source, "observations", files_per_batch, pattern).filter(F.col("observed_at").isNotNull())
     counts = rows.select(utc_hour("observed_at").alias("window_start"), prediction.alias("prediction")).groupBy(
         "window_start", "prediction"
