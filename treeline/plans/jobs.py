@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from treeline.functions.columns import MEASUREMENTS
@@ -27,11 +28,11 @@ from treeline.operators.features import (
 from treeline.operators.registry import EXPERIMENT_PREFIX
 from treeline.operators.scoring import accuracy, score_with_tree, stamp_provenance
 from treeline.operators.training import clean_training_rows, fit_tree, save_model, stored_tree_nodes
+from treeline.sources.once import OnceFolder
 from treeline.sources.tables import Workspace
 
 RAW, FEATURES, TARGET, KEYED = "raw", "features", "target", "keyed_specimens"
 RUNS, VERSIONS, NODES, RESULTS = "runs", "model_versions", "tree_nodes", "results"
-TRAINING_INPUT = "training_input"
 
 SPECIMEN_COLUMNS = (*MEASUREMENTS, "species")
 
@@ -56,27 +57,18 @@ def publish_feature_tables(ws: Workspace, raw: str = RAW, features: str = FEATUR
     """Gives every raw row a unique id and writes the feature and target tables.
 
     The keyed snapshot is written once, so the two tables are projections of
-    the same stored ids. Both are bucketed and sorted by id, so pairing them
-    again is a join without a shuffle.
+    the same stored ids, and both are replaced in one step. Both are bucketed and
+    sorted by id, so pairing them again is a join without a shuffle.
     """
     ws.overwrite(assign_row_id(ws.read(raw), key), KEYED)
     keyed = ws.read(KEYED)
     n = buckets or int(ws.spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = {}
-    for table, frame in ((features, project_features(keyed, key)), (target, project_target(keyed, key))):
-        staging = f"{table}__staging_{uuid.uuid4().hex[:10]}"
-        # One task per bucket, so each bucket is one file instead of one per task.
-        frame.repartition(n, key).write.format(ws.fmt).bucketBy(n, key).sortBy(key).saveAsTable(ws.name(staging))
-        staged[table] = staging
-    for table, staging in staged.items():
-        ws._swap(staging, table)
+    ws.overwrite_together({features: project_features(keyed, key), target: project_target(keyed, key)}, (n, key))
 
 
 def seed_registry(ws: Workspace, runs: DataFrame, model_versions: DataFrame, tree_nodes: DataFrame) -> None:
     """Copies the run log and the registry into the workspace."""
-    ws.copy_in(runs, RUNS)
-    ws.copy_in(model_versions, VERSIONS)
-    ws.copy_in(tree_nodes, NODES)
+    ws.overwrite_together({RUNS: runs, VERSIONS: model_versions, NODES: tree_nodes})
 
 
 @dataclass
@@ -98,54 +90,77 @@ class TrainingResult:
         )
 
 
+def claim_version(ws: Workspace, name: str) -> int:
+    """The model's next version number, for this caller alone.
+
+    Trainings that run at the same time get different numbers; a number whose
+    training fails is not used again.
+    """
+    claims = OnceFolder(ws.spark, ws.path("claims", sha256(name.encode()).hexdigest()))
+    registered = ws.read(VERSIONS).filter(F.col("name") == name).agg(F.max("version")).first()[0]
+    version = max(int(registered or 0), *map(int, claims.names()), 0) + 1
+    while not claims.create(f"{version:012d}"):
+        version += 1
+    return version
+
+
+def finished_run(spark: SparkSession, run_id: str, name: str, started: dt.datetime, finished: dt.datetime,
+                 params: dict) -> DataFrame:
+    """The run log's row of a finished training."""
+    logged = F.create_map(*[F.lit(str(text)) for pair in params.items() for text in pair])
+    return spark.range(1).select(
+        F.lit(run_id).alias("run_id"), F.lit(EXPERIMENT_PREFIX + name).alias("experiment"),
+        F.lit("FINISHED").alias("status"), F.lit(started).cast("timestamp").alias("start_time"),
+        F.lit(finished).cast("timestamp").alias("end_time"), logged.alias("params"),
+    )
+
+
 def train_and_register(ws: Workspace, name: str, features: str = FEATURES, target: str = TARGET,
                        clock=utcnow, **tree_params) -> TrainingResult:
     """Fits a tree on the paired tables, logs a run and registers a version.
 
-    Refuses to train when ids are repeated or unpaired. The model is stored
-    before its registry row is appended, and its nodes are appended to the
-    node table, so a registered version can always be scored.
+    Refuses to train when ids are repeated or unpaired. The model is stored and
+    its tree is scored before anything refers to it. The tree, the run and the
+    version are then added in one step, so a registered version can always be
+    scored.
     """
     spark = ws.spark
     started = clock()
-    aligned = align_training_set(ws.read(features), ws.read(target))
+    aligned = align_training_set(*ws.read_together(features, target))
     check_paired(aligned)
     paired = aligned.select(*SPECIMEN_COLUMNS)
     seen = Observation("paired")
+    run_id = uuid.uuid4().hex
     # The training input is written once: the fit and the accuracy check
     # read it instead of pairing the tables again.
-    ws.overwrite(clean_training_rows(paired.observe(seen, F.count(F.lit(1)).alias("all"))), TRAINING_INPUT)
-    clean = ws.read(TRAINING_INPUT)
+    training_input = f"training_input_{run_id}"
+    ws.overwrite(clean_training_rows(paired.observe(seen, F.count(F.lit(1)).alias("all"))), training_input)
+    clean = ws.read(training_input)
     paired_rows = int(seen.get["all"])
     fitted = fit_tree(clean, **tree_params)
-    current = ws.read(VERSIONS).filter(F.col("name") == name).agg(F.max("version")).first()[0]
-    version = int(current or 0) + 1
-    run_id = uuid.uuid4().hex
+    version = claim_version(ws, name)
     model_path = ws.path("models", name, str(version))
     save_model(fitted, model_path)
-    nodes = stored_tree_nodes(spark, model_path, fitted.features, fitted.labels)
-    ws.append(nodes.select(F.lit(name).alias("model_name"), F.lit(version).cast("bigint").alias("version"), "*"), NODES)
-    # The stored tree is scored before anything refers to it.
-    stats = score_with_tree(clean, ws.read(NODES), name, version).agg(
+    nodes = stored_tree_nodes(spark, model_path, fitted.features, fitted.labels).select(
+        F.lit(name).alias("model_name"), F.lit(version).cast("bigint").alias("version"), "*"
+    )
+    stats = score_with_tree(clean, nodes, name, version).agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.coalesce((F.col("prediction") == F.col("label")).cast("double"), F.lit(0.0))).alias("acc"),
     ).first()
+    ws.drop(training_input)
     finished = clock()
-    params = F.create_map(F.lit("criterion"), F.lit(fitted.params["impurity"]),
-                          F.lit("splitter"), F.lit("best"),
-                          F.lit("max_depth"), F.lit(str(fitted.params["maxDepth"])))
-    run = spark.range(1).select(
-        F.lit(run_id).alias("run_id"), F.lit(EXPERIMENT_PREFIX + name).alias("experiment"),
-        F.lit("FINISHED").alias("status"), F.lit(started).cast("timestamp").alias("start_time"),
-        F.lit(finished).cast("timestamp").alias("end_time"), params.alias("params"),
-    )
-    ws.append(run, RUNS)
+    params = {"criterion": fitted.params["impurity"], "splitter": "best", "max_depth": fitted.params["maxDepth"]}
     registered = spark.range(1).select(
         F.lit(name).alias("name"), F.lit(version).cast("bigint").alias("version"), F.lit("None").alias("stage"),
         F.lit(run_id).alias("run_id"), F.lit(model_path).alias("source"),
         F.lit(finished).cast("timestamp").alias("created_at"),
     )
-    ws.append(registered, VERSIONS)
+    ws.update({
+        NODES: lambda rows: rows.unionByName(nodes),
+        RUNS: lambda rows: rows.unionByName(finished_run(spark, run_id, name, started, finished, params)),
+        VERSIONS: lambda rows: rows.unionByName(registered),
+    })
     return TrainingResult(name, version, run_id, int(stats["rows"]), paired_rows - int(stats["rows"]),
                           float(stats["acc"] or 0.0), model_path)
 

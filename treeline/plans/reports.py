@@ -152,7 +152,8 @@ def _published(spark, data_dir) -> Workspace:
 def publish_feature_tables(spark, data_dir):
     """The feature job: id every raw row and publish feature and target tables whose ids pair one-to-one."""
     ws = _published(spark, data_dir)
-    return ws.read(jobs.FEATURES).join(ws.read(jobs.TARGET), "id")
+    features, target = ws.read_together(jobs.FEATURES, jobs.TARGET)
+    return features.join(target, "id")
 
 
 def assemble_feature_vectors(spark, data_dir):
@@ -229,6 +230,7 @@ def train_and_register_tree(spark, data_dir, name: str = DEFAULT_MODEL):
     """
     ws = _seeded(spark, data_dir)
     result = jobs.train_and_register(ws, name)
+    ws.drop_replaced()
     log.info("trained %s v%d on %d rows, %d left out", name, result.version, result.training_rows, result.left_out)
     return result.as_frame(spark)
 
@@ -421,6 +423,7 @@ def retrain_and_rescore(spark, data_dir, name: str = DEFAULT_MODEL, at: dt.datet
     """
     ws = _seeded(spark, data_dir)
     result = jobs.train_and_register(ws, name)
+    ws.drop_replaced()
     return jobs.serve(ws, _t(spark, data_dir, "observations"), ws.read(jobs.VERSIONS), ws.read(jobs.NODES),
                       name, str(result.version), at)
 

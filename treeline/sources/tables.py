@@ -4,17 +4,21 @@ Delivered tables are Parquet files named ``<name>.parquet`` in a data folder
 and are read with declared schemas, so no job depends on inference.
 
 Tables the jobs write live in a :class:`Workspace`: a catalog database with
-its own location. Overwrites are staged (a failed write leaves the previous
-table readable) and appends widen the table by column name.
+its own location. New tables are written in full beside the old ones, which one
+step then replaces, however many they are. Appends widen the table by column name.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from treeline.sources.once import OnceFolder
+
 # Declared schemas of the delivered tables.
 SCHEMAS: dict[str, str] = {
     "specimens": (
@@ -101,6 +105,11 @@ class Workspace:
 
     ``Workspace(spark)`` makes a fresh database under :func:`shared_root`;
     pass ``database`` and ``location`` to reopen an existing one.
+
+    Every overwrite is a stored table of its own. Which one stands behind each
+    name is listed in a small numbered file; the newest file counts. Creating the
+    next one switches any number of tables in one step, so a job that stops
+    anywhere leaves all tables as they were.
     """
 
     def __init__(self, spark: SparkSession, database: str | None = None,
@@ -111,67 +120,123 @@ class Workspace:
         self.database = database or f"treeline_{token}"
         self.location = location or f"{shared_root(spark)}/treeline/{self.database}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
+        self._listings = OnceFolder(spark, self.path("listings"))
+        self._made: set[str] = set()
 
     def path(self, *parts: str) -> str:
         """A folder inside the workspace location, for files that are not tables."""
         return "/".join([self.location, *parts])
 
-    def name(self, table: str) -> str:
+    def listing(self) -> dict[str, str]:
+        """The stored table behind each name, all as of one moment."""
+        numbers = self._listings.names()
+        return json.loads(self._listings.read(numbers[-1])) if numbers else {}
+
+    def _stored(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
+    def name(self, table: str) -> str:
+        """The catalog name of the stored table that now stands behind ``table``."""
+        return self._stored(self.listing()[table])
+
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return table in self.listing()
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def read_together(self, *tables: str) -> list[DataFrame]:
+        """Several tables as of one moment, so that tables switched together fit each other."""
+        listing = self.listing()
+        return [self.spark.table(self._stored(listing[table])) for table in tables]
+
     def sql(self, text: str) -> DataFrame:
         """Run SQL in which ``{name}`` stands for this workspace's table ``name``.
 
         Names are expanded to fully qualified ones, so the session's current
         database is left alone and concurrent callers do not interfere.
         """
-        workspace = self
+        listing = self.listing()
+        return self.spark.sql(text.format_map({table: self._stored(stored) for table, stored in listing.items()}))
 
-        class _Tables(dict):
-            def __missing__(self, key: str) -> str:
-                return workspace.name(key)
+    # -- writes -------------------------------------------------------------
 
-        return self.spark.sql(text.format_map(_Tables()))
+    def _store(self, df: DataFrame, table: str, bucket: tuple[int, str] | None = None) -> str:
+        stored = f"{table}__{uuid.uuid4().hex[:12]}"
+        writer = df.write.format(self.fmt)
+        if bucket:
+            # One task per bucket, so each bucket is one file instead of one per task.
+            n, key = bucket
+            writer = df.repartition(n, key).write.format(self.fmt).bucketBy(n, key).sortBy(key)
+        writer.saveAsTable(self._stored(stored))
+        self._made.add(stored)
+        return stored
+
+    def _switch(self, stored: dict[str, str | None], expected: dict[str, str] | None = None) -> bool:
+        """Puts stored tables behind their names, all in one step; None removes a name.
+
+        Returns False, with nothing changed, if another table than ``expected``
+        has come to stand behind one of those names.
+        """
+        while True:
+            numbers = self._listings.names()
+            before = json.loads(self._listings.read(numbers[-1])) if numbers else {}
+            if expected and any(before.get(table) != was for table, was in expected.items()):
+                return False
+            number = int(numbers[-1]) + 1 if numbers else 1
+            after = {table: name for table, name in (before | stored).items() if name}
+            if self._listings.create(f"{number:012d}", json.dumps(after)):
+                return True
 
-    # -- writes -------------------------------------------------------------
+    def overwrite(self, df: DataFrame, table: str) -> None:
+        """Replace a table's rows; see :meth:`overwrite_together`."""
+        self.overwrite_together({table: df})
 
-    def _stage(self, df: DataFrame, table: str) -> str:
-        staging = f"{table}__staging_{uuid.uuid4().hex[:10]}"
-        df.write.format(self.fmt).saveAsTable(self.name(staging))
-        return staging
+    def overwrite_together(self, frames: dict[str, DataFrame], bucket: tuple[int, str] | None = None) -> None:
+        """Replace several tables in one step, after all were written in full.
 
-    def _swap(self, staging: str, table: str) -> None:
-        if self.exists(table):
-            self.spark.sql(f"DROP TABLE {self.name(table)}")
-        self.spark.sql(f"ALTER TABLE {self.name(staging)} RENAME TO {self.name(table)}")
+        A run that fails or stops at any point leaves all of them as they were. A
+        table may be overwritten from itself. ``bucket`` is a number of buckets
+        and the column that the tables are bucketed and sorted by.
+        """
+        self._switch({table: self._store(df, table, bucket) for table, df in frames.items()})
 
-    def overwrite(self, df: DataFrame, table: str) -> None:
-        """Replace a table's rows. The new rows are written in full before the
-        old table is dropped, so a failed write keeps the previous table, and
-        a table may be overwritten from itself."""
-        self._swap(self._stage(df, table), table)
+    def update(self, changes: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+        """Replace tables by what functions make of them, in one step and without losing others' updates.
+
+        If another job replaces one of the tables meanwhile, the functions are
+        applied again to the new rows. Meant for tables of modest size that many
+        jobs change, such as a registry.
+        """
+        while True:
+            listing = self.listing()
+            stored = {table: self._store(change(self.spark.table(self._stored(listing[table]))), table)
+                      for table, change in changes.items()}
+            if self._switch(stored, {table: listing[table] for table in changes}):
+                return
 
-    def overwrite_together(self, frames: dict[str, DataFrame]) -> None:
-        """Replace several tables; none is replaced unless all were written."""
-        staged = {table: self._stage(df, table) for table, df in frames.items()}
-        for table, staging in staged.items():
-            self._swap(staging, table)
+    def drop(self, table: str) -> None:
+        """Removes a name; :meth:`drop_replaced` then frees its rows."""
+        self._switch({table: None})
+
+    def drop_replaced(self) -> None:
+        """Drops the stored tables that this object made and that no name stands for any more.
+
+        Call it when no reader of theirs is left, as running queries would fail.
+        """
+        for stored in self._made - set(self.listing().values()):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._stored(stored)}")
+            self._made.discard(stored)
 
     def append(self, df: DataFrame, table: str) -> None:
-        """Append by column name, creating the table or widening it.
+        """Append by column name, creating the table or widening it. One job at a time may append to a table.
 
         New columns are added to the table first and columns the rows lack
         are appended as null. A column whose type differs from the table's is
         refused instead of cast.
         """
         if not self.exists(table):
-            df.write.format(self.fmt).saveAsTable(self.name(table))
+            self.overwrite(df, table)
             return
         current = {f.name: f.dataType for f in self.read(table).schema}
         incoming = {f.name: f.dataType for f in df.schema}
@@ -193,7 +258,3 @@ class Workspace:
             for c in order
         ])
         aligned.write.format(self.fmt).mode("append").saveAsTable(self.name(table))
-
-    def copy_in(self, df: DataFrame, table: str) -> None:
-        """Seed a workspace table from delivered rows."""
-        self.overwrite(df, table)
