@@ -149,3 +149,25 @@ def run_duration_quantiles(runs: DataFrame) -> DataFrame:
     )
     q = exact_quantiles(done, ["experiment"], (0.5, 0.95), interpolate=False)
     return q.select("experiment", F.col("n").alias("runs"), F.col("q0").alias("p50_s"), F.col("q1").alias("p95_s"))
+
+
+def promoted_stages(model_versions: DataFrame, accuracies: DataFrame) -> DataFrame:
+    """The registry with each version's ``accuracy`` and ``new_stage``.
+
+    Per name the most accurate version goes to Production, the highest one on a
+    tie, and the others that are there are archived. A name of which nothing was
+    measured keeps its stages. ``accuracies`` has model_name, version and accuracy.
+    """
+    measured = accuracies.select(F.col("model_name").alias("_name"), F.col("version").alias("_version"), "accuracy")
+    rows = model_versions.join(
+        measured, (F.col("name") == F.col("_name")) & (F.col("version") == F.col("_version")), "left"
+    ).drop("_name", "_version")
+    best = rows.filter(F.col("accuracy").isNotNull()).groupBy(F.col("name").alias("_name")).agg(
+        F.max_by("version", F.struct("accuracy", "version")).alias("_best")
+    )
+    stage = (
+        F.when(F.col("version") == F.col("_best"), "Production")
+        .when(F.col("_best").isNotNull() & (F.col("stage") == "Production"), "Archived")
+        .otherwise(F.col("stage"))
+    )
+    return rows.join(best, F.col("name") == F.col("_name"), "left").withColumn("new_stage", stage).drop("_name", "_best")

@@ -8,12 +8,15 @@ measurements pass through Python, in Arrow batches.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from treeline.functions.columns import utc_day
-from treeline.functions.trees import load_forest, resolve_version
+from treeline.functions.columns import MEASUREMENTS, utc_day
+from treeline.functions.trees import Forest, load_forest, resolve_version
 from treeline.operators.registry import resolve_references
 
 
@@ -123,6 +126,57 @@ def accuracy(scored: DataFrame, label: str = "label") -> float:
     return 0.0 if not row["n"] else float(row["hit"]) / float(row["n"])
 
 
+def tree_accuracies(rows: DataFrame, forest: Forest, label: str = "label") -> DataFrame:
+    """model_name, version and accuracy of every tree of a forest over labelled rows, in one pass.
+
+    Equal rows are counted first, as measurements of one decimal repeat a lot, and
+    each is then walked down all trees. No rows, no accuracies.
+    """
+    trees = list(forest.roots.items())
+    equal = rows.groupBy(F.col(label).alias("label"), *[F.col(f).cast("double").alias(f) for f in forest.features]).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n, hits = 0, np.zeros(len(trees), np.int64)
+        for batch in batches:
+            values, labels, rows = batch[forest.features].to_numpy(float), batch["label"].to_numpy(), batch["rows"].to_numpy()
+            n += rows.sum()
+            for i, (_, root) in enumerate(trees):
+                reached = forest.walk(values, np.full(len(batch), root))
+                hits[i] += rows[forest.prediction[reached] == labels].sum()
+        names, versions = zip(*(tree for tree, _ in trees)) if trees else ((), ())
+        yield pd.DataFrame({"model_name": names, "version": versions, "rows": n, "hits": hits})
+
+    counted = equal.mapInPandas(count, "model_name string, version bigint, rows bigint, hits bigint")
+    return counted.groupBy("model_name", "version").agg((F.sum("hits") / F.sum("rows")).alias("accuracy"),
+                                                        F.sum("rows").alias("rows")).filter("rows > 0").drop("rows")
+
+
+def restated_counts(observations: DataFrame, tree_nodes: DataFrame, model_name: str, version: int) -> DataFrame:
+    """Per site, UTC day of observation and predicted class: the count as published and as known now.
+
+    A day is published at the midnight that ends it, from what had arrived by
+    then; the latest delivery of each observation counts. Of the deliveries that
+    arrived on one day only the last can be the latest at a midnight, so one
+    row per observation and day of arrival is kept. It is valid until the day of
+    the next one, and no rows are copied per published day.
+    """
+    arrived = utc_day("loaded_at").alias("_arrived")
+    last = observations.groupBy("obs_id", arrived).agg(
+        F.max_by(F.struct("site_code", "observed_at", *MEASUREMENTS), "loaded_at").alias("_row")
+    )
+    following = F.lead("_arrived").over(Window.partitionBy("obs_id").orderBy("_arrived"))
+    valid = last.withColumn("_until", following).select("_arrived", "_until", "_row.*").withColumn("day", utc_day("observed_at"))
+    published = (F.col("_arrived") <= F.col("day")) & F.coalesce(F.col("_until") > F.col("day"), F.lit(True))
+    counting = valid.withColumn("_published", published).withColumn("_restated", F.col("_until").isNull()).filter(
+        F.col("day").isNotNull() & (F.col("_published") | F.col("_restated"))
+    )
+    return score_with_tree(counting, tree_nodes, model_name, version).groupBy("site_code", "day", "prediction").agg(
+        F.count_if("_published").alias("published"), F.count_if("_restated").alias("restated")
+    )
+
+
 def reference_coverage(resolved: DataFrame, name_col: str = "model_name") -> DataFrame:
     """Per UTC day of observation: rows, and how many model references resolve.
 

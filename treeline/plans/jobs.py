@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import sha256
 
+import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from treeline.functions.columns import MEASUREMENTS
-from treeline.functions.trees import resolve_version
+from treeline.functions.trees import Forest, load_forest, resolve_version
 from treeline.operators.features import (
     align_training_set,
     assign_row_id,
@@ -25,11 +28,25 @@ from treeline.operators.features import (
     project_features,
     project_target,
 )
-from treeline.operators.registry import EXPERIMENT_PREFIX
-from treeline.operators.scoring import accuracy, score_with_tree, stamp_provenance
-from treeline.operators.training import clean_training_rows, fit_tree, save_model, stored_tree_nodes
+from treeline.operators.registry import EXPERIMENT_PREFIX, promoted_stages
+from treeline.operators.scoring import (
+    accuracy,
+    restated_counts,
+    score_by_model_key,
+    score_with_tree,
+    stamp_provenance,
+    tree_accuracies,
+)
+from treeline.operators.training import (
+    clean_training_rows,
+    cut_tree,
+    fit_tree,
+    save_model,
+    split_rows,
+    stored_tree_nodes,
+)
 from treeline.sources.once import OnceFolder
-from treeline.sources.tables import Workspace
+from treeline.sources.tables import Workspace, written_once
 
 RAW, FEATURES, TARGET, KEYED = "raw", "features", "target", "keyed_specimens"
 RUNS, VERSIONS, NODES, RESULTS = "runs", "model_versions", "tree_nodes", "results"
@@ -197,3 +214,134 @@ def serve(ws: Workspace, observations: DataFrame, model_versions: DataFrame, tre
 
 def training_accuracy(rows: DataFrame, tree_nodes: DataFrame, name: str, version: int) -> float:
     return accuracy(score_with_tree(rows, tree_nodes, name, version))
+
+
+def promote_best_versions(ws: Workspace, clean: DataFrame) -> DataFrame:
+    """Puts each model's most accurate version into Production and archives the one it replaces.
+
+    All versions are measured on ``clean`` labelled rows in one pass. All stages
+    change in one step, from the registry as it is then. Returns name, version,
+    accuracy, old_stage and new_stage; a second run changes nothing.
+    """
+    accuracies = written_once(tree_accuracies(clean, load_forest(ws.read(NODES))))
+    before = ws.update({VERSIONS: lambda rows: promoted_stages(rows, accuracies).select(
+        *[F.col("new_stage" if c == "stage" else c).alias(c) for c in rows.columns]
+    )})
+    return promoted_stages(before[VERSIONS], accuracies).select(
+        "name", "version", "accuracy", F.col("stage").alias("old_stage"), "new_stage"
+    )
+
+
+def serve_own_models(ws: Workspace, observations: DataFrame, at: dt.datetime | None = None, results: str = RESULTS) -> None:
+    """Scores every observation with the version that it names itself and appends it to the results.
+
+    Observations whose reference means no registered version are left out.
+    """
+    scored = score_by_model_key(observations, ws.read(VERSIONS), ws.read(NODES)).filter(F.col("model_version").isNotNull())
+    ws.append(scored.select(
+        *OBSERVATION_OUTPUT, "prediction", "model_name", F.col("model_version").cast("string").alias("model_version"),
+        (F.current_timestamp() if at is None else F.lit(at).cast("timestamp")).alias("serving_datetime"),
+    ), results)
+
+
+def recall_version(ws: Workspace, name: str, version: int, at: dt.datetime | None = None, results: str = RESULTS) -> DataFrame:
+    """Replaces the results of a faulty version: rescores them and archives the version.
+
+    The fallback is the model's highest other version in Production; without one
+    this is an error that changes nothing. Rescored rows are appended, with the
+    version and the serving time that they stand in for, and the faulty rows stay
+    as history. A recall that stopped halfway can be run again: a scoring run is
+    replaced once. Returns obs_id, loaded_at, old_prediction, new_prediction,
+    new_version and changed for every result of the version.
+    """
+    mine = F.col("name") == name
+    others = ws.read(VERSIONS).filter(mine & (F.col("stage") == "Production") & (F.col("version") != version))
+    fallback = others.agg(F.max("version")).first()[0]
+    if fallback is None:
+        raise LookupError(f"model {name!r} has no version in Production to replace version {version}")
+    stored = ws.read(results)
+    faulty = stored.filter((F.col("model_name") == name) & (F.col("model_version") == str(version)))
+    faulty = faulty.withColumnRenamed("prediction", "old_prediction")
+    report = f"recalled_{uuid.uuid4().hex}"
+    ws.overwrite(score_with_tree(faulty, ws.read(NODES), name, fallback), report)
+    rescored = ws.read(report)
+    todo = rescored
+    if "replaces_version" in stored.columns:
+        done = stored.filter((F.col("model_name") == name) & (F.col("replaces_version") == str(version)))
+        todo = rescored.join(done.select(F.col("replaces_serving").alias("serving_datetime")).distinct(),
+                             "serving_datetime", "left_anti")
+    replacing = todo.withColumns({"replaces_version": F.col("model_version"), "replaces_serving": F.col("serving_datetime")})
+    ws.append(stamp_provenance(replacing, name, fallback, at).drop("old_prediction"), results)
+    archived = F.when(mine & (F.col("version") == version), "Archived").otherwise(F.col("stage"))
+    ws.update({VERSIONS: lambda rows: rows.withColumn("stage", archived)})
+    return rescored.select(
+        "obs_id", "loaded_at", "old_prediction", F.col("prediction").alias("new_prediction"),
+        F.lit(fallback).cast("bigint").alias("new_version"),
+        (~F.col("old_prediction").eqNullSafe(F.col("prediction"))).alias("changed"),
+    )
+
+
+SITE_DAY_COUNTS, SITE_DAY_CHANGES = "site_day_counts", "site_day_changes"
+
+
+def restate_site_day_counts(ws: Workspace, observations: DataFrame, model_versions: DataFrame, tree_nodes: DataFrame,
+                            name: str, selector: str = "Production") -> DataFrame:
+    """Corrects the daily class counts per site for late rows and corrections.
+
+    Writes the corrected counts and, in the same step, the figures that differ
+    from those published. Returns the latter.
+    """
+    version = resolve_version(model_versions, name, selector)
+    both = f"{SITE_DAY_COUNTS}_draft"
+    ws.overwrite(restated_counts(observations, tree_nodes, name, version), both)
+    counts = ws.read(both)
+    ws.overwrite_together({
+        SITE_DAY_COUNTS: counts.filter("restated > 0").select("site_code", "day", "prediction", F.col("restated").alias("n")),
+        SITE_DAY_CHANGES: counts.filter("published <> restated"),
+    })
+    ws.drop(both)
+    return ws.read(SITE_DAY_CHANGES)
+
+
+CANDIDATES, CANDIDATE_NODES = "candidates", "candidate_nodes"
+
+
+def train_candidates(ws: Workspace, clean: DataFrame, name: str, max_depths: Sequence[int] = (2, 5, 10, 30),
+                     clock=utcnow) -> DataFrame:
+    """Compares trees of several maximum depths on rows held out from their training.
+
+    The rows are split once, equal rows on the same side. One tree is fitted to
+    the greatest depth and cut to the others. Every candidate's tree is stored
+    under its maximum depth as version, and logged as a run. Returns max_depth,
+    depth, train_rows, heldout_rows, train_accuracy, heldout_accuracy and chosen,
+    true for the best on the rows held out and the smaller of equally good ones.
+    """
+    spark, started = ws.spark, clock()
+    rows = f"candidate_rows_{uuid.uuid4().hex}"
+    ws.overwrite(clean.select(*MEASUREMENTS, "label"), rows)
+    train, heldout = split_rows(ws.read(rows), (*MEASUREMENTS, "label"))
+    fitted = fit_tree(train, maxDepth=max(max_depths))
+    path = ws.path("models", f"candidates-{uuid.uuid4().hex}")
+    save_model(fitted, path)
+    whole = stored_tree_nodes(spark, path, fitted.features, fitted.labels)
+    grown = whole.toPandas()
+    trees = {d: cut_tree(grown, d).assign(model_name=name, version=d) for d in sorted(set(max_depths))}
+    forest = Forest(pd.concat(trees.values()))
+    schema = "model_name string, version bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in whole.schema)
+    nodes = spark.createDataFrame(pd.concat(trees.values())[["model_name", "version", *grown.columns]], schema)
+    train_rows, heldout_rows = train.count(), heldout.count()
+    measured = {(part, r["version"]): r["accuracy"] for part, side in (("train", train), ("heldout", heldout))
+                for r in tree_accuracies(side, forest).collect()}
+    best = max(trees, key=lambda d: (measured.get(("heldout", d), 0.0), -d))
+    finished = clock()
+    compared = spark.createDataFrame([
+        (d, int(Forest(tree).depth.max()), train_rows, heldout_rows, measured.get(("train", d)), measured.get(("heldout", d)),
+         d == best) for d, tree in trees.items()
+    ], "max_depth int, depth int, train_rows bigint, heldout_rows bigint, train_accuracy double, heldout_accuracy double, "
+       "chosen boolean")
+    runs = [finished_run(spark, uuid.uuid4().hex, name, started, finished,
+                         {"criterion": fitted.params["impurity"], "splitter": "best", "max_depth": d}) for d in trees]
+    ws.overwrite_together({CANDIDATES: compared, CANDIDATE_NODES: nodes})
+    ws.update({RUNS: lambda log: reduce(DataFrame.unionByName, runs, log)})
+    ws.drop(rows)
+    return ws.read(CANDIDATES)

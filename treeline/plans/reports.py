@@ -217,13 +217,17 @@ def train_tree(spark, data_dir):
     return nodes.select("node_id", "left_child", "right_child", "feature", "threshold", "prediction")
 
 
-def _seeded(spark, data_dir) -> Workspace:
-    ws = _published(spark, data_dir)
+def _registry(spark, data_dir, ws: Workspace | None = None) -> Workspace:
+    ws = ws or Workspace(spark)
     jobs.seed_registry(ws, _t(spark, data_dir, "runs"), _t(spark, data_dir, "model_versions"),
                        _t(spark, data_dir, "tree_nodes"))
     return ws
 
 
+def _seeded(spark, data_dir) -> Workspace:
+    return _registry(spark, data_dir, _published(spark, data_dir))
+
+
 def train_and_register_tree(spark, data_dir, name: str = DEFAULT_MODEL):
     """The training job: pair the feature and target tables, fit, log the run and register the next
     version.
@@ -259,6 +263,23 @@ def retrain_compare_production(spark, data_dir, name: str = DEFAULT_MODEL):
     )
 
 
+def promote_best_version(spark, data_dir):
+    """The promotion job: every registered version measured on the clean specimens, and each model's
+    best put into Production.
+    """
+    ws = _registry(spark, data_dir)
+    return jobs.promote_best_versions(ws, clean_training_rows(_t(spark, data_dir, "specimens")))
+
+
+def retrain_candidates_by_depth(spark, data_dir, name: str = DEFAULT_MODEL, max_depths=(2, 5, 10, 30)):
+    """Trees of several maximum depths compared on specimens held out from training, to pick the
+    depth before promoting.
+    """
+    ws = Workspace(spark)
+    ws.overwrite(_t(spark, data_dir, "runs"), jobs.RUNS)
+    return jobs.train_candidates(ws, clean_training_rows(_t(spark, data_dir, "specimens")), name, max_depths)
+
+
 def training_confusion_matrix(spark, data_dir, name: str = DEFAULT_MODEL, version: int = 11):
     """Counts of true label against a registered version's prediction over the clean specimens."""
     clean = clean_training_rows(_t(spark, data_dir, "specimens"))
@@ -406,6 +427,23 @@ def latest_prediction_per_observation(spark, data_dir):
     return latest.select("_r.*")
 
 
+def recall_model_version(spark, data_dir, name: str = DEFAULT_MODEL, version: int = 11):
+    """The recall job: after all observations were scored with their own models, every result of a
+    faulty version rescored with the one that replaces it.
+    """
+    ws = _registry(spark, data_dir)
+    jobs.serve_own_models(ws, _t(spark, data_dir, "observations"), FIRST_SERVING)
+    return jobs.recall_version(ws, name, version, SECOND_SERVING)
+
+
+def restate_site_day_counts(spark, data_dir, name: str = DEFAULT_MODEL):
+    """Published daily class counts per site that late rows and corrections have changed, with the
+    corrected figures.
+    """
+    return jobs.restate_site_day_counts(Workspace(spark), _t(spark, data_dir, "observations"),
+                                        _t(spark, data_dir, "model_versions"), _t(spark, data_dir, "tree_nodes"), name)
+
+
 def score_feature_table(spark, data_dir, name: str = DEFAULT_MODEL, selector: str = "None",
                         at: dt.datetime = FIRST_SERVING):
     """The published feature table scored with one resolved version and appended, keeping the id."""

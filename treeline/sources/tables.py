@@ -201,19 +201,19 @@ class Workspace:
         """
         self._switch({table: self._store(df, table, bucket) for table, df in frames.items()})
 
-    def update(self, changes: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+    def update(self, changes: dict[str, Callable[[DataFrame], DataFrame]]) -> dict[str, DataFrame]:
         """Replace tables by what functions make of them, in one step and without losing others' updates.
 
         If another job replaces one of the tables meanwhile, the functions are
         applied again to the new rows. Meant for tables of modest size that many
-        jobs change, such as a registry.
+        jobs change, such as a registry. Returns the replaced tables.
         """
         while True:
             listing = self.listing()
-            stored = {table: self._store(change(self.spark.table(self._stored(listing[table]))), table)
-                      for table, change in changes.items()}
+            before = {table: self.spark.table(self._stored(listing[table])) for table in changes}
+            stored = {table: self._store(change(before[table]), table) for table, change in changes.items()}
             if self._switch(stored, {table: listing[table] for table in changes}):
-                return
+                return before
 
     def drop(self, table: str) -> None:
         """Removes a name; :meth:`drop_replaced` then frees its rows."""
