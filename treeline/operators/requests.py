@@ -40,15 +40,16 @@ _NUMBERS_OR_NULLS = r"^\[[0-9.eE+,nul-]*+\]\z"
 _INTEGERS = r"^\[[0-9,-]*+\]\z"
 
 
-def _nothing_follows(text: Column) -> Column:
-    """Whether the text is a single JSON value; the parser stops after the first.
+def _parsed(text: Column) -> Column:
+    """The text's JSON value, null if it is anything but a single one.
 
-    Wrapped in an array and in an object, other text either breaks the wrapping
-    or shows up beside the value, whatever brackets it holds.
+    The parser stops after the first value, so the text is put into an array
+    with a mark after it. Other text breaks the array or moves the mark, which no
+    text can hold itself, as it is the text's own digest.
     """
-    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    closed = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}'))), "$.end", "int")
-    return F.coalesce((F.size(alone) == 1) & closed.isNotNull(), F.lit(False))
+    mark = F.md5(text)
+    parts = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))), "$", "array<variant>")
+    return F.when((F.size(parts) == 2) & (F.try_variant_get(F.get(parts, F.lit(1)), "$", "string") == mark), F.get(parts, F.lit(0)))
 
 
 def _place(names: Column, name: str) -> Column:
@@ -64,8 +65,7 @@ def parse_requests(df: DataFrame, body: str = "body", cols: Sequence[str] = MEAS
     absent) and ``reason``, the first failing check of
     :data:`REJECT_REASONS`.
     """
-    v = F.when(_nothing_follows(F.col(body)), F.try_parse_json(F.col(body)))
-    out = df.withColumn("_v", v)
+    out = df.withColumn("_v", _parsed(F.col(body)))
     columns = F.try_variant_get(F.col("_v"), "$.columns", "array<variant>")
     data = F.try_variant_get(F.col("_v"), "$.data", "array<variant>")
     out = out.withColumn("_columns", columns).withColumn("_data", data)

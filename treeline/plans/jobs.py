@@ -41,6 +41,7 @@ from treeline.operators.training import (
     clean_training_rows,
     cut_tree,
     fit_tree,
+    fitted_nodes,
     save_model,
     split_rows,
     stored_tree_nodes,
@@ -158,7 +159,7 @@ def train_and_register(ws: Workspace, name: str, features: str = FEATURES, targe
     version = claim_version(ws, name)
     model_path = ws.path("models", name, str(version))
     save_model(fitted, model_path)
-    nodes = stored_tree_nodes(spark, model_path, fitted.features, fitted.labels).select(
+    nodes = fitted_nodes(clean, fitted, model_path).select(
         F.lit(name).alias("model_name"), F.lit(version).cast("bigint").alias("version"), "*"
     )
     stats = score_with_tree(clean, nodes, name, version).agg(

@@ -19,7 +19,7 @@ from treeline.functions.signing import rfc1123
 from treeline.functions.trees import load_forest, resolve_version
 from treeline.operators import features as feat
 from treeline.operators import logs, profile, quality, registry, requests, scoring, tree_analysis
-from treeline.operators.training import clean_training_rows, fit_tree, save_model, stored_tree_nodes
+from treeline.operators.training import clean_training_rows, fit_tree, fitted_nodes, save_model
 from treeline.plans import jobs
 from treeline.sources.tables import Workspace, read_table
 from treeline.streaming import jobs as streams
@@ -210,10 +210,11 @@ def resolve_model_refs(spark, data_dir):
 def train_tree(spark, data_dir):
     """A decision tree fitted on all clean specimens, returned as node rows."""
     ws = Workspace(spark)
-    fitted = fit_tree(clean_training_rows(_t(spark, data_dir, "specimens")))
+    clean = clean_training_rows(_t(spark, data_dir, "specimens"))
+    fitted = fit_tree(clean)
     path = ws.path("models", "candidate")
     save_model(fitted, path)
-    nodes = stored_tree_nodes(spark, path, fitted.features, fitted.labels)
+    nodes = fitted_nodes(clean, fitted, path)
     return nodes.select("node_id", "left_child", "right_child", "feature", "threshold", "prediction")
 
 
@@ -248,7 +249,7 @@ def retrain_compare_production(spark, data_dir, name: str = DEFAULT_MODEL):
     fitted = fit_tree(clean)
     path = ws.path("models", "candidate")
     save_model(fitted, path)
-    candidate_nodes = stored_tree_nodes(spark, path, fitted.features, fitted.labels).withColumns(
+    candidate_nodes = fitted_nodes(clean, fitted, path).withColumns(
         {"model_name": F.lit("candidate"), "version": F.lit(0).cast("bigint")}
     )
     tree_nodes = _t(spark, data_dir, "tree_nodes")
