@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -98,7 +99,7 @@ def test_prediction_count_stream_resumes_its_state(spark, small):
         for i in step:
             _write_slice(spark, slices[i], obs.schema, landing, i)
         streams.stream_prediction_counts(spark, f"{landing}/*", sink, ckpt, mv, tn).awaitTermination()
-    got = {(r.window_start, r.prediction): r.n for r in spark.read.parquet(sink).collect()}
+    got = {(r.window_start, r.prediction): r.n for r in streams.current_counts(spark, sink).collect()}
     from treeline.functions.columns import utc_hour
     from treeline.operators.scoring import score_with_tree
 
@@ -145,3 +146,33 @@ def test_batch_table_replay_replaces_the_batch(spark):
     # A replayed batch 1 (after a failure) rewrites only its own partition.
     out.write(spark.createDataFrame([(3, "c")], "k bigint, v string"), 1)
     assert sorted((r.k, r.v) for r in out.read().collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_count_stream_writes_only_what_a_batch_changes(spark, small):
+    base = tempfile.mkdtemp(prefix="stream-hours-")
+    mv, tn = read_table(spark, small, "model_versions"), read_table(spark, small, "tree_nodes")
+    obs = read_table(spark, small, "observations").filter("observed_at is not null").limit(200)
+    first = obs.orderBy("observed_at").limit(1)
+    written = []
+    for i, rows in enumerate((obs, first, first.limit(0))):
+        _write_slice(spark, rows.collect(), obs.schema, f"{base}/landing", i)
+        streams.stream_prediction_counts(spark, f"{base}/landing/*", f"{base}/sink", f"{base}/ckpt", mv, tn).awaitTermination()
+        written.append(spark.read.parquet(f"{base}/sink").count())
+    assert written[1] == written[2] == written[0] + 1
+    assert streams.current_counts(spark, f"{base}/sink").agg(F.sum("n")).first()[0] == 201
+
+
+def test_a_million_remembered_ids_lie_on_disk(spark):
+    base = tempfile.mkdtemp(prefix="stream-ids-")
+    body = "cast(null as string) as body"
+    ids = spark.range(1_000_000).selectExpr(
+        "id as request_id", "'cl-1' as client_id", "timestamp'2026-03-01' as sent_at", "timestamp'2026-03-01' as received_at", body)
+    tree = spark.createDataFrame([("m", 1, 0, -1, -1, None, None, "x")], "model_name string, version bigint, node_id int, "
+                                 "left_child int, right_child int, feature string, threshold double, prediction string")
+    versions = spark.createDataFrame([("m", 1, "None")], "name string, version bigint, stage string")
+    for rows in (ids, ids.filter("request_id % 100 = 0").union(ids.limit(1).selectExpr("request_id - 1", "client_id", "sent_at", "received_at", body))):
+        rows.write.mode("append").parquet(f"{base}/landing")
+        streams.stream_answer_requests(spark, f"{base}/landing", f"{base}/sink", f"{base}/ckpt", versions, tree, "m").awaitTermination()
+    assert spark.read.parquet(f"{base}/sink").count() == 1_000_001
+    assert list(Path(base, "ckpt", "state").rglob("*.zip")) or list(Path(base, "ckpt", "state").rglob("*.changelog"))
+    assert spark.conf.get(streams.STATE_PROVIDER).endswith("HDFSBackedStateStoreProvider")

@@ -658,4 +658,4 @@ def stream_prediction_counts(spark, data_dir):
     streams.stream_prediction_counts(spark, _delivered(data_dir, "observations"), sink, ckpt,
                                      _t(spark, data_dir, "model_versions"),
                                      _t(spark, data_dir, "tree_nodes")).awaitTermination()
-    return spark.read.parquet(sink)
+    return streams.current_counts(spark, sink)

@@ -45,10 +45,28 @@ def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: i
     return reader.parquet(source)
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(df: DataFrame, handler, checkpoint: str, available_now: bool, output_mode: str = "append") -> StreamingQuery:
+    """Starts a query whose state lies on the executors' disks, so that the keys it
+    remembers may outgrow their memory.
+
+    A state provider that the session names is kept, and so is the one that a
+    checkpoint was begun with. The query copies the session's settings when it
+    starts; the session itself is left as it was.
+    """
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    conf = df.sparkSession.conf
+    if df.sparkSession._jsparkSession.sessionState().conf().contains(STATE_PROVIDER):
+        return writer.start()
+    conf.set(STATE_PROVIDER, ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        conf.unset(STATE_PROVIDER)
 
 
 def _now() -> dt.datetime:
@@ -185,8 +203,9 @@ def stream_prediction_counts(spark: SparkSession, source: str, sink: str, checkp
     """Running hourly counts of predicted classes, late rows included.
 
     The counts are streaming aggregation state, kept in the checkpoint; no
-    watermark is set, so a late row always updates its hour. Each batch
-    publishes the full, small table of counts.
+    watermark is set, so a late row always updates its hour. Each batch adds the
+    counts that it changed to the sink and rewrites nothing; read the sink with
+    :func:`current_counts`.
     """
     version = resolve_version(model_versions, name, selector)
     forest = load_forest(tree_nodes, name, [version])
@@ -196,7 +215,10 @@ def stream_prediction_counts(spark: SparkSession, source: str, sink: str, checkp
         "window_start", "prediction"
     ).agg(F.count(F.lit(1)).alias("n"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+    out = BatchTable(spark, sink, counts.schema)
+    return _start(counts, out.write, checkpoint, available_now, output_mode="update")
+
 
-    return _start(counts, handle, checkpoint, available_now, output_mode="complete")
+def current_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest count of every hour and class in a sink of :func:`stream_prediction_counts`."""
+    return spark.read.parquet(sink).groupBy("window_start", "prediction").agg(F.max_by("n", "batch_id").alias("n"))
