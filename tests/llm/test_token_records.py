@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import io
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -42,3 +43,9 @@ def test_damage_is_noticed():
 
 def test_empty_table(spark):
     assert token_records.read_records(token_records.export(documents(spark, ["a"]).limit(0))).count() == 0
+
+
+def test_stores_go_by_their_python_names(monkeypatch):
+    monkeypatch.setattr(token_records.pyarrow.fs, "FileSystem", SimpleNamespace(from_uri=lambda address: address))
+    asked = ["s3a://bucket/a", "dbfs:/mnt/a", "file:///a", "/a", "hdfs://host/a"]
+    assert [token_records.file_system(a) for a in asked] == ["s3://bucket/a", "/dbfs/mnt/a", "file:///a", "/a", "hdfs://host/a"]

@@ -7,6 +7,7 @@ document, page, piece or conversation, with checksums in place of bulky output.
 from __future__ import annotations
 
 from hashlib import sha256
+from secrets import token_hex
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -69,8 +70,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that surrogates derive from, a setting of the session."""
-    return spark.conf.get("spark.treeline.surrogateKey", "unset")
+    """The secret that surrogates derive from, a setting of the session.
+
+    Without the setting it is drawn anew and kept nowhere, so that nobody can derive
+    the surrogates again, a later run included.
+    """
+    return spark.conf.get("spark.treeline.surrogateKey", None) or token_hex(32)
 
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,21 @@ from pyspark.sql import functions as F
 
 from treeline.llm.store import written
 
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
+# Repeated groups have limits, as each repetition takes stack space: a domain has at
+# most 127 labels, a name at most eight initials and links before its next part.
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,126}"
 SECRET = r"(?<=(?i:token|secret|passwd|password|api_key|apikey|access_key)['\"]{0,1}\s{0,3}[=:]\s{0,3}['\"]{0,1})[^\s'\",;]{8,}"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+BARE_KEY = r"(?<=\b[Bb]earer )[\w.~+/=-]{16,}+|(?<!\w)A[KS]IA[0-9A-Z]{16}(?!\w)"
+PHONE = (
+    r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    r"|(?<![\w.+-])(?:\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}|0\d{2,4}[ /]\d{6,8})(?![\w-]|\.\d)"
+)
+IPV6 = (
+    r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])"
+)
+IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)"
-NUMBER = r"(?<![\d.])\d{15,19}(?![\d.]*\d)|(?<!\d)\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
+NUMBER = r"(?<![\d.])\d{15,19}(?![\d.]*\d)|(?<!\d)\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])|(?<!\d)(?:\d{4} \d{6} \d{5}|\d{4}-\d{6}-\d{5})(?!\d)"
 # Titles that introduce a name, by the gender they tell. Only abbreviations take a full stop.
 SHORT = {"male": "Mr", "female": "Mrs|Ms|Mme|Mlle|Sra|Srta", "": "Mx|Dr|Prof|Rev|Capt|Sgt"}
 LONG = {
@@ -35,14 +45,14 @@ NO_NAME = (
     r"This|That|There|Then|When|Is|Was|Has|Had|Said|De[rnls]?|Die|Das|Und|Er|Sie|Es|Ein|L[aeo]s?|Et|Il|Elle|Un|Une|El|Y|D[aiu]|V[ao]n)(?![\p{L}\p{M}]))"
 )
 WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]++"
-INITIAL = r"\p{Lu}(?:\.|(?=\h))(?=[\h-]?(?:\p{Lu}\.[\h-]?)*\p{Lu}[\p{L}'’])"
-LINK = r"(?:(?:[Dd]e[rnls]?|[Ll][ae]|[Ll]os|[Dd][aiu]|[Vv][ao]n|zu|ten|bin|ibn|al)[\h-]|" + INITIAL + r"[\h-]?)*"
-NAME = rf"(?:{TITLE})+{LINK}{NO_NAME}{WORD}(?:[\h'’-]{LINK}{NO_NAME}{WORD}){{0,2}}"
+INITIAL = r"\p{Lu}(?:\.|(?=\h))(?=[\h-]?(?:\p{Lu}\.[\h-]?){0,8}\p{Lu}[\p{L}'’])"
+LINK = r"(?:(?:[Dd]e[rnls]?|[Ll][ae]|[Ll]os|[Dd][aiu]|[Vv][ao]n|zu|ten|bin|ibn|al)[\h-]|" + INITIAL + r"[\h-]?){0,8}"
+NAME = rf"(?:{TITLE}){{1,5}}{LINK}{NO_NAME}{WORD}(?:[\h'’-]{LINK}{NO_NAME}{WORD}){{0,2}}"
 # The parts of a name, and of a text where names are looked up.
 PART = rf"(?<![\p{{L}}\p{{M}}\p{{N}}])(?:{NO_NAME}{WORD}|{INITIAL})"
-ENTITY = "|".join((EMAIL, SECRET, PHONE, IP, NUMBER)).replace("([ -])", "(?<gap>[ -])").replace(r"\1", r"\k<gap>")
+ENTITY = "|".join((EMAIL, SECRET, BARE_KEY, PHONE, IP, NUMBER, IPV6, IBAN)).replace("([ -])", "(?<gap>[ -])").replace(r"\1", r"\k<gap>")
 # Signs without which no pattern above can match; much cheaper to look for.
-HINT = r"[0-9@]|(?i:token|secret|passw|key)"
+HINT = r"[0-9@]|(?i:token|secret|passw|key|bearer)"
 
 # Letters and name parts from which surrogates are built, by script.
 LATIN, CYRILLIC = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя"
@@ -75,12 +85,14 @@ def _pick(choices: str | list[str], digest: Column, i: Column | int) -> Column:
 
 def same_shape(value: Column, digest: Column) -> Column:
     """``value`` with digits for digits and letters for letters of its script."""
-    hexadecimal = value.rlike(r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]{16,}$")
+    address = value.rlike(rf"^(?:{IPV6})$")
+    hexadecimal = value.rlike(r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]{16,}$") | address
     upper_hexadecimal = value.rlike(r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]{16,}$")
 
     def swap(c: Column, i: Column) -> Column:
         return (
-            F.when(hexadecimal, _pick("0123456789abcdef", digest, i))
+            F.when(c == ":", c)
+            .when(hexadecimal, _pick("0123456789abcdef", digest, i))
             .when(upper_hexadecimal, _pick("0123456789ABCDEF", digest, i))
             .when(c.rlike("[0-9]"), _pick("0123456789", digest, i))
             .when(c.rlike(r"\p{IsCyrillic}") & c.rlike(r"\p{Lu}"), _pick(CYRILLIC.upper(), digest, i))
@@ -142,7 +154,7 @@ def _surrogate(key: str) -> Column:
 
 def _parts(entity: Column) -> Column:
     """An entity as array<struct<kind, value>>; a name has its parts apart."""
-    title = F.regexp_extract(entity, rf"^(?:{TITLE})+", 0)
+    title = F.regexp_extract(entity, rf"^(?:{TITLE}){{1,5}}", 0)
     names = F.regexp_extract_all(F.substr(entity, F.char_length(title) + 1), F.lit(PART), F.lit(0))
     script = F.when(entity.rlike(r"\p{IsCyrillic}+$"), "cyrillic").otherwise("latin")
     of = lambda titles: title.rlike(rf"(?<![\p{{L}}])(?:{titles})(?![\p{{L}}])")
@@ -217,9 +229,9 @@ def dictionary(values: DataFrame, key: str) -> DataFrame:
 def replace(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, columns as given, plus n_replaced.
 
-    Finds e-mail addresses, phone numbers, IPv4 addresses, card, account and
-    social security numbers, credentials after their label, and names after a
-    title. The parts of such a name are replaced wherever the same text has
+    Finds e-mail addresses, phone numbers, IP addresses, card, account and social
+    security numbers, credentials after their label, access keys, and names after
+    a title. The parts of such a name are replaced wherever the same text has
     them, with or without a title, and each counts in n_replaced. Null and empty
     texts stay as they are, as does text without such data. Rows without a
     doc_id or sharing one are treated like any other. ``n_chars`` follows the

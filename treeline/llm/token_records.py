@@ -39,6 +39,18 @@ RECORDS = "doc_id bigint, start bigint, ids binary"
 READ_BYTES = 8_000_000
 
 
+def file_system(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path of a folder or file as Spark names it.
+
+    Spark's connectors have schemes of their own for stores that Python knows by
+    another name.
+    """
+    for spark_name, python_name in (("s3a://", "s3://"), ("s3n://", "s3://"), ("dbfs:/", "/dbfs/")):
+        if address.startswith(spark_name):
+            address = python_name + address.removeprefix(spark_name).lstrip("/")
+    return pyarrow.fs.FileSystem.from_uri(address)
+
+
 def masked_crc(data: bytes) -> int:
     crc = crc32(data)
     return ((crc >> 15 | crc << 17) + MASK_DELTA) & 0xFFFFFFFF
@@ -88,7 +100,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str | None = None, en
     end = end_id.to_bytes(4, "little")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, root = pyarrow.fs.FileSystem.from_uri(folder)
+        system, root = file_system(folder)
         system.create_dir(root, recursive=True)
         number = TaskContext.get().partitionId()
         name = posixpath.join(root, f"part-{number:06d}")
@@ -133,7 +145,7 @@ def read_records(files: DataFrame) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, start in zip(batch["path"], batch["start"]):
-                system, root = pyarrow.fs.FileSystem.from_uri(f"{path}.records")
+                system, root = file_system(f"{path}.records")
                 rows, size = [], 0
                 with system.open_input_stream(root, buffer_size=1 << 20) as source:
                     while (payload := read_frame(source)) is not None:
@@ -155,7 +167,7 @@ def _rows(rows: list[tuple]) -> pd.DataFrame:
 
 def fetch(path: str, record: int) -> tuple[int | None, np.ndarray]:
     """One record of a file by its number, found through the index."""
-    system, root = pyarrow.fs.FileSystem.from_uri(path)
+    system, root = file_system(path)
     with system.open_input_file(f"{root}.index") as index:
         index.seek(8 * record)
         (offset,) = struct.unpack("<Q", index.read(8))
