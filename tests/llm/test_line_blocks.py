@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import time
+
+import pytest
+
 from tests.llm.rows import prose
 from treeline.llm.line_blocks import extract, main_text
 
@@ -59,3 +63,32 @@ def test_odd_pages(spark):
     got = [(r.page_id, r.text if r.n_chars < 50 else r.n_chars) for r in extract(pages).collect()]
     assert got == [(1, ""), (2, ""), (3, "plain < text > &am"), (4, ""), (5, "a"), (6, 1_499_999), (5, "a"), (None, "")]
     assert extract(pages.limit(0)).count() == 0
+
+
+def test_long_names_mark_furniture_by_their_first_or_last_part():
+    text = prose(1, 60)
+    for name in ("cookie-banner", "comment-list", "user_comments", "shareButtons", "site-header", "ad-slot"):
+        assert main_text(f"<article><p>{text}</p><div class='box {name}'><p>Other words</p></div><p>End</p></article>") == f"{text}\nEnd"
+    for name in ("has-sidebar", "entry-header", "loading", "research"):
+        assert main_text(f"<article><div class={name}>Title</div><p>{text}</p></article>") == f"Title\n{text}"
+
+
+def test_odd_attributes_are_markup():
+    for tag in ("p title=it's", "p title='a > b'", 'p data-x = "<b>"', "p title='class=ad'", "p\nclass", "p =", "p a='b'c=\"d\""):
+        assert main_text(f"<{tag}>One</p><p>Two</p>") == "One\nTwo"
+    assert main_text("<p>One<script>if (a<b) '</p>'</script><button>Go</button> two<title>x") == "One two"
+
+
+def test_lists_of_links_in_an_article_are_left_out():
+    text, links = prose(1, 60), "".join(f"<li><a href=/{i}>Page {i}</a>" for i in range(5))
+    link = "<p><a href=/x>The whole report</a></p>"
+    page = f"<article><p>{text}</p><ul>{links}</ul><p>End</p>{link}</article>"
+    assert main_text(page) == f"{text}\nEnd\nThe whole report"
+    assert main_text(f"<article><ul>{links}</ul></article>").count("\n") == 4
+
+
+@pytest.mark.parametrize("piece", ["<b ", "<!", "<script ", "<button>", "<b a=\"", "<a b='\"", "</", "<div>", "<svg><title>"])
+def test_time_grows_with_the_page(piece):
+    started = time.process_time()
+    main_text("<p>Text</p>" + piece * 200_000)
+    assert time.process_time() - started < 20  # hours if every piece read on to the end
