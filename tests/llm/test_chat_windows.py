@@ -5,9 +5,12 @@ from collections import defaultdict
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tokenizers import Tokenizer
+
 from tests.llm.rows import prose
 from treeline.llm import chat_windows
 from treeline.llm.queries import conversation_digests
+from treeline.llm.wordids import default_tokenizer
 
 # Made-up turns, some holding control strings of this and other chat formats.
 ODD_TURNS = [
@@ -57,3 +60,13 @@ def test_windows_give_back_every_turn_and_target(spark):
     assert seen == len(expected)
     assert conversation_digests(turns).count() == len(expected)
     assert conversation_digests(turns.limit(0)).count() == 0
+
+
+def test_windows_hold_the_tokens_they_state(spark):
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    turns = spark.createDataFrame(ODD_TURNS, SCHEMA)
+    windows = [w for row in chat_windows.format_conversations(turns, budget=120, history=40).collect() for w in row.windows]
+    assert len(windows) > len({r[0] for r in ODD_TURNS})
+    for w in windows:
+        assert w.n_tokens == len(tokenizer.encode(w.text, add_special_tokens=False).ids)
+        assert w.n_tokens <= 120 or len(chat_windows.TURN.findall(w.text)) == w.n_repeated + 1

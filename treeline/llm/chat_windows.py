@@ -64,13 +64,18 @@ def spans(lengths: list[int], system: bool, budget: int, history: int) -> list[t
     return windows
 
 
+def _framed(role: str, text: str) -> tuple[str, str, str]:
+    """The head, body and end of a turn as it stands in a window."""
+    return f"{OPEN}{escape(role)}{BODY}", escape(text), CLOSE
+
+
 def _render(turns: list[tuple[str, str]], repeated: int) -> tuple[str, list[dict]]:
     out, at, loss = [], 0, []
     for i, (role, text) in enumerate(turns):
-        head, body = f"{OPEN}{escape(role)}{BODY}", escape(text)
+        head, body, end = _framed(role, text)
         if role == "assistant" and i >= repeated and body:
             loss.append({"start": at + len(head), "end": at + len(head) + len(body)})
-        out.append(f"{head}{body}{CLOSE}")
+        out.append(f"{head}{body}{end}")
         at += len(out[-1])
     return "".join(out), loss
 
@@ -83,8 +88,8 @@ def format_conversations(turns: DataFrame, tokenizer: str | None = None, budget:
     are ignored. Turns are taken by turn number, missing numbers first and ties
     by role and text; repeated rows are turns of their own. A null role or text
     is empty. Rows without a conv_id form one conversation. A window gives its
-    text, how many of its first turns are repeated from earlier windows, its
-    tokens and the loss mask as character spans of the text.
+    text, how many of its first turns are repeated from earlier windows, the
+    tokens of that text and the loss mask as character spans of it.
     """
     path = tokenizer or default_tokenizer()
 
@@ -93,9 +98,8 @@ def format_conversations(turns: DataFrame, tokenizer: str | None = None, budget:
         result = []
         for rows in conversations:
             said = [(r["role"], r["text"]) for r in rows]
-            encoded = word_ids(path).encode(text for pair in said for text in pair)
-            sizes = [len(ids) // 4 for ids in encoded]
-            lengths = [sizes[i] + sizes[i + 1] + 3 for i in range(0, len(sizes), 2)]
+            # A turn ends in white space, which no token crosses, so a window has the tokens of its turns.
+            lengths = [len(ids) // 4 for ids in word_ids(path).encode("".join(_framed(*turn)) for turn in said)]
             system = said[0][0] == "system"
             windows = []
             for context, start, end in spans(lengths, system, budget, history):
