@@ -73,3 +73,21 @@ def test_sequences_are_gapless_and_hold_every_token(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert best_two_fit.pack_documents(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_training_sequences_hold_every_document(spark):
+    docs = documents(spark, ODD_TEXTS)
+    expected = defaultdict(list)
+    for row in docs.collect():
+        expected[row.doc_id].append(np.append(ids_of(row.text), 0).astype("<u4").tobytes())
+    got = defaultdict(dict)
+    for row in best_two_fit.training_sequences(docs, capacity=64).collect():
+        at = 0
+        for p in row.pieces:
+            got[p.doc_id].setdefault(p.piece, []).append(bytes(row.ids[at : at + 4 * p.length]))
+            at += 4 * p.length
+        assert at == len(row.ids) <= 4 * 64
+    assert got.keys() == expected.keys()
+    for doc_id, pieces in got.items():
+        if len(expected[doc_id]) == 1:
+            assert b"".join(part for n in sorted(pieces) for part in pieces[n]) == expected[doc_id][0]

@@ -24,16 +24,19 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigin
 RANKED_ROWS = 50_000
 
 
-def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, end_id: int = 0,
+                 with_ids: bool = False) -> DataFrame:
     """The documents' token ids with ``end_id`` after each, cut at ``capacity``.
 
     One row per piece: doc_id, piece (from 0), start, length and the CRC-32 of
     its ids as little-endian unsigned 32-bit integers. Only documents longer
     than ``capacity`` are cut. A null or empty text is the end id alone.
+    ``with_ids`` adds the ids themselves, as those bytes.
     """
     path = tokenizer or default_tokenizer()
     width = 4 * capacity
     end = end_id.to_bytes(4, "little")
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -42,11 +45,13 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
                 ids += end
                 for i in range(0, len(ids), width):
                     part = ids[i : i + width]
-                    rows.append((doc_id, i // width, i // 4, len(part) // 4, crc32(part)))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((doc_id, i // width, i // 4, len(part) // 4, crc32(part), part)[: len(columns)])
+            out = pd.DataFrame(rows, columns=columns)
             yield out.astype({"doc_id": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInPandas(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInPandas(
+        cut, PIECES + ", ids binary" * with_ids
+    )
 
 
 def _best_pair(left: np.ndarray, room: int) -> tuple[int, int]:
@@ -155,3 +160,19 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:
     """All documents tokenised, cut where longer than ``capacity``, and packed."""
     return pack(written(token_pieces(docs, tokenizer, capacity), "pieces"), capacity)
+
+
+def training_sequences(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:
+    """The packed sequences themselves: sequence_id, its documents' pieces in order and its token ids.
+
+    ``ids`` are little-endian unsigned 32-bit integers, at most ``capacity`` of
+    them, ready to be trained on. ``pieces`` has the doc_id, piece and length of
+    each part, from which attention can be kept within documents.
+    """
+    placed = pack(written(token_pieces(docs, tokenizer, capacity, with_ids=True), "pieces"), capacity)
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
+    joined = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
+    return placed.groupBy("sequence_id").agg(parts.alias("parts")).select(
+        "sequence_id", F.transform("parts", lambda p: F.struct(p["doc_id"], p["piece"], p["length"])).alias("pieces"),
+        joined.alias("ids"),
+    )
