@@ -7,7 +7,7 @@ batches has about log n of them.
 
 An array does not list every suffix. Of the suffixes that start in a window of
 LENGTH bytes it keeps the one whose first SEED bytes hash lowest. Equal windows
-keep the same one, so no match is lost with a twelfth of the entries. An entry
+keep the same one, so no match is lost with a fifteenth of the entries. An entry
 stands for the run of windows that chose it. Runs that are equal throughout
 match as a whole; where runs meet that only share the chosen suffix and the text
 on one side of it, their windows are compared one by one. Strings are compared
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from treeline.llm.store import new_folder, written
 
-LENGTH, SEED = 50, 28
+LENGTH, SEED = 50, 22
 # A window has at least this many bytes before or behind the suffix's first SEED.
 SIDE = (LENGTH - SEED) // 2
 # Bytes fingerprinted at a time, small enough for a processor's cache; longer
