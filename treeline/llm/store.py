@@ -18,9 +18,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/treeline/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+# Lets Spark delete a query's shuffle files as soon as the query has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once as Parquet and read back with the same schema."""
+    """``df`` written once as Parquet and read back with the same schema.
+
+    The shuffle files behind it are deleted after the write, as nothing reads
+    them again, so the steps of a long job do not add up on the executors' disks.
+    """
     spark = df.sparkSession
     path = new_folder(spark, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -246,6 +246,7 @@ class SuffixIndex:
         windows = _windows(texts.join(unclear, "doc_id"))
         earliest = Window.partitionBy("window")
         single = windows.withColumn("first", F.min("doc_id").over(earliest)).filter("first < doc_id")
+        single = written(single.select("doc_id", "start"), "single")
         return met.filter("covered").select("doc_id", "start", "n").union(single.select("doc_id", "start", F.lit(1)))
 
     def add(self, batch: DataFrame) -> None:
