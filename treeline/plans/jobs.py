@@ -28,6 +28,8 @@ from treeline.operators.features import (
     project_features,
     project_target,
 )
+from treeline.operators.history import extend_history
+from treeline.operators.quality import latest_per_key
 from treeline.operators.registry import EXPERIMENT_PREFIX, promoted_stages
 from treeline.operators.scoring import (
     accuracy,
@@ -46,6 +48,7 @@ from treeline.operators.training import (
     split_rows,
     stored_tree_nodes,
 )
+from treeline.operators.units import repair_units
 from treeline.sources.once import OnceFolder
 from treeline.sources.tables import Workspace, written_once
 
@@ -346,3 +349,43 @@ def train_candidates(ws: Workspace, clean: DataFrame, name: str, max_depths: Seq
     ws.update({RUNS: lambda log: reduce(DataFrame.unionByName, runs, log)})
     ws.drop(rows)
     return ws.read(CANDIDATES)
+
+
+REPAIRED = "repaired_specimens"
+
+
+def repair_specimens(ws: Workspace, specimens: DataFrame, table: str = REPAIRED) -> DataFrame:
+    """Writes the specimens with all measurements in centimetres, for the feature job to read."""
+    ws.overwrite(repair_units(specimens.select(*SPECIMEN_COLUMNS)), table)
+    return ws.read(table)
+
+
+HISTORY, HISTORY_RUNS = "prediction_history", "prediction_history_runs"
+
+
+def record_predictions(ws: Workspace, observations: DataFrame, tree_nodes: DataFrame, name: str, version: int,
+                       at: dt.datetime) -> DataFrame:
+    """Scores the observations as known at ``at`` and adds the run to the prediction history.
+
+    The latest row of each obs_id loaded before ``at`` counts. The history and the
+    list of its runs change in one step. A run that is already in it changes
+    nothing; one earlier than the last is refused. Returns the history.
+    """
+    known = latest_per_key(observations.filter(F.col("loaded_at") < F.lit(at)), "obs_id", "loaded_at", cols=MEASUREMENTS)
+    scored = score_with_tree(known, tree_nodes, name, version).select("obs_id", "prediction")
+    run = ws.spark.range(1).select(F.lit(at).cast("timestamp").alias("at"), F.lit(name).alias("model_name"),
+                                   F.lit(version).cast("bigint").alias("version"))
+    if ws.exists(HISTORY):
+        history, runs = ws.read_together(HISTORY, HISTORY_RUNS)
+        state = runs.agg(F.max(F.col("at") == F.lit(at)).alias("done"), F.max(F.col("at") > F.lit(at)).alias("later")).first()
+        if state["done"]:
+            return history
+        if state["later"]:
+            raise ValueError(f"the prediction history has runs later than {at}")
+        run = runs.unionByName(run)
+    else:
+        history = ws.spark.createDataFrame(
+            [], "obs_id bigint, prediction string, valid_from timestamp, valid_to timestamp, runs bigint"
+        )
+    ws.overwrite_together({HISTORY: extend_history(history, scored, at), HISTORY_RUNS: run})
+    return ws.read(HISTORY)

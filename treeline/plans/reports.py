@@ -20,6 +20,7 @@ from treeline.functions.trees import load_forest, resolve_version
 from treeline.operators import features as feat
 from treeline.operators import logs, profile, quality, registry, requests, scoring, tree_analysis
 from treeline.operators.training import clean_training_rows, fit_tree, fitted_nodes, save_model
+from treeline.operators.units import repaired_counts
 from treeline.plans import jobs
 from treeline.sources.tables import Workspace, read_table
 from treeline.streaming import jobs as streams
@@ -134,6 +135,16 @@ def validate_specimens(spark, data_dir):
     return validated
 
 
+def repair_specimen_units(spark, data_dir):
+    """The repair job: specimens with measurements recorded in millimetres brought back to centimetres,
+    before they reach training.
+    """
+    repaired = jobs.repair_specimens(Workspace(spark), _t(spark, data_dir, "specimens"))
+    for r in repaired_counts(repaired).collect():
+        log.info("repaired %d values of %s in specimens of %s", r["n"], r["feature"], r["label"])
+    return repaired
+
+
 def ingest_specimens(spark, data_dir):
     """The ingest job: copy the delivered specimens unchanged into the raw table, replacing it."""
     ws = Workspace(spark)
@@ -428,6 +439,21 @@ def latest_prediction_per_observation(spark, data_dir):
     return latest.select("_r.*")
 
 
+# Monthly scoring runs and the model version that each used.
+MONTHLY_RUNS = [(dt.datetime(2026, month, 1, tzinfo=UTC), month + 3) for month in range(4, 10)]
+
+
+def build_prediction_history(spark, data_dir, name: str = DEFAULT_MODEL):
+    """Six monthly scoring runs kept as one row per observation and stretch of runs that predicted the
+    same, so that past predictions can be looked up without a copy per run.
+    """
+    ws = Workspace(spark)
+    for at, version in MONTHLY_RUNS:
+        jobs.record_predictions(ws, _t(spark, data_dir, "observations"), _t(spark, data_dir, "tree_nodes"), name, version, at)
+        ws.drop_replaced()
+    return ws.read(jobs.HISTORY)
+
+
 def recall_model_version(spark, data_dir, name: str = DEFAULT_MODEL, version: int = 11):
     """The recall job: after all observations were scored with their own models, every result of a
     faulty version rescored with the one that replaces it.
