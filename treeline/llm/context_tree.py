@@ -2,14 +2,15 @@
 
 A byte is eight binary decisions. For each decision there is a node for every
 context of the last 0 to DEPTH bytes, holding how often the next bit was 0 or 1.
-A node predicts by the Krichevsky-Trofimov estimate of its counts, mixed with the
-chance that the bit there never changes, as most do in text. The nodes along a
-context are mixed by how well each explains the training text compared with its
-longer contexts. No context length has to be chosen.
-
-The counts and mixtures are exact. For scoring they are put into a table of
-fixed size that every task can hold; nodes that fall on one entry share the mean
-of their predictions, weighted by their counts.
+A node mixes the Krichevsky-Trofimov estimate of its own counts with what the
+shorter contexts predict, each weighted by how well it explains the node's bits in
+the training text. A context seen a few times thus follows the shorter ones until
+its own bits speak against them, and no context length has to be chosen.
+
+Nodes that would save less than WORTH over the whole training text are left out;
+there, as for contexts never seen, the next shorter context answers. The model
+grows with the corpus. What a task holds of it does not: beyond HELD_NODES nodes,
+the texts are scored in several passes, each with the contexts of some endings.
 """
 
 from __future__ import annotations
@@ -19,14 +20,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from treeline.llm.store import written
 
-DEPTH = 4
-TABLE_BITS, BLOCK_BITS = 24, 16
+DEPTH = 5
+# Nats of training text that a node has to save.
+WORTH = 0.5
+HELD_NODES = 1 << 23
 # At most so many words are common enough to be looked up in memory.
 COMMON_WORDS = 1 << 20
 # Distinct keys a task gathers before it passes them on.
@@ -105,152 +109,141 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series, after a shift that makes it exact to ten digits."""
-    shift = np.zeros_like(x)
+    shift = np.zeros_like(x, np.float64)
     for i in range(8):
         shift += np.log(x + i)
     y = x + 8
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
 
 
-def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log-probability of a node's bits: half Krichevsky-Trofimov, a quarter each
-    for a bit that is always 0 and one that is always 1."""
-    kt = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1.0)
-    steady = (zeros == 0) | (ones == 0)
-    return np.where(steady, np.logaddexp(kt, np.log(0.5 + 0.5 * (zeros + ones == 0))), kt) - np.log(2)
+def _chosen(codes: np.ndarray, depth: int, bit: int) -> np.ndarray:
+    """The node of ``depth`` bytes that decides a bit of each byte.
 
-
-def _next_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """The estimate that a 1 follows."""
-    return np.exp(_log_estimate(zeros, ones + 1) - _log_estimate(zeros, ones))
+    Depth above, then the context, then a 1 and the bits of the byte so far.
+    """
+    context = codes >> np.uint64(8) & np.uint64((1 << 8 * depth) - 1)
+    so_far = np.uint64(1 << bit) | (codes & np.uint64(255)) >> np.uint64(8 - bit)
+    return np.uint64(depth) << np.uint64(56) | context << np.uint64(8) | so_far
 
 
 class Level:
-    """The nodes of one context length: keys are context << 8 | bits so far."""
-
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, depth: int):
-        context = (codes >> np.uint64(8)) & np.uint64((1 << 8 * depth) - 1)
-        byte = codes & np.uint64(255)
-        keys, bits = [], []
-        for k in range(8):
-            keys.append(context << np.uint64(8) | np.uint64(1 << k) | byte >> np.uint64(8 - k))
-            bits.append(byte >> np.uint64(7 - k) & np.uint64(1))
-        self.keys, at = np.unique(np.concatenate(keys), return_inverse=True)
-        bit, n = np.concatenate(bits).astype(np.float64), np.tile(counts, 8).astype(np.float64)
-        self.ones = np.bincount(at, bit * n, len(self.keys))
-        self.total = np.bincount(at, n, len(self.keys))
-        self.own = _log_estimate(self.total - self.ones, self.ones)
-        self.next = _next_one(self.total - self.ones, self.ones)
-        self.weighted = self.own
-
-    def mix(self, children: np.ndarray) -> None:
-        """Half the node's own estimate, half that of its longer contexts."""
-        self.weighted = np.logaddexp(self.own, children) - np.log(2)
-
-    @property
-    def share(self) -> np.ndarray:
-        """How much of the prediction the node keeps to itself."""
-        return np.exp(self.own - self.weighted - np.log(2))
-
-
-def _subtree(codes: np.ndarray, counts: np.ndarray) -> tuple[list[Level], list[np.ndarray]]:
-    """Levels 1 to DEPTH of one preceding byte, and each node's place in the level above."""
-    levels = [Level(codes, counts, d) for d in range(1, DEPTH + 1)]
-    parents = [np.zeros(0, np.int64)]
-    for d in range(1, DEPTH):
-        mask = np.uint64((1 << 8 * (d + 1)) - 1)
-        parents.append(np.searchsorted(levels[d - 1].keys, levels[d].keys & mask))
-    for d in range(DEPTH - 1, 0, -1):
-        levels[d - 1].mix(np.bincount(parents[d], levels[d].weighted, len(levels[d - 1].keys)))
-    return levels, parents
-
-
-def _slot(keys: np.ndarray, depth: int) -> np.ndarray:
-    mixed = (keys | np.uint64(depth + 1) << np.uint64(56)) * MIX
-    mixed = (mixed ^ mixed >> np.uint64(32)) * MIX
-    return (mixed >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
-
-def train(counts: DataFrame) -> np.ndarray:
-    """The table of predictions from the counted grams: 65535 * P(bit is 1), 0 if unseen.
-
-    Subtrees are worked out by the byte before; one holds the distinct contexts
-    that end in that byte, however long the corpus. Only the root, of 255 nodes,
-    and the finished table pass through the driver.
+    """The nodes of one context length: what each predicts, and what is served in its place."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, depth: int, above: Level | None):
+        keys = np.concatenate([_chosen(codes, depth, k) for k in range(8)])
+        bits = np.concatenate([codes >> np.uint64(7 - k) & np.uint64(1) for k in range(8)])
+        self.keys, at = np.unique(keys, return_inverse=True)
+        n = np.tile(counts, 8).astype(np.float64)
+        total = np.bincount(at, n, len(self.keys))
+        ones = np.bincount(at, bits * n, len(self.keys))
+        zeros = total - ones
+        shorter = fallback = np.full(len(self.keys), 0.5)
+        if above:
+            shared = self.keys & np.uint64((1 << 8 * depth) - 1) | np.uint64(depth - 1) << np.uint64(56)
+            place = np.searchsorted(above.keys, shared)
+            shorter, fallback = above.predicted[place], above.served[place]
+        own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(total + 1)
+        others = ones * np.log(shorter) + zeros * np.log1p(-shorter)
+        weight = np.exp(own - np.logaddexp(own, others))
+        self.predicted = np.clip(weight * (ones + 0.5) / (total + 1) + (1 - weight) * shorter, 1e-6, 1 - 1e-6)
+        p = self.predicted
+        self.kept = total * (p * np.log(p / fallback) + (1 - p) * np.log((1 - p) / (1 - fallback))) > WORTH
+        self.served = np.where(self.kept, p, fallback)
+
+
+def _short_levels(grams: DataFrame) -> list[Level]:
+    """Depths 0 and 1, from the at most 65,536 pairs of neighbouring bytes."""
+    pairs = grams.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("key")).agg(F.sum("n").alias("n")).toPandas()
+    codes, counts = pairs["key"].to_numpy(np.uint64), pairs["n"].to_numpy(np.int64)
+    root = Level(codes, counts, 0, None)
+    return [root, Level(codes, counts, 1, root)]
+
+
+def _kept(level: Level) -> pd.DataFrame:
+    return pd.DataFrame({"key": level.keys[level.kept].astype(np.int64), "p": level.predicted[level.kept].astype(np.float32)})
+
+
+def train(counts: DataFrame) -> tuple[pd.DataFrame, DataFrame]:
+    """The nodes that are served, with the chance of a 1: those of depths 0 and 1, and the rest.
+
+    The longer contexts are worked out by the two bytes they end in (``ending``).
+    A task holds the distinct contexts of one ending, however long the corpus.
     """
-    grams = counts.filter("kind = 'g'").select("key", "n", F.shiftright("key", 8).bitwiseAND(255).alias("before"))
+    grams = counts.filter("kind = 'g'").select("key", "n", F.shiftright("key", 8).bitwiseAND(0xFFFF).cast("int").alias("ending"))
+    short = _short_levels(grams)
 
-    def top(group: pd.DataFrame) -> pd.DataFrame:
-        level = _subtree(group["key"].to_numpy(np.uint64), group["n"].to_numpy())[0][0]
-        return pd.DataFrame({
-            "node": (level.keys & np.uint64(255)).astype(np.int64), "ones": level.ones, "total": level.total, "weighted": level.weighted,
-        })
+    def longer(key: tuple[int], group: pd.DataFrame) -> pd.DataFrame:
+        codes, n = group["key"].to_numpy(np.uint64), group["n"].to_numpy()
+        level, found = short[1], []
+        for depth in range(2, DEPTH + 1):
+            level = Level(codes, n, depth, level)
+            found.append(_kept(level))
+        return pd.concat(found).assign(ending=key[0])
+
+    nodes = grams.groupBy("ending").applyInPandas(longer, "key bigint, p float, ending int")
+    return pd.concat(map(_kept, short)), written(nodes, "contexts")
 
-    rows = (
-        grams.groupBy("before").applyInPandas(top, "node bigint, ones double, total double, weighted double")
-        .groupBy("node").agg(F.sum("ones"), F.sum("total"), F.sum("weighted")).collect()
-    )
-    root_next, root_share = np.full(256, 0.5), np.ones(256)
-    root = []
-    for node, ones, total, weighted in rows:
-        zeros, ones = np.array([total - ones]), np.array([ones])
-        own = float(_log_estimate(zeros, ones)[0])
-        root_next[node] = _next_one(zeros, ones)[0]
-        root_share[node] = np.exp(own - np.logaddexp(own, weighted))
-        root.append((node, total))
-
-    def served(group: pd.DataFrame) -> pd.DataFrame:
-        levels, parents = _subtree(group["key"].to_numpy(np.uint64), group["n"].to_numpy())
-        node = (levels[0].keys & np.uint64(255)).astype(np.int64)
-        settled, rest = root_share[node] * root_next[node], 1 - root_share[node]
-        out = []
-        for d, level in enumerate(levels, 1):
-            out.append(pd.DataFrame({"slot": _slot(level.keys, d), "n": level.total, "p": (settled + rest * level.next) * level.total}))
-            if d < DEPTH:
-                settled, rest = (settled + rest * level.share * level.next)[parents[d]], (rest * (1 - level.share))[parents[d]]
-        return pd.concat(out)
-
-    def packed(block: pd.DataFrame) -> pd.DataFrame:
-        cells = np.zeros(1 << BLOCK_BITS, np.uint16)
-        at = block["slot"].to_numpy() & ((1 << BLOCK_BITS) - 1)
-        cells[at] = np.clip(np.rint(65535 * block["p"] / block["n"]), 1, 65534)
-        return pd.DataFrame({"block": [int(block["slot"].iloc[0] >> BLOCK_BITS)], "cells": [cells.tobytes()]})
-
-    blocks = (
-        grams.groupBy("before").applyInPandas(served, "slot bigint, n double, p double")
-        .groupBy("slot").agg(F.sum("n").alias("n"), F.sum("p").alias("p"))
-        .groupBy(F.shiftright("slot", BLOCK_BITS)).applyInPandas(packed, "block int, cells binary")
-    )
-    table = np.zeros(1 << TABLE_BITS, np.uint16)
-    for r in blocks.toLocalIterator():
-        table[r.block << BLOCK_BITS : (r.block + 1) << BLOCK_BITS] = np.frombuffer(r.cells, np.uint16)
-    if root:
-        nodes = np.array([n for n, _ in root])
-        table[_slot(nodes.astype(np.uint64), 0)] = np.clip(np.rint(65535 * root_next[nodes]), 1, 65534)
-    return table
+
+class Nodes:
+    """Served nodes in memory, found by a hash of their keys.
+
+    An entry keeps 32 further bits of the hash, so a node that is not there is
+    taken for another about once in four billion times.
+    """
+
+    def __init__(self, nodes: pd.DataFrame):
+        hashes = self._hash(nodes["key"].to_numpy(np.int64).view(np.uint64))
+        order = np.argsort(hashes)
+        self.bits = max(len(order), 2).bit_length()
+        firsts = (hashes[order] >> np.uint64(64 - self.bits)).astype(np.int64)
+        self.begins = np.searchsorted(firsts, np.arange((1 << self.bits) + 1)).astype(np.int32)
+        self.marks = hashes[order].astype(np.uint32)
+        self.p = nodes["p"].to_numpy(np.float32)[order]
+
+    @staticmethod
+    def _hash(keys: np.ndarray) -> np.ndarray:
+        mixed = keys * MIX
+        return (mixed ^ mixed >> np.uint64(32)) * MIX
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The chance of a 1 at each node, 0 where there is none."""
+        hashes = self._hash(keys)
+        place, marks = (hashes >> np.uint64(64 - self.bits)).astype(np.int64), hashes.astype(np.uint32)
+        at, end = self.begins[place], self.begins[place + 1]
+        out = np.zeros(len(keys))
+        left = np.flatnonzero(at < end)
+        while len(left):
+            hit = self.marks[at[left]] == marks[left]
+            out[left[hit]] = self.p[at[left[hit]]]
+            left = left[~hit]
+            at[left] += 1
+            left = left[at[left] < end[left]]
+        return out
 
 
 class Scorer:
-    """Log10 probabilities of bytes in context, remembered for those seen before."""
+    """Log10 probabilities of bytes in context, remembered for those seen before.
 
-    def __init__(self, table: np.ndarray):
-        self.table = table
+    Of several passes, each answers for its own endings and gives 0 for others.
+    """
+
+    def __init__(self, nodes: Nodes, turn: int = 0, passes: int = 1):
+        self.nodes, self.turn, self.passes = nodes, turn, passes
         self.codes = np.full(1 << CACHE_BITS, 2**64 - 1, np.uint64)
         self.values = np.zeros(1 << CACHE_BITS, np.float32)
 
     def _compute(self, codes: np.ndarray) -> np.ndarray:
         total = np.zeros(len(codes))
-        context, byte = codes >> np.uint64(8), codes & np.uint64(255)
         for k in range(8):
-            node = np.uint64(1 << k) | byte >> np.uint64(8 - k)
             p = np.zeros(len(codes))
             left = np.arange(len(codes))
-            for depth in range(DEPTH, -1, -1):  # the longest context that was seen
-                keys = (context[left] & np.uint64((1 << 8 * depth) - 1)) << np.uint64(8) | node[left]
-                p[left] = self.table[_slot(keys, depth)]
+            for depth in range(DEPTH, -1, -1):  # the longest context that is served
+                p[left] = self.nodes.find(_chosen(codes[left], depth, k))
                 left = left[p[left] == 0]
-            p = np.where(p == 0, 0.5, p / 65535)
-            total += np.log10(np.where(byte >> np.uint64(7 - k) & np.uint64(1), p, 1 - p))
+            p[left] = 0.5
+            total += np.log10(np.where(codes >> np.uint64(7 - k) & np.uint64(1), p, 1 - p))
+        if self.passes > 1:
+            total[(codes >> np.uint64(8) & np.uint64(0xFFFF)) % np.uint64(self.passes) != self.turn] = 0
         return total
 
     def score(self, codes: np.ndarray) -> np.ndarray:
@@ -273,14 +266,32 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 7 == 2
 
 
+def _text_scores(scorer: Scorer, held: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probability and number of bytes of each text, its end included."""
+    codes, starts = _grams([b" ".join(words) + b"\n" for words in held])
+    return np.add.reduceat(scorer.score(codes), starts), np.diff(np.r_[starts, len(codes)])
+
+
+def _scored_by_part(rows: DataFrame, model: Broadcast, turn: int, passes: int) -> DataFrame:
+    """``rows`` with the score of the bytes whose contexts are in this part of the model added."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scorer = Scorer(model.value, turn, passes)
+        for batch in batches:
+            found = [_text_scores(scorer, held)[0] for held in _sliced(batch["text"])]
+            yield batch.assign(doc_id=batch["doc_id"].astype("Int64"), score=batch["score"] + np.concatenate(found))
+
+    return rows.mapInPandas(add, rows.schema)
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Every document under the byte model and under smoothed word counts.
 
-    Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and
-    score, one row per input row. Both scores are log10 probabilities of the
-    lower-cased words and the end of the text; ``-score / log10(2)`` is its code
-    length in bits. Null and empty texts are an end alone. Rows without a doc_id
-    are trained on.
+    Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score
+    and bits_per_byte, one row per input row. Both scores are log10 probabilities
+    of the lower-cased words and the end of the text; bits_per_byte is the code
+    length that the byte model needs. Null and empty texts are an end alone. Rows
+    without a doc_id are trained on.
     """
     spark = docs.sparkSession
     counts = written(corpus_counts(docs.filter(~held_out(F.col("doc_id")))), "counts")
@@ -288,21 +299,32 @@ def score_documents(docs: DataFrame) -> DataFrame:
     n, v = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("c")).first()
     # Fewer than COMMON_WORDS words can make up more than that share each.
     common = words.filter(F.col("c") > n / COMMON_WORDS).toPandas().sort_values("key")
-    shared = spark.sparkContext.broadcast((
-        common["key"].to_numpy(np.int64), np.log10(common["c"].to_numpy(np.float64) + 1), train(counts),
-    ))
-    scorers: list[Scorer] = []
+    shared = spark.sparkContext.broadcast((common["key"].to_numpy(np.int64), np.log10(common["c"].to_numpy(np.float64) + 1)))
+    short, longer = train(counts)
+    passes = max(1, -(-longer.count() // HELD_NODES))
+
+    def part(turn: int) -> Broadcast:
+        nodes = longer.filter(F.col("ending") % passes == turn).select("key", "p").toPandas()
+        return spark.sparkContext.broadcast(Nodes(pd.concat([short, nodes])))
+
+    rows = docs.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), held_out(F.col("doc_id")).alias("held_out"), "text", F.lit(0.0).alias("score")
+    )
+    for turn in range(passes - 1):
+        model = part(turn)
+        rows = written(_scored_by_part(rows, model, turn, passes), "partly-scored")
+        model.destroy()
+    last = part(passes - 1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, logs, table = shared.value
+        keys, logs = shared.value
         known = dict(zip(keys.tolist(), logs.tolist()))
-        scorers.append(Scorer(table))
+        scorer = Scorer(last.value, passes - 1, passes)
         pick = np.random.default_rng()
         for batch in batches:
             at = 0
             for held in _sliced(batch["text"]):
-                codes, starts = _grams([b" ".join(w) + b"\n" for w in held])
-                scores = np.add.reduceat(scorers[-1].score(codes), starts)
+                scores, sizes = _text_scores(scorer, held)
                 rows = []
                 for words in held:
                     tokens = list(map(_word_key, words)) + [END]
@@ -310,15 +332,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
                     rare = [t for t, f in zip(tokens, found) if f is None]
                     rows.append((len(tokens), sum(f for f in found if f is not None), rare))
                 out = pd.DataFrame(rows, columns=["n_tokens", "common", "rare"])
-                out["doc_id"] = batch["doc_id"].astype("Int64").iloc[at : at + len(held)].to_numpy()
-                out["held_out"] = batch["held_out"].iloc[at : at + len(held)].to_numpy()
-                out["score"] = scores
+                given = batch.iloc[at : at + len(held)]
+                out["doc_id"] = given["doc_id"].astype("Int64").to_numpy()
+                out["held_out"] = given["held_out"].to_numpy()
+                out["score"] = given["score"].to_numpy() + scores
+                out["n_bytes"] = sizes
                 out["row"] = pick.integers(0, 2**63, len(held))
                 at += len(held)
                 yield out.astype({"doc_id": "Int64"})
 
-    schema = "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, common double, score double, rare array<bigint>"
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), held_out(F.col("doc_id")).alias("held_out"), "text")
+    schema = (
+        "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, common double, score double, n_bytes bigint, rare array<bigint>"
+    )
     scored = written(rows.mapInPandas(score, schema), "scored")
     rare = (
         scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
@@ -328,5 +353,5 @@ def score_documents(docs: DataFrame) -> DataFrame:
         "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
         F.lit(n).cast("bigint").alias("train_tokens"),
         (F.col("common") + F.coalesce("sum", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(n + v + 1)))).alias("base_score"),
-        "score",
+        "score", (-F.col("score") / np.log10(2) / F.col("n_bytes")).alias("bits_per_byte"),
     )
