@@ -153,7 +153,7 @@ class Level:
 
 def _short_levels(grams: DataFrame) -> list[Level]:
     """Depths 0 and 1, from the at most 65,536 pairs of neighbouring bytes."""
-    pairs = grams.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("key")).agg(F.sum("n").alias("n")).toPandas()
+    pairs = grams.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("key")).agg(F.sum("n").alias("n")).toArrow().to_pandas()
     codes, counts = pairs["key"].to_numpy(np.uint64), pairs["n"].to_numpy(np.int64)
     root = Level(codes, counts, 0, None)
     return [root, Level(codes, counts, 1, root)]
@@ -298,13 +298,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
     words = counts.filter("kind = 'w'").select("key", F.col("n").alias("c"))
     n, v = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("c")).first()
     # Fewer than COMMON_WORDS words can make up more than that share each.
-    common = words.filter(F.col("c") > n / COMMON_WORDS).toPandas().sort_values("key")
+    common = words.filter(F.col("c") > n / COMMON_WORDS).toArrow().to_pandas().sort_values("key")
     shared = spark.sparkContext.broadcast((common["key"].to_numpy(np.int64), np.log10(common["c"].to_numpy(np.float64) + 1)))
     short, longer = train(counts)
     passes = max(1, -(-longer.count() // HELD_NODES))
 
     def part(turn: int) -> Broadcast:
-        nodes = longer.filter(F.col("ending") % passes == turn).select("key", "p").toPandas()
+        nodes = longer.filter(F.col("ending") % passes == turn).select("key", "p").toArrow().to_pandas()
         return spark.sparkContext.broadcast(Nodes(pd.concat([short, nodes])))
 
     rows = docs.select(
