@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from treeline.functions.columns import MEASUREMENTS, is_finite
@@ -53,6 +53,37 @@ def align_training_set(features: DataFrame, target: DataFrame, key: str = "id",
     return j.select(key, *cols, label, status.alias("status"))
 
 
+# Ids that differ only in so many low bits are matched together.
+MATCHED_BITS = 20
+
+
+def match_copies(before: DataFrame, now: DataFrame, cols: Sequence[str], key: str = "id") -> DataFrame:
+    """Matches the rows of two tables that are equal in ``cols``, each at most once.
+
+    Null equals null and NaN equals NaN. Returns ``key``, the columns and
+    ``status``: of a row found m times before and n times now, min(m, n) copies of
+    ``before`` are 'kept' and its others 'removed'; further copies of ``now`` are
+    'new'. Ids must be unique within each table. Copies are counted by ranges of
+    ids first, so no task holds more than one range of them, however often a row occurs.
+    """
+    rows = before.select(key, *cols, F.lit(False).alias("_now")).union(now.select(key, *cols, F.lit(True).alias("_now")))
+    rows = rows.withColumn("_row", F.struct(*cols)).withColumn("_range", F.shiftright(key, MATCHED_BITS))
+    lot = ["_row", "_now", "_range"]
+    counts = rows.groupBy(*lot).agg(F.count(F.lit(1)).alias("_n"))
+    equal = Window.partitionBy("_row")
+    earlier = Window.partitionBy("_row", "_now").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    in_now = F.sum(F.when(F.col("_now"), F.col("_n")).otherwise(0)).over(equal)
+    in_before = F.sum(F.when(~F.col("_now"), F.col("_n")).otherwise(0)).over(equal)
+    # How many copies of a range, the lowest ids first, have a partner in the other table.
+    partners = F.when(F.col("_now"), in_before).otherwise(in_now) - F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    matched = rows.join(counts.select(*lot, partners.alias("_partners")), lot).withColumn(
+        "_copy", F.row_number().over(Window.partitionBy(*lot).orderBy(key))
+    )
+    has_partner = F.col("_copy") <= F.col("_partners")
+    status = F.when(F.col("_now"), "new").when(has_partner, "kept").otherwise("removed")
+    return matched.filter(~(F.col("_now") & has_partner)).select(key, *cols, status.alias("status"))
+
+
 class UnpairedTrainingSet(ValueError):
     """Feature and target tables do not pair one-to-one."""
 

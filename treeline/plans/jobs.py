@@ -25,6 +25,7 @@ from treeline.operators.features import (
     align_training_set,
     assign_row_id,
     check_paired,
+    match_copies,
     project_features,
     project_target,
 )
@@ -53,6 +54,7 @@ from treeline.sources.once import OnceFolder
 from treeline.sources.tables import Workspace, written_once
 
 RAW, FEATURES, TARGET, KEYED = "raw", "features", "target", "keyed_specimens"
+DELIVERED, REFRESHED, HIGHEST_ID = "delivered_specimens", "refreshed_specimens", "highest_id"
 RUNS, VERSIONS, NODES, RESULTS = "runs", "model_versions", "tree_nodes", "results"
 
 SPECIMEN_COLUMNS = (*MEASUREMENTS, "species")
@@ -87,6 +89,32 @@ def publish_feature_tables(ws: Workspace, raw: str = RAW, features: str = FEATUR
     ws.overwrite_together({features: project_features(keyed, key), target: project_target(keyed, key)}, (n, key))
 
 
+def refresh_feature_tables(ws: Workspace, delivery: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Republishes the feature and target tables from a new delivery of all specimens.
+
+    Rows that are still there keep their ids, so results stored under an id stay
+    attached to their specimen. New rows get ids above every one used so far,
+    those of removed rows included. Both tables are replaced in one step, with the
+    highest id. Returns every row with its id and whether it was kept, new or removed.
+    """
+    features, target = ws.read_together(FEATURES, TARGET)
+    used = [features.agg(F.max("id")).first()[0]]
+    if ws.exists(HIGHEST_ID):
+        used.append(ws.read(HIGHEST_ID).first()["id"])
+    first_free = max((i for i in used if i is not None), default=-1) + 1
+    ws.overwrite(assign_row_id(delivery.select(*SPECIMEN_COLUMNS)), DELIVERED)
+    now = ws.read(DELIVERED).withColumn("id", F.col("id") + first_free)
+    ws.overwrite(match_copies(features.join(target, "id"), now, SPECIMEN_COLUMNS), REFRESHED)
+    refreshed = ws.read(REFRESHED)
+    current = refreshed.filter("status <> 'removed'")
+    highest = refreshed.agg(F.greatest(F.max("id"), F.lit(first_free - 1)).alias("id"))
+    n = buckets or int(ws.spark.conf.get("spark.sql.shuffle.partitions"))
+    ws.overwrite_together(
+        {FEATURES: project_features(current), TARGET: project_target(current), HIGHEST_ID: highest}, (n, "id")
+    )
+    return refreshed
+
+
 def seed_registry(ws: Workspace, runs: DataFrame, model_versions: DataFrame, tree_nodes: DataFrame) -> None:
     """Copies the run log and the registry into the workspace."""
     ws.overwrite_together({RUNS: runs, VERSIONS: model_versions, NODES: tree_nodes})
