@@ -30,6 +30,7 @@ from treeline.operators.features import (
     project_target,
 )
 from treeline.operators.history import extend_history
+from treeline.operators.pruning import prune_trees
 from treeline.operators.quality import latest_per_key
 from treeline.operators.registry import EXPERIMENT_PREFIX, promoted_stages
 from treeline.operators.scoring import (
@@ -120,6 +121,12 @@ def seed_registry(ws: Workspace, runs: DataFrame, model_versions: DataFrame, tre
     ws.overwrite_together({RUNS: runs, VERSIONS: model_versions, NODES: tree_nodes})
 
 
+def prune_registered_trees(ws: Workspace, rows: DataFrame, pruned: str = "pruned_tree_nodes") -> DataFrame:
+    """Stores every registered tree without its needless splits in a table of its own; the registry stays as it is."""
+    ws.overwrite(prune_trees(ws.read(NODES), rows), pruned)
+    return ws.read(pruned)
+
+
 @dataclass
 class TrainingResult:
     name: str

@@ -283,6 +283,12 @@ def promote_best_version(spark, data_dir):
     return jobs.promote_best_versions(ws, clean_training_rows(_t(spark, data_dir, "specimens")))
 
 
+def prune_registered_trees(spark, data_dir):
+    """The pruning job: every registered tree cut down to the smallest one that predicts the clean specimens best."""
+    ws = _registry(spark, data_dir)
+    return jobs.prune_registered_trees(ws, clean_training_rows(_t(spark, data_dir, "specimens")))
+
+
 def retrain_candidates_by_depth(spark, data_dir, name: str = DEFAULT_MODEL, max_depths=(2, 5, 10, 30)):
     """Trees of several maximum depths compared on specimens held out from training, to pick the
     depth before promoting.
