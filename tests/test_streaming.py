@@ -69,6 +69,19 @@ def test_first_delivery_stream_keeps_earliest_rows(spark, small):
     assert _counter(got.collect(), cols) == _counter(first_deliveries(obs).collect(), cols)
 
 
+def test_first_delivery_stream_reads_and_shuffles_a_batch_once(spark, small):
+    base = tempfile.mkdtemp(prefix="stream-once-")
+    obs = read_table(spark, small, "observations").orderBy("obs_id", "loaded_at").limit(50)
+    without_id = obs.limit(1).withColumn("obs_id", F.lit(None).cast("bigint"))
+    obs.union(obs).union(without_id).write.parquet(f"{base}/landing")
+    query = streams.stream_first_deliveries(spark, f"{base}/landing", f"{base}/sink", f"{base}/ckpt")
+    query.awaitTermination()
+    got = spark.read.parquet(f"{base}/sink").drop("batch_id")
+    assert _counter(got.collect(), obs.columns) == _counter(first_deliveries(obs).collect(), obs.columns)
+    plan = query._jsq.explainInternal(False)
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
+
+
 def test_request_stream_answers_each_id_once(spark, small):
     base = tempfile.mkdtemp(prefix="stream-req-")
     reqs = read_table(spark, small, "scoring_requests")

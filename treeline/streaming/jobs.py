stream_first_delivery_observations: read and shuffle each batch once

Symptom: Each batch of the feed was scanned twice, cached whole and then joined with its own new ids.
Evidence: For 180000 delivered rows the query read 537882 rows: two scans of the feed, and the result once. Rows were shuffled again after the cache.
Fix: The feed is partitioned by id once. The check for ids already seen and the choice of the earliest row both use that exchange, so the cache and the join are gone. The request stream shares this code. Checkpoints begun earlier can be continued.
Effect: at 1 GB of input CPU 850 -> 600 s, shuffle 1.60 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 1.15 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 75 -> 42 MB; at 6 GB of input CPU 3402 -> 2691 s, shuffle 9.59 -> 5.84 GB, spill 0.00 -> 0.00 GB, read 18.42 -> 6.55 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 875 -> 703 s, shuffle 1.60 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 1.14 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 75 -> 42 MB.

@@ -78,22 +78,25 @@ def mark_new_keys(rows: DataFrame, key: str, order: str) -> DataFrame:
 
     ``dropDuplicates`` keeps the keys already seen as streaming state (the
     key alone), so each batch costs state lookups for its own keys, whatever
-    the history. Which copy it keeps is arbitrary, so the marker carries only
-    the key; :func:`first_rows_of_new_keys` then takes the earliest row.
+    the history. Which copy it keeps as the marker is arbitrary;
+    :func:`first_rows_of_new_keys` then takes the earliest row.
     """
-    row_type = F.struct(*rows.columns)
-    raw = rows.select(F.lit(False).alias("_new"), row_type.alias("_r"), key, order)
-    marks = rows.dropDuplicates([key]).select(
-        F.lit(True).alias("_new"), F.lit(None).cast(raw.schema["_r"].dataType).alias("_r"), key, order
+    # Rows and markers take the same columns from one exchange, so a batch is read and shuffled once.
+    rows = rows.repartition(key)
+    columns = [F.struct(*rows.columns).alias("_r"), F.col(key).alias(key), F.col(order).alias(order)]
+    return rows.select(F.lit(False).alias("_new"), *columns).unionByName(
+        rows.dropDuplicates([key]).select(F.lit(True).alias("_new"), *columns)
     )
-    return raw.unionByName(marks)
 
 
 def first_rows_of_new_keys(batch: DataFrame, key: str, order: str) -> DataFrame:
-    """In a batch of :func:`mark_new_keys`, the earliest row of each new key."""
-    new = batch.filter(F.col("_new")).select(key)
-    rows = batch.filter(~F.col("_new")).join(new, key, "left_semi")
-    return rows.groupBy(key).agg(F.min_by("_r", F.col(order)).alias("_r")).select("_r.*")
+    """In a batch of :func:`mark_new_keys`, the earliest row of each new key; rows without a key are left out."""
+    # Markers are sorted and grouped without the row that they carry.
+    row = [F.when(~F.col("_new"), F.col(c)).alias(c) for c in ("_r", order)]
+    first = batch.filter(F.col(key).isNotNull()).select("_new", key, *row).groupBy(key).agg(
+        F.max("_new").alias("_new"), F.min_by("_r", F.col(order)).alias("_r")
+    )
+    return first.filter("_new").select("_r.*")
 
 
 def stream_score_observations(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -137,11 +140,7 @@ def stream_first_deliveries(spark: SparkSession, source: str, sink: str, checkpo
     out = BatchTable(spark, sink, spark.createDataFrame([], SCHEMAS["observations"]).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            out.write(first_rows_of_new_keys(batch, "obs_id", "loaded_at"), batch_id)
-        finally:
-            batch.unpersist()
+        out.write(first_rows_of_new_keys(batch, "obs_id", "loaded_at"), batch_id)
 
     marked = mark_new_keys(read_stream(spark, source, "observations", files_per_batch, pattern), "obs_id", "loaded_at")
     return _start(marked, handle, checkpoint, available_now)
@@ -162,12 +161,8 @@ def stream_answer_requests(spark: SparkSession, source: str, sink: str, checkpoi
     out = BatchTable(spark, sink, spark.createDataFrame([], ANSWER_SCHEMA).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            parsed = requests.parse_requests(first_rows_of_new_keys(batch, "request_id", "received_at"))
-            out.write(requests.answer_requests(parsed, forest, root, keep=("received_at",)), batch_id)
-        finally:
-            batch.unpersist()
+        parsed = requests.parse_requests(first_rows_of_new_keys(batch, "request_id", "received_at"))
+        out.write(requests.answer_requests(parsed, forest, root, keep=("received_at",)), batch_id)
 
     marked = mark_new_keys(read_stream(spark, source, "scoring_requests", files_per_batch, pattern),
                            "request_id", "received_at")
